@@ -160,3 +160,49 @@ SELECT CAST(ROW_NUMBER() OVER (ORDER BY c.recent_likes DESC, q.id) AS INTEGER) A
 FROM c JOIN questions q ON q.id = c.question_id
 ORDER BY c.recent_likes DESC, q.id LIMIT 10
 """
+
+
+def approx_most_liked_questions(forum: Forum, n: int = 10, pad: int = 4) -> DataFrame:
+    """Top-``n`` question ids by like count for very large like tables.
+
+    One pass reads only ``question_id`` and counts raw rows per question with
+    map-side partial aggregation; no row ids are shuffled. Raw counts can
+    only overstate (copies repeat an id), so the top ``k`` raw counts form a
+    candidate set, and copy-free counts are computed for those candidates
+    alone (a broadcast semi join on at most ``k`` ids). If the best raw count
+    left outside could still reach the ``n``-th copy-free count, ``k`` grows.
+    The returned counts are therefore the exact ones, found without
+    shuffling the whole like table by id. Ids need not be existing questions.
+    """
+    if n is None or int(n) < 0:
+        raise ValueError(f"n must be a non-negative integer, got {n!r}")
+    n = int(n)
+    likes = forum.likes
+    raw = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("raw"))
+    raw_order = [F.col("raw").desc(), F.col("question_id").asc()]
+    k = max(n * pad, n + 100)
+    while True:
+        cands = raw.orderBy(*raw_order).limit(k).select("question_id")
+        outside = raw.orderBy(*raw_order).offset(k).limit(1).collect()
+        best_outside = outside[0]["raw"] if outside else None
+        exact = (
+            likes.join(F.broadcast(cands), "question_id", "left_semi")
+            .dropDuplicates(["id"])
+            .groupBy("question_id")
+            .agg(F.count(F.lit(1)).alias("num_likes"))
+        )
+        top = ranked_top_n(exact, n, [F.col("num_likes").desc(), F.col("question_id").asc()])
+        if best_outside is None or n == 0:
+            return top.orderBy("rank")
+        nth = top.agg(F.min("num_likes")).first()[0]
+        if nth is not None and best_outside < nth and top.count() == n:
+            return top.orderBy("rank")
+        k *= 4
+
+
+APPROX_MOST_LIKED_QUESTIONS_SQL = """
+WITH c AS (SELECT question_id, COUNT(DISTINCT id) AS num_likes FROM question_likes GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY num_likes DESC, question_id) AS INTEGER) AS rank,
+       question_id, num_likes
+FROM c ORDER BY num_likes DESC, question_id LIMIT 10
+"""

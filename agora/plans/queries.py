@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import lookups, metrics, rankings, relations
+from agora.operators import activity, lookups, metrics, quality, rankings, relations
 from agora.sources.tables import Forum
 
 
@@ -196,3 +196,69 @@ def top_authors_by_likes(spark: SparkSession, path: str, n: int = 10) -> DataFra
 
 def trending_questions(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
     return rankings.trending_questions(_forum(spark, path), n)
+
+
+def approx_most_liked_questions(spark: SparkSession, path: str, n: int = 10) -> DataFrame:
+    return rankings.approx_most_liked_questions(_forum(spark, path), n)
+
+
+# Audits.
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_primary_keys(_forum(spark, path))
+
+
+def check_not_null(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_not_null(_forum(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_foreign_keys(_forum(spark, path))
+
+
+def check_lengths(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_lengths(_forum(spark, path))
+
+
+def orphan_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_rows(_forum(spark, path))
+
+
+def name_text_issues(spark: SparkSession, path: str) -> DataFrame:
+    return quality.name_text_issues(_forum(spark, path))
+
+
+def check_save_batches(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_save_batches(_forum(spark, path))
+
+
+# Activity over time.
+def daily_like_counts(spark: SparkSession, path: str) -> DataFrame:
+    return activity.daily_like_counts(_forum(spark, path))
+
+
+def monthly_forum_activity(spark: SparkSession, path: str) -> DataFrame:
+    return activity.monthly_forum_activity(_forum(spark, path))
+
+
+def monthly_user_retention(spark: SparkSession, path: str) -> DataFrame:
+    return activity.monthly_user_retention(_forum(spark, path))
+
+
+def question_first_reply(spark: SparkSession, path: str) -> DataFrame:
+    return activity.question_first_reply(_forum(spark, path))
+
+
+def approx_daily_active_users(spark: SparkSession, path: str) -> DataFrame:
+    return activity.approx_daily_active_users(_forum(spark, path))
+
+
+def approx_distinct_likers(spark: SparkSession, path: str) -> DataFrame:
+    return activity.approx_distinct_likers(_forum(spark, path))
+
+
+def like_count_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return activity.like_count_percentiles(_forum(spark, path))
+
+
+def approx_like_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return activity.approx_like_percentiles(_forum(spark, path))

@@ -6,7 +6,7 @@ and repeated keys. Rankings are compared in order; everything else as a bag.
 
 import pytest
 
-from agora.operators import lookups, metrics, rankings, relations
+from agora.operators import activity, lookups, metrics, quality, rankings, relations
 from agora.plans import queries as Q
 from compare import assert_same, duck
 
@@ -48,6 +48,19 @@ CASES = [
     ("most_active_repliers", Q.most_active_repliers, rankings.MOST_ACTIVE_REPLIERS_SQL, True),
     ("top_authors_by_likes", Q.top_authors_by_likes, rankings.TOP_AUTHORS_BY_LIKES_SQL, True),
     ("trending_questions", Q.trending_questions, rankings.TRENDING_QUESTIONS_SQL, True),
+    ("approx_most_liked_questions", Q.approx_most_liked_questions, rankings.APPROX_MOST_LIKED_QUESTIONS_SQL, True),
+    ("check_primary_keys", Q.check_primary_keys, quality.CHECK_PRIMARY_KEYS_SQL, False),
+    ("check_not_null", Q.check_not_null, quality.CHECK_NOT_NULL_SQL, False),
+    ("check_foreign_keys", Q.check_foreign_keys, quality.CHECK_FOREIGN_KEYS_SQL, False),
+    ("check_lengths", Q.check_lengths, quality.CHECK_LENGTHS_SQL, False),
+    ("orphan_rows", Q.orphan_rows, quality.ORPHAN_ROWS_SQL, False),
+    ("name_text_issues", Q.name_text_issues, quality.NAME_TEXT_ISSUES_SQL, False),
+    ("check_save_batches", Q.check_save_batches, quality.CHECK_SAVE_BATCHES_SQL, False),
+    ("daily_like_counts", Q.daily_like_counts, activity.DAILY_LIKE_COUNTS_SQL, False),
+    ("monthly_forum_activity", Q.monthly_forum_activity, activity.MONTHLY_FORUM_ACTIVITY_SQL, False),
+    ("monthly_user_retention", Q.monthly_user_retention, activity.MONTHLY_USER_RETENTION_SQL, False),
+    ("question_first_reply", Q.question_first_reply, activity.QUESTION_FIRST_REPLY_SQL, False),
+    ("like_count_percentiles", Q.like_count_percentiles, activity.LIKE_COUNT_PERCENTILES_SQL, False),
 ]
 
 
