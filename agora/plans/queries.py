@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import activity, lookups, metrics, quality, rankings, relations
+from agora.operators import activity, lookups, metrics, quality, rankings, relations, threads
 from agora.sources.tables import Forum
 
 
@@ -262,3 +262,20 @@ def like_count_percentiles(spark: SparkSession, path: str) -> DataFrame:
 
 def approx_like_percentiles(spark: SparkSession, path: str) -> DataFrame:
     return activity.approx_like_percentiles(_forum(spark, path))
+
+
+# Reply threads.
+def reply_thread_roots(spark: SparkSession, path: str) -> DataFrame:
+    return threads.reply_thread_roots(_forum(spark, path))
+
+
+def reply_ancestors(spark: SparkSession, path: str) -> DataFrame:
+    return threads.reply_ancestors(_forum(spark, path))
+
+
+def reply_subtree_sizes(spark: SparkSession, path: str) -> DataFrame:
+    return threads.reply_subtree_sizes(_forum(spark, path))
+
+
+def question_thread_stats(spark: SparkSession, path: str) -> DataFrame:
+    return threads.question_thread_stats(_forum(spark, path))
