@@ -7,14 +7,18 @@ folder, a fresh one is made under the session's shared scratch root (see
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators import quality, saves, writes
 from agora.sources.schemas import FORUM_TABLES, PRIMARY_KEYS, SCHEMAS
-from agora.sources.storage import folder_complete, fresh_folder, write_snapshot
+from agora.sources.storage import (
+    finished_attempt,
+    folder_complete,
+    fresh_folder,
+    write_attempt,
+    write_snapshot,
+)
 from agora.sources.tables import Forum, distinct_rows, read_table, table_path
 
 
@@ -129,27 +133,9 @@ def write_users_snapshot(spark: SparkSession, path: str, out: str | None = None)
 
 # The nightly run.
 def _step(spark: SparkSession, folder: str, name: str, build) -> str:
-    """Write one part of a snapshot set once; a rerun reuses a finished part.
-
-    Each attempt writes to its own new folder, so an attempt cut short is
-    never read and never overwritten.
-    """
+    """Write one part of a snapshot set once; a rerun reuses a finished part."""
     base = f"{folder}/{name}"
-    done = _finished_attempt(spark, base)
-    if done:
-        return done
-    target = f"{base}/attempt-{uuid.uuid4().hex}"
-    build().write.mode("errorifexists").parquet(target)
-    return target
-
-
-def _finished_attempt(spark: SparkSession, base: str) -> str | None:
-    try:
-        listing = spark.read.format("binaryFile").load(f"{base}/attempt-*/_SUCCESS").select("path").collect()
-    except Exception:
-        return None
-    paths = sorted(r["path"].rsplit("/_SUCCESS", 1)[0] for r in listing)
-    return paths[0] if paths else None
+    return finished_attempt(spark, base) or write_attempt(build(), base)
 
 
 def nightly_forum_refresh(

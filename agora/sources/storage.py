@@ -62,3 +62,36 @@ def folder_complete(spark: SparkSession, path: str) -> bool:
     except Exception:
         return False
     return True
+
+
+def write_attempt(df: DataFrame, base: str) -> str:
+    """Write ``df`` to a new attempt folder under ``base`` and return its path.
+
+    An attempt cut short never gets its success marker, so readers skip it,
+    and it is never overwritten; a retry writes a new attempt.
+    """
+    target = f"{base.rstrip('/')}/attempt-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def attempt_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching ``pattern`` that hold data files, by name.
+
+    Spark's listing hides marker files such as ``_SUCCESS`` under a glob, so
+    candidates are found from their visible data files and each is then
+    confirmed with :func:`folder_complete`.
+    """
+    try:
+        rows = spark.read.format("binaryFile").load(f"{pattern}/*").select("path").collect()
+    except Exception:
+        return []
+    return sorted({r["path"].rsplit("/", 1)[0] for r in rows})
+
+
+def finished_attempt(spark: SparkSession, base: str) -> str | None:
+    """The finished attempt under ``base`` (the first by name), if any."""
+    for folder in attempt_folders(spark, f"{base.rstrip('/')}/attempt-*"):
+        if folder_complete(spark, folder):
+            return folder
+    return None
