@@ -233,3 +233,24 @@ CHECK_SAVE_BATCHES_SQL = "\nUNION ALL ".join(
   UNION ALL SELECT '{b}', 'inserts', (SELECT COUNT(*) FROM s WHERE id IS NULL))"""
     for b, t in (("user_saves", "users"), ("question_saves", "questions"))
 )
+
+
+def similar_name_users(forum: Forum) -> DataFrame:
+    """Users whose names agree once Unicode form, outer white space and case are ignored.
+
+    Names are normalized (NFC, outer White_Space removed, full case folding);
+    users sharing both normalized names form a group named by its smallest
+    id. Only groups of two or more are returned. The group table has one row
+    per normalized name pair and is joined back on it.
+    """
+    from agora.functions.text import folded_name
+
+    u = forum.users.select(
+        F.col("id").alias("user_id"), folded_name("fname").alias("nf"), folded_name("lname").alias("nl")
+    )
+    groups = (
+        u.groupBy("nf", "nl")
+        .agg(F.min("user_id").alias("group_id"), F.count(F.lit(1)).alias("size"))
+        .where(F.col("size") >= 2)
+    )
+    return u.join(groups, ["nf", "nl"]).select("user_id", "group_id")

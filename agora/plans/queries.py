@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import activity, lookups, metrics, quality, rankings, relations, threads
+from agora.operators import activity, graph, lookups, metrics, quality, rankings, relations, serving, threads
 from agora.sources.tables import Forum
 
 
@@ -279,3 +279,25 @@ def reply_subtree_sizes(spark: SparkSession, path: str) -> DataFrame:
 
 def question_thread_stats(spark: SparkSession, path: str) -> DataFrame:
     return threads.question_thread_stats(_forum(spark, path))
+
+
+# Serving tables, graphs and name groups.
+def question_pages_table(spark: SparkSession, path: str) -> DataFrame:
+    """question_pages computed without writing (for inspection)."""
+    return serving.question_pages(_forum(spark, path))
+
+
+def user_reply_feed(spark: SparkSession, path: str) -> DataFrame:
+    return serving.user_reply_feed(_forum(spark, path))
+
+
+def co_liked_questions(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
+    return graph.co_liked_questions(_forum(spark, path), n)
+
+
+def author_like_rank(spark: SparkSession, path: str) -> DataFrame:
+    return graph.author_like_rank(_forum(spark, path))
+
+
+def similar_name_users(spark: SparkSession, path: str) -> DataFrame:
+    return quality.similar_name_users(_forum(spark, path))

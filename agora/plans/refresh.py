@@ -216,3 +216,30 @@ def read_published(spark: SparkSession, out: str, run_id: str) -> Forum:
     rows = published_sets(spark, out).where(F.col("run_id") == run_id).collect()
     tables = {r["table_name"]: spark.read.schema(SCHEMAS[r["table_name"]]).parquet(r["folder"]) for r in rows}
     return Forum.of(spark, deduplicated=True, **tables)
+
+
+def question_pages(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Build the question pages serving table, write it, and return it read back."""
+    from agora.operators import serving
+
+    pages = serving.question_pages(Forum.read(spark, path))
+    return write_snapshot(pages, table_path(_out(spark, out, "question_pages"), "question_pages"))
+
+
+def incremental_like_counts(
+    spark: SparkSession, path: str, out: str | None = None, cutoff: str = "2025-07-01"
+) -> DataFrame:
+    """Store like counts of rows before ``cutoff``, then merge in all later rows.
+
+    Merge 0 builds the stored table from the earlier rows; merge 1 adds the
+    increment (rows on or after the cutoff, and rows without a time). The
+    result equals a full recount of distinct like ids per question.
+    """
+    from agora.operators import incremental
+
+    table = _out(spark, out, "like_counts")
+    likes = read_table(spark, path, "question_likes")
+    base, increment = incremental.split_at(likes, cutoff)
+    incremental.merge_likes(spark, table, base, 0)
+    incremental.merge_likes(spark, table, increment, 1)
+    return incremental.read_counts(spark, table)
