@@ -115,3 +115,10 @@ SELECT DISTINCT * FROM replies WHERE user_id BETWEEN 1 AND 10
 def scan(forum: Forum, table: str) -> DataFrame:
     """A whole table as stored, with its declared schema."""
     return forum.table(table)
+
+
+USERS_ALL_SQL = "SELECT * FROM users"
+QUESTIONS_ALL_SQL = "SELECT * FROM questions"
+FOLLOWS_ALL_SQL = "SELECT * FROM question_followers"
+REPLIES_ALL_SQL = "SELECT * FROM replies"
+LIKES_ALL_SQL = "SELECT * FROM question_likes"

@@ -138,3 +138,12 @@ SELECT q.id, CASE WHEN upd.id IS NULL THEN q.title ELSE upd.title END AS title,
 FROM questions q LEFT JOIN upd ON upd.id = q.id
 UNION ALL SELECT id, title, body, author_id, created_at FROM ins
 """
+
+
+USER_SAVE_CHANGES_SQL = f"""
+WITH after AS ({APPLY_USER_SAVES_SQL})
+SELECT a.id AS user_id, CASE WHEN u.id IS NULL THEN 'insert' ELSE 'update' END AS change,
+       u.fname AS old_fname, u.lname AS old_lname, a.fname AS new_fname, a.lname AS new_lname
+FROM after a LEFT JOIN users u ON u.id = a.id
+WHERE u.id IS NULL OR a.fname IS DISTINCT FROM u.fname OR a.lname IS DISTINCT FROM u.lname
+"""

@@ -243,3 +243,44 @@ def incremental_like_counts(
     incremental.merge_likes(spark, table, base, 0)
     incremental.merge_likes(spark, table, increment, 1)
     return incremental.read_counts(spark, table)
+
+
+# Reference SQL for what the writing jobs return.
+INGEST_USERS_SQL = "SELECT * FROM users"
+INGEST_QUESTIONS_SQL = "SELECT * FROM questions"
+INGEST_REPLIES_SQL = "SELECT DISTINCT * FROM replies"
+INGEST_QUESTION_FOLLOWERS_SQL = "SELECT DISTINCT * FROM question_followers"
+INGEST_QUESTION_LIKES_SQL = "SELECT DISTINCT * FROM question_likes"
+WRITE_SNAPSHOT_SQL = "SELECT * FROM users"
+INCREMENTAL_LIKE_COUNTS_SQL = """
+SELECT question_id, COUNT(DISTINCT id) AS num_likes FROM question_likes GROUP BY 1
+"""
+NIGHTLY_FORUM_REFRESH_SQL = """
+SELECT 'users' AS table_name,
+       (SELECT COUNT(*) FROM users)
+       + (SELECT COUNT(DISTINCT save_id) FROM user_saves
+          WHERE id IS NULL AND fname IS NOT NULL AND lname IS NOT NULL) AS row_count
+UNION ALL
+SELECT 'questions',
+       (SELECT COUNT(*) FROM questions)
+       + (SELECT COUNT(*) FROM (
+            WITH s AS (SELECT DISTINCT * FROM question_saves),
+            nu AS (
+              SELECT u.id, COALESCE(x.fname, u.fname) AS fname FROM users u
+              LEFT JOIN (SELECT id, arg_max(fname, (saved_at, save_id)) AS fname
+                         FROM (SELECT DISTINCT * FROM user_saves)
+                         WHERE id IS NOT NULL AND fname IS NOT NULL AND lname IS NOT NULL
+                         GROUP BY id) x ON x.id = u.id
+              UNION ALL
+              SELECT (SELECT COALESCE(MAX(id), 0) FROM users)
+                     + ROW_NUMBER() OVER (ORDER BY saved_at, save_id), fname
+              FROM (SELECT DISTINCT * FROM user_saves)
+              WHERE id IS NULL AND fname IS NOT NULL AND lname IS NOT NULL),
+            n AS (SELECT fname, MIN(id) AS uid FROM nu GROUP BY fname)
+            SELECT s.save_id FROM s LEFT JOIN n ON n.fname = s.author_fname
+            WHERE s.id IS NULL AND s.title IS NOT NULL AND s.body IS NOT NULL
+              AND COALESCE(s.author_id, n.uid) IS NOT NULL))
+UNION ALL SELECT 'replies', COUNT(DISTINCT id) FROM replies
+UNION ALL SELECT 'question_followers', COUNT(DISTINCT id) FROM question_followers
+UNION ALL SELECT 'question_likes', COUNT(DISTINCT id) FROM question_likes
+"""

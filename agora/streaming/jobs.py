@@ -221,3 +221,30 @@ def stream_hourly_likes_watermarked(
     )
     _run(q)
     return spark.read.schema("question_id bigint, hour_start timestamp, num_likes bigint").parquet(sink)
+
+
+# Final results of the streams over a whole table, as reference SQL.
+STREAM_INGEST_QUESTION_LIKES_SQL = "SELECT DISTINCT * FROM question_likes"
+STREAM_INGEST_QUESTION_FOLLOWERS_SQL = "SELECT DISTINCT * FROM question_followers"
+STREAM_INGEST_REPLIES_SQL = "SELECT DISTINCT * FROM replies"
+STREAM_QUESTION_LIKE_COUNTS_SQL = """
+SELECT question_id, COUNT(DISTINCT id) AS num_likes FROM question_likes GROUP BY 1
+"""
+STREAM_QUESTION_FOLLOW_COUNTS_SQL = """
+SELECT question_id, COUNT(DISTINCT id) AS num_follows FROM question_followers GROUP BY 1
+"""
+STREAM_QUESTION_REPLY_COUNTS_SQL = """
+SELECT question_id, COUNT(DISTINCT id) AS num_replies,
+       COUNT(DISTINCT CASE WHEN parent_id IS NULL THEN id END) AS num_root_replies
+FROM replies GROUP BY 1
+"""
+STREAM_DAILY_LIKE_COUNTS_SQL = """
+SELECT question_id, CAST(created_at AS DATE) AS day, COUNT(DISTINCT id) AS num_likes
+FROM question_likes WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+STREAM_MOST_LIKED_QUESTIONS_SQL = """
+WITH c AS (SELECT question_id, COUNT(DISTINCT id) AS num_likes FROM question_likes GROUP BY 1)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY num_likes DESC, question_id) AS INTEGER) AS rank,
+       question_id, num_likes
+FROM c ORDER BY num_likes DESC, question_id LIMIT 10
+"""
