@@ -40,12 +40,6 @@ def code_points(c: Column) -> Column:
     return F.char_length(c)
 
 
-@F.pandas_udf(T.BooleanType())
-def is_nfc(s: pd.Series) -> pd.Series:
-    """Whether each value equals its Unicode NFC form (NULL stays NULL)."""
-    return s.map(lambda x: None if x is None else unicodedata.is_normalized("NFC", x)).astype("boolean")
-
-
 def fold_name(value: str | None) -> str | None:
     """NFC, then outer white space removed, then full Unicode case folding."""
     if value is None:
@@ -53,7 +47,31 @@ def fold_name(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip(WHITE_SPACE).casefold()
 
 
-@F.pandas_udf(T.StringType())
-def folded_name(s: pd.Series) -> pd.Series:
-    """Vectorized :func:`fold_name`."""
-    return s.map(fold_name)
+# The pandas UDF bodies are nested functions made by factories, so they are
+# shipped to executors by value and need no import of this package there.
+def _make_nfc_check():
+    def check(s: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return s.map(lambda x: None if x is None else ud.is_normalized("NFC", x)).astype("boolean")
+
+    return check
+
+
+def _make_fold(ws: str):
+    def fold(s: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return s.map(lambda x: None if x is None else ud.normalize("NFC", x).strip(ws).casefold())
+
+    return fold
+
+
+def is_nfc(c: Column | str) -> Column:
+    """Whether each value equals its Unicode NFC form (NULL stays NULL)."""
+    return F.pandas_udf(_make_nfc_check(), T.BooleanType())(c)
+
+
+def folded_name(c: Column | str) -> Column:
+    """Vectorized :func:`fold_name` as a pandas UDF over Arrow batches."""
+    return F.pandas_udf(_make_fold(WHITE_SPACE), T.StringType())(c)
