@@ -75,7 +75,10 @@ def like_graph(forum: Forum) -> DataFrame:
     )
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_iter: int = 200) -> DataFrame:
+CHECKPOINT_EVERY = 5
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
     """PageRank over weighted edges (src, dst, w); nodes are every edge end.
 
     Mass of nodes without outgoing edges is spread evenly over all nodes, so
@@ -83,11 +86,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_it
     and hash-partitioned by source; each iteration joins them with the rank
     vector (also partitioned by node), sums contributions per destination
     with partial aggregation, and reads back two scalars (the mass on
-    dangling nodes and the largest change). The rank vector is checkpointed
-    every iteration, keeping plans flat.
+    dangling nodes and the largest relative change, which stops the loop
+    below ``tol``; the distance to the fixed point is then within about
+    ``tol / (1 - damping)``).
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    edges = checkpoint(edges)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
     norm = checkpoint(
         edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).repartition(parts, "src")
@@ -105,7 +110,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_it
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
     rank = checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
     dangling_mass = rank.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    for i in range(max_iter):
         contrib = (
             norm.join(rank.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -118,11 +123,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9, max_it
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        nxt = checkpoint(nxt.repartition(parts, "node"))
+        # Cut the lineage to shared storage every few iterations; in between
+        # the vector is kept in executor memory and a lost block is
+        # recomputed from the last checkpoint.
+        nxt = checkpoint(nxt) if (i + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
         stats = nxt.agg(
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
         ).first()
+        rank.unpersist()
         dangling_mass = stats["d"] or 0.0
         rank = nxt.drop("prev")
         if stats["delta"] is not None and stats["delta"] < tol:
