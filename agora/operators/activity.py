@@ -8,16 +8,26 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.columns import month_index, utc_day, utc_month
 from agora.operators.metrics import question_like_totals
 from agora.sources.tables import Forum
 
-# Relative standard deviation asked of HyperLogLog++ distinct estimates.
-# 0.01 keeps estimates well inside 5% of the exact count.
-APPROX_RSD = 0.01
+# log2 of the number of HLL sketch slots. At 14 the relative standard error
+# of large counts is about 0.8%; small groups stay in the sketch's sparse
+# list mode, which is near exact and takes memory in proportion to the group.
+HLL_LG_K = 14
+
+
+def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated distinct values of ``col`` from a mergeable HLL sketch.
+
+    Sketches are built map-side and merged after the shuffle, so only one
+    sketch per group and task crosses the network, never the values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k))
 
 
 def daily_like_counts(forum: Forum) -> DataFrame:
@@ -145,11 +155,11 @@ WHERE q.created_at IS NOT NULL
 """
 
 
-def approx_daily_active_users(forum: Forum, rsd: float = APPROX_RSD) -> DataFrame:
+def approx_daily_active_users(forum: Forum, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated distinct users per UTC day across likes, follows and replies.
 
-    HyperLogLog++ sketches merge map-side, so no per-user rows are shuffled
-    and copies need no removal.
+    HLL sketches merge map-side, so no per-user rows are shuffled and copies
+    need no removal.
     """
     parts = [
         forum.table(t).select("user_id", "created_at")
@@ -157,15 +167,17 @@ def approx_daily_active_users(forum: Forum, rsd: float = APPROX_RSD) -> DataFram
     ]
     rows = reduce(DataFrame.unionByName, parts).where(F.col("created_at").isNotNull())
     return rows.groupBy(utc_day("created_at").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("active_users")
+        approx_distinct("user_id", lg_k).alias("active_users")
     )
 
 
-def approx_distinct_likers(forum: Forum, rsd: float = APPROX_RSD) -> DataFrame:
-    """Estimated distinct likers of every liked question id (existing or not)."""
-    return forum.likes.groupBy("question_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("num_likers")
-    )
+def approx_distinct_likers(forum: Forum, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct likers of every liked question id (existing or not).
+
+    Repeated likes and copies fall into the same sketch slot, so they need no
+    removal and the like table is read in a single pass.
+    """
+    return forum.likes.groupBy("question_id").agg(approx_distinct("user_id", lg_k).alias("num_likers"))
 
 
 def _nearest_rank(values: DataFrame, col: str, percents: list[int]) -> DataFrame:
