@@ -26,31 +26,63 @@ def _pair_counts(liked: DataFrame) -> DataFrame:
     )
 
 
-def co_liked_questions(forum: Forum, n: int = 100, probe: int = 200) -> DataFrame:
+def co_liked_questions(forum: Forum, n: int = 100, probes: tuple[int, ...] = (200, 1000, 5000)) -> DataFrame:
     """The ``n`` question pairs liked by the most users in common.
 
     Exact, without pairing every two questions of every user. A pair's
     common likers never exceed either question's likers, so:
 
-    1. count pairs among the ``probe`` most-liked questions only (a broadcast
-       semi join on at most ``probe`` ids); the ``n``-th best count there, T,
-       is a lower bound of the true ``n``-th best count;
-    2. count pairs among questions with at least T likers: every pair that
-       can reach the top ``n`` has both questions there.
+    1. count pairs among the ``m`` most-liked questions only (a broadcast
+       semi join on at most ``m`` ids); the ``n``-th best count there, T, is
+       a lower bound of the true ``n``-th best count;
+    2. every pair that can reach the top ``n`` has both questions with at
+       least T likers. If all such questions are among the ``m`` probed, the
+       probe's counts are already complete and give the answer; otherwise
+       the probe grows, and past the last size the pairs are counted among
+       exactly those questions.
+
+    A user who liked thousands of questions therefore contributes pairs only
+    among the few questions that can matter.
     """
     if n is None or int(n) < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
-    liked = forum.likes.select("user_id", "question_id").distinct()
-    liked = checkpoint(liked)
-    likers = liked.groupBy("question_id").agg(F.count(F.lit(1)).alias("likers"))
-    heads = likers.orderBy(F.col("likers").desc(), F.col("question_id").asc()).limit(probe)
-    probe_pairs = _pair_counts(liked.join(F.broadcast(heads.select("question_id")), "question_id", "left_semi"))
-    nth = ranked_top_n(probe_pairs, n, _pair_order())
-    bound = nth.agg(F.min("common_likers"), F.count(F.lit(1))).first()
-    threshold = bound[0] if bound[1] == n and n > 0 else 1
+    n = int(n)
+    # Short lineage, reused by every probe: kept in memory (spilling to disk)
+    # for the life of the call and released once the answer is materialized.
+    liked = forum.likes.select("user_id", "question_id").distinct().persist()
+    likers = liked.groupBy("question_id").agg(F.count(F.lit(1)).alias("likers")).persist()
+
+    def done(result: DataFrame) -> DataFrame:
+        result = result.persist()
+        result.count()
+        liked.unpersist()
+        likers.unpersist()
+        return result.orderBy("rank")
+
+    threshold = 1
+    for m in probes:
+        heads = likers.orderBy(F.col("likers").desc(), F.col("question_id").asc()).limit(m).select("question_id")
+        probe_pairs = _pair_counts(liked.join(F.broadcast(heads), "question_id", "left_semi"))
+        top = ranked_top_n(probe_pairs, n, _pair_order()).persist()
+        bound = top.agg(F.min("common_likers"), F.count(F.lit(1))).first()
+        if n == 0:
+            return done(top)
+        if bound[1] < n:
+            threshold = 1
+        else:
+            threshold = bound[0]
+        outside = (
+            likers.where(F.col("likers") >= threshold)
+            .join(F.broadcast(heads), "question_id", "left_anti")
+            .limit(1)
+            .count()
+        )
+        if outside == 0:
+            return done(top)
+        top.unpersist()
     keep = likers.where(F.col("likers") >= threshold).select("question_id")
     pairs = _pair_counts(liked.join(keep, "question_id", "left_semi"))
-    return ranked_top_n(pairs, n, _pair_order()).orderBy("rank")
+    return done(ranked_top_n(pairs, n, _pair_order()))
 
 
 CO_LIKED_QUESTIONS_SQL = """

@@ -36,7 +36,8 @@ def test_co_liked_questions_equal_all_pairs_sql(spark, data_dir, which):
 
 def test_co_liked_pruning_with_a_tiny_probe(spark, sf001):
     forum = Forum.read(spark, sf001)
-    assert_same(graph.co_liked_questions(forum, 100, probe=3), duck(sf001), graph.CO_LIKED_QUESTIONS_SQL, ordered=True)
+    assert_same(graph.co_liked_questions(forum, 100, probes=(3,)), duck(sf001), graph.CO_LIKED_QUESTIONS_SQL, ordered=True)
+    assert_same(graph.co_liked_questions(forum, 100, probes=(3, 20)), duck(sf001), graph.CO_LIKED_QUESTIONS_SQL, ordered=True)
 
 
 def _exact_page_rank(edges, damping=0.85):
