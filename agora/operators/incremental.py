@@ -18,10 +18,12 @@ part way is redone under the same number and reuses its finished ledger.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agora.sources.storage import attempt_folders, finished_attempt, folder_complete, write_attempt
 from agora.streaming import tables as vt
@@ -69,6 +71,16 @@ def read_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def split_at(likes: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    """Likes before ``cutoff`` and all others (on or after it, or untimed)."""
-    before = F.col("created_at") < F.lit(cutoff).cast("timestamp")
+    """Likes before ``cutoff`` (a UTC date or time) and all others (on or after it, or untimed)."""
+    at = dt.datetime.fromisoformat(cutoff)
+    at = at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
+    if isinstance(likes.schema["created_at"].dataType, T.TimestampNTZType):
+        # Zone-less times are compared with a zone-less bound of the same wall clock.
+        utc = at.astimezone(dt.timezone.utc)
+        parts = [utc.year, utc.month, utc.day, utc.hour, utc.minute]
+        bound = F.make_timestamp_ntz(*[F.lit(v) for v in parts], F.lit(utc.second + utc.microsecond / 1e6))
+        before = F.col("created_at") < bound
+    else:
+        micros = int(at.timestamp()) * 1_000_000 + at.microsecond
+        before = F.unix_micros(F.col("created_at")) < F.lit(micros)
     return likes.where(before), likes.where(~F.coalesce(before, F.lit(False)))

@@ -19,7 +19,7 @@ from agora.sources.storage import (
     write_attempt,
     write_snapshot,
 )
-from agora.sources.tables import Forum, distinct_rows, read_table, table_path
+from agora.sources.tables import Forum, clustered_by_key, read_table, table_path
 
 
 def _out(spark: SparkSession, out: str | None, kind: str) -> str:
@@ -34,8 +34,7 @@ def ingest_table(spark: SparkSession, path: str, name: str, out: str | None = No
     are kept exactly as stored, dangling references included.
     """
     df = read_table(spark, path, name, validate=True)
-    if name not in ("users", "questions"):
-        df = distinct_rows(df, PRIMARY_KEYS[name])
+    df = clustered_by_key(df, PRIMARY_KEYS[name], dedupe=name not in ("users", "questions"))
     return write_snapshot(df, table_path(_out(spark, out, f"ingest_{name}"), name))
 
 
@@ -163,7 +162,7 @@ def nightly_forum_refresh(
     for name in FORUM_TABLES:
         def build(name=name):
             df = read_table(spark, path, name, validate=True)
-            return df if name in ("users", "questions") else distinct_rows(df, PRIMARY_KEYS[name])
+            return clustered_by_key(df, PRIMARY_KEYS[name], dedupe=name not in ("users", "questions"))
 
         parts[f"ingest_{name}"] = _step(spark, folder, f"ingest_{name}", build)
     ingested = {n: spark.read.schema(SCHEMAS[n]).parquet(parts[f"ingest_{n}"]) for n in FORUM_TABLES}

@@ -49,6 +49,20 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = False
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
+def clustered_by_key(df: DataFrame, key: str = "id", dedupe: bool = True) -> DataFrame:
+    """Rows range-partitioned and sorted by ``key``, copies removed.
+
+    Copies are removed first by a hash shuffle whose map-side partial
+    aggregation collapses even an id copied millions of times; the unique
+    keys are then range-partitioned, so files written from the result hold
+    disjoint, sorted key ranges whose Parquet statistics let key lookups skip
+    row groups.
+    """
+    if dedupe:
+        df = distinct_rows(df, key)
+    return df.repartitionByRange(key).sortWithinPartitions(key)
+
+
 def distinct_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """One row per key value.
 
