@@ -7,6 +7,8 @@ folder, a fresh one is made under the session's shared scratch root (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +139,13 @@ def _step(spark: SparkSession, folder: str, name: str, build) -> str:
     return finished_attempt(spark, base) or write_attempt(build(), base)
 
 
+def _run_steps(spark: SparkSession, folder: str, steps: dict) -> dict[str, str]:
+    """Write independent parts concurrently; returns part name -> folder."""
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(steps)))) as pool:
+        futures = {name: pool.submit(_step, spark, folder, name, build) for name, build in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def nightly_forum_refresh(
     spark: SparkSession, path: str, out: str | None = None, run_id: str = "nightly"
 ) -> DataFrame:
@@ -155,38 +164,42 @@ def nightly_forum_refresh(
     if folder_complete(spark, manifest_path):
         return _row_counts(spark.read.parquet(manifest_path))
 
-    def stored(name: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS.get(name)).parquet(parts[name])
+    # Validate every input's schema before anything is written.
+    inputs = {n: read_table(spark, path, n, validate=True) for n in (*FORUM_TABLES, "user_saves", "question_saves")}
+    user_saves, question_saves = inputs["user_saves"], inputs["question_saves"]
+    raw = Forum.of(spark, **{n: inputs[n] for n in FORUM_TABLES})
+
+    def ingest(name: str):
+        keep_all = name in ("users", "questions")
+        return lambda: clustered_by_key(inputs[name], PRIMARY_KEYS[name], dedupe=not keep_all)
 
-    parts: dict[str, str] = {}
-    for name in FORUM_TABLES:
-        def build(name=name):
-            df = read_table(spark, path, name, validate=True)
-            return clustered_by_key(df, PRIMARY_KEYS[name], dedupe=name not in ("users", "questions"))
+    # Independent parts are submitted together from threads; Spark runs the
+    # jobs side by side, so small parts do not leave the cluster idle.
+    first = {f"ingest_{n}": ingest(n) for n in FORUM_TABLES}
+    first["rejected_user_saves"] = lambda: saves.user_save_rejections(user_saves)
+    for audit in ("check_primary_keys", "check_not_null", "check_foreign_keys", "check_lengths"):
+        first[audit] = lambda a=audit: getattr(quality, a)(raw)
+    parts = _run_steps(spark, folder, first)
 
-        parts[f"ingest_{name}"] = _step(spark, folder, f"ingest_{name}", build)
-    ingested = {n: spark.read.schema(SCHEMAS[n]).parquet(parts[f"ingest_{n}"]) for n in FORUM_TABLES}
-    raw = Forum.read(spark, path)
-    user_saves = read_table(spark, path, "user_saves", validate=True)
-    question_saves = read_table(spark, path, "question_saves", validate=True)
+    def stored(part: str, name: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS[name]).parquet(parts[part])
 
-    parts["rejected_user_saves"] = _step(
-        spark, folder, "rejected_user_saves", lambda: saves.user_save_rejections(user_saves)
-    )
     parts["users"] = _step(
-        spark, folder, "users", lambda: saves.apply_user_saves(ingested["users"], user_saves)
+        spark, folder, "users", lambda: saves.apply_user_saves(stored("ingest_users", "users"), user_saves)
     )
-    next_users = stored("users")
-    parts["rejected_question_saves"] = _step(
-        spark, folder, "rejected_question_saves",
-        lambda: saves.question_save_rejections(question_saves, next_users),
+    next_users = stored("users", "users")
+    parts.update(
+        _run_steps(
+            spark,
+            folder,
+            {
+                "rejected_question_saves": lambda: saves.question_save_rejections(question_saves, next_users),
+                "questions": lambda: saves.apply_question_saves(
+                    stored("ingest_questions", "questions"), question_saves, next_users
+                ),
+            },
+        )
     )
-    parts["questions"] = _step(
-        spark, folder, "questions",
-        lambda: saves.apply_question_saves(ingested["questions"], question_saves, next_users),
-    )
-    for audit in ("check_primary_keys", "check_not_null", "check_foreign_keys", "check_lengths"):
-        parts[audit] = _step(spark, folder, audit, lambda a=audit: getattr(quality, a)(raw))
 
     published = {
         "users": parts["users"],
@@ -195,7 +208,9 @@ def nightly_forum_refresh(
         "question_followers": parts["ingest_question_followers"],
         "question_likes": parts["ingest_question_likes"],
     }
-    rows = [(name, p, spark.read.parquet(p).count()) for name, p in published.items()]
+    with ThreadPoolExecutor(max_workers=len(published)) as pool:
+        counts = dict(zip(published, pool.map(lambda p: spark.read.parquet(p).count(), published.values())))
+    rows = [(name, p, counts[name]) for name, p in published.items()]
     manifest = spark.createDataFrame(rows, "table_name string, folder string, row_count bigint")
     manifest.coalesce(1).write.mode("errorifexists").parquet(manifest_path)
     return _row_counts(spark.read.parquet(manifest_path))
