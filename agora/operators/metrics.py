@@ -335,3 +335,41 @@ WHERE u.id NOT IN (
   UNION SELECT user_id FROM question_likes WHERE user_id IS NOT NULL
   UNION SELECT user_id FROM question_followers WHERE user_id IS NOT NULL)
 """
+
+
+def question_follower_likes(forum: Forum) -> DataFrame:
+    """How many of each question's followers also like it.
+
+    One row per existing question: num_followers and num_likers (distinct
+    users with a follow, resp. like, row on it; users need not exist) and
+    followers_who_liked (users with both). Follows and likes are reduced to
+    distinct (user, question) pairs and matched on both keys, so neither a
+    hot question nor a hot user lands in one task.
+    """
+    f = forum.follows.select("user_id", "question_id").distinct().withColumn("f", F.lit(True))
+    lk = forum.likes.select("user_id", "question_id").distinct().withColumn("l", F.lit(True))
+    both = f.join(lk, ["user_id", "question_id"], "full_outer")
+    per_q = both.groupBy("question_id").agg(
+        F.count_if(F.col("f")).alias("num_followers"),
+        F.count_if(F.col("l")).alias("num_likers"),
+        F.count_if(F.col("f") & F.col("l")).alias("followers_who_liked"),
+    )
+    q = forum.questions.select(F.col("id").alias("question_id"))
+    zero = F.lit(0).cast("bigint")
+    return q.join(per_q, "question_id", "left").select(
+        "question_id",
+        F.coalesce("num_followers", zero).alias("num_followers"),
+        F.coalesce("num_likers", zero).alias("num_likers"),
+        F.coalesce("followers_who_liked", zero).alias("followers_who_liked"),
+    )
+
+
+QUESTION_FOLLOWER_LIKES_SQL = """
+WITH f AS (SELECT DISTINCT user_id, question_id FROM question_followers),
+l AS (SELECT DISTINCT user_id, question_id FROM question_likes)
+SELECT q.id AS question_id,
+  (SELECT COUNT(*) FROM f WHERE f.question_id = q.id) AS num_followers,
+  (SELECT COUNT(*) FROM l WHERE l.question_id = q.id) AS num_likers,
+  (SELECT COUNT(*) FROM f JOIN l USING (user_id, question_id) WHERE f.question_id = q.id) AS followers_who_liked
+FROM questions q
+"""

@@ -220,3 +220,36 @@ SELECT question_id, COUNT(*) FILTER (WHERE parent_id IS NULL) AS num_threads,
        COUNT(*) FILTER (WHERE root_id IS NULL) AS broken_replies
 FROM roots WHERE question_id IN (SELECT id FROM questions) GROUP BY 1
 """
+
+
+def reply_thread_widths(forum: Forum) -> DataFrame:
+    """Shape of every thread: its replies, deepest level and widest level.
+
+    One row per root reply: root_id, num_replies (the root and every reply
+    whose chain reaches it), max_depth, and max_width, the largest number of
+    replies at one depth below the root (0 for a lone root). Counted per
+    (root, depth) first, so a huge thread is reduced map-side.
+    """
+    roots = thread_roots(_links(forum)).where(F.col("root_id").isNotNull())
+    per_level = roots.groupBy("root_id", "depth").agg(F.count(F.lit(1)).alias("n"))
+    return per_level.groupBy("root_id").agg(
+        F.sum("n").cast("bigint").alias("num_replies"),
+        F.max("depth").cast("int").alias("max_depth"),
+        F.coalesce(F.max(F.when(F.col("depth") > 0, F.col("n"))), F.lit(0)).cast("bigint").alias("max_width"),
+    )
+
+
+REPLY_THREAD_WIDTHS_SQL = """
+WITH RECURSIVE r AS (SELECT DISTINCT id, parent_id FROM replies),
+walk(start, cur, parent, depth) AS (
+  SELECT id, id, parent_id, 0 FROM r
+  UNION ALL
+  SELECT w.start, r.id, r.parent_id, w.depth + 1
+  FROM walk w JOIN r ON r.id = w.parent
+  WHERE w.depth < (SELECT COUNT(*) FROM r)),
+roots AS (SELECT w.cur AS root_id, w.depth FROM walk w WHERE w.parent IS NULL),
+lv AS (SELECT root_id, depth, COUNT(*) AS n FROM roots GROUP BY 1, 2)
+SELECT root_id, CAST(SUM(n) AS BIGINT) AS num_replies, CAST(MAX(depth) AS INTEGER) AS max_depth,
+       CAST(COALESCE(MAX(n) FILTER (WHERE depth > 0), 0) AS BIGINT) AS max_width
+FROM lv GROUP BY 1
+"""

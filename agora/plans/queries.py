@@ -301,3 +301,11 @@ def author_like_rank(spark: SparkSession, path: str) -> DataFrame:
 
 def similar_name_users(spark: SparkSession, path: str) -> DataFrame:
     return quality.similar_name_users(_forum(spark, path))
+
+
+def reply_thread_widths(spark: SparkSession, path: str) -> DataFrame:
+    return threads.reply_thread_widths(_forum(spark, path))
+
+
+def question_follower_likes(spark: SparkSession, path: str) -> DataFrame:
+    return metrics.question_follower_likes(_forum(spark, path))

@@ -61,6 +61,7 @@ CASES = [
     ("monthly_user_retention", Q.monthly_user_retention, activity.MONTHLY_USER_RETENTION_SQL, False),
     ("question_first_reply", Q.question_first_reply, activity.QUESTION_FIRST_REPLY_SQL, False),
     ("like_count_percentiles", Q.like_count_percentiles, activity.LIKE_COUNT_PERCENTILES_SQL, False),
+    ("question_follower_likes", Q.question_follower_likes, metrics.QUESTION_FOLLOWER_LIKES_SQL, False),
 ]
 
 

@@ -14,6 +14,7 @@ CASES = [
     ("reply_ancestors", Q.reply_ancestors, threads.REPLY_ANCESTORS_SQL),
     ("reply_subtree_sizes", Q.reply_subtree_sizes, threads.REPLY_SUBTREE_SIZES_SQL),
     ("question_thread_stats", Q.question_thread_stats, threads.QUESTION_THREAD_STATS_SQL),
+    ("reply_thread_widths", Q.reply_thread_widths, threads.REPLY_THREAD_WIDTHS_SQL),
 ]
 
 
