@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -86,10 +87,12 @@ def attempt_folders(spark: SparkSession, pattern: str) -> list[str]:
     confirmed with :func:`folder_complete`.
     """
     try:
-        rows = spark.read.format("binaryFile").load(f"{pattern}/*").select("path").collect()
+        files = spark.read.format("binaryFile").load(f"{pattern}/*").select("path")
+        folders = files.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
+        rows = folders.collect()
     except Exception:
         return []
-    return sorted({r["path"].rsplit("/", 1)[0] for r in rows})
+    return sorted(r["folder"] for r in rows)
 
 
 def finished_attempt(spark: SparkSession, base: str) -> str | None:
