@@ -126,8 +126,16 @@ def user_reply_feed(forum: Forum, size: int = FEED_SIZE) -> DataFrame:
     recent = top_k_per_group(
         replies.join(need, "question_id"), ["question_id"], newest_first, "keep", "q_rank", ["reply_id"]
     )
-    cand = followers.join(recent.drop("keep"), "question_id").where(
-        (F.col("q_rank") <= F.col("own") + F.lit(size))
+    # Range join on rank, bucketed: a follower needs ranks 1 .. own + size
+    # of the question, so it meets only the rank buckets covering those,
+    # never every kept reply of the question.
+    width = F.lit(size)
+    needs = followers.withColumn(
+        "bucket", F.explode(F.sequence(F.lit(0), F.floor((F.col("own") + width - 1) / width).cast("int")))
+    )
+    ranked = recent.drop("keep").withColumn("bucket", F.floor((F.col("q_rank") - 1) / width).cast("int"))
+    cand = needs.join(ranked, ["question_id", "bucket"]).where(
+        (F.col("q_rank") <= F.col("own") + width)
         & (F.col("created_at") > F.col("start"))
         & (F.col("author_id") != F.col("user_id"))
     )

@@ -112,3 +112,34 @@ def test_incremental_like_counts_equal_recount_and_are_idempotent(spark, data_di
     _, increment = incremental.split_at(likes, "2025-07-01")
     incremental.merge_likes(spark, table, increment, 2)
     assert_same(incremental.read_counts(spark, table), duck(path), sql)
+
+
+def test_feed_skips_own_replies_beyond_the_first_bucket(spark):
+    # Built rows: user 1 wrote 45 of question 1's 70 replies, including most
+    # of the newest; user 2 follows later than user 1; user 3 follows twice.
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 1, 1)
+    replies = []
+    for i in range(70):
+        author = 1 if (i % 3 != 0 or i > 60) else 4
+        replies.append((i + 1, "b", None, 1, author, t0 + dt.timedelta(minutes=i)))
+    follows = [(1, 1, 1, t0), (2, 1, 2, t0 + dt.timedelta(minutes=30)),
+               (3, 1, 3, t0 + dt.timedelta(minutes=10)), (4, 1, 3, t0)]
+    forum = Forum.of(
+        spark,
+        replies=spark.createDataFrame(
+            replies, "id bigint, body string, parent_id bigint, question_id bigint, user_id bigint, created_at timestamp"),
+        question_followers=spark.createDataFrame(
+            follows, "id bigint, question_id bigint, user_id bigint, created_at timestamp"),
+    )
+    got = {(r["user_id"], r["position"]): r["reply_id"] for r in serving.user_reply_feed(forum).collect()}
+    want = {}
+    for u in (1, 2, 3):
+        start = min(t for _, q, uu, t in follows if uu == u)
+        feed = sorted(
+            (r for r in replies if r[5] > start and r[4] != u), key=lambda r: (r[5], r[0]), reverse=True
+        )[:20]
+        for pos, r in enumerate(feed, 1):
+            want[(u, pos)] = r[0]
+    assert got == want
