@@ -190,3 +190,16 @@ def test_last_save_wins_and_updates_keep_row_count(spark, seed):
     after = saves.apply_user_saves(seed.users, batch)
     assert after.count() == seed.users.count()
     assert after.where(F.col("id") == 2).first()["fname"] == "Late"
+
+
+def test_every_form_of_key_set(spark, seed):
+    def ids(df):
+        return sorted(r["id"] for r in df.collect())
+
+    assert ids(lookups.questions_by_author(seed, None)) == [1, 2, 3]
+    assert ids(lookups.questions_by_author(seed, 2)) == [1]
+    assert ids(lookups.questions_by_author(seed, [2, 2, 3, 99])) == [1, 2]
+    keys = spark.createDataFrame([(2,), (2,), (3,)], "k bigint")
+    assert ids(lookups.questions_by_author(seed, keys)) == [1, 2]
+    assert ids(lookups.find_by_id(seed, keys)) == [2, 3]
+    assert ids(lookups.replies_by_question(seed, [1, None])) == [1, 2]
