@@ -240,3 +240,26 @@ def approx_like_percentiles(forum: Forum, accuracy: int = 10_000) -> DataFrame:
         F.col("p")[2].cast("bigint").alias("p99"),
         "max_likes",
     )
+
+
+def monthly_reply_times(forum: Forum, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC month of question creation: how fast questions got a first reply.
+
+    Columns: month; questions (timed questions created that month); answered
+    (those with at least one reply); p50_seconds and p90_seconds, percentiles
+    of seconds to first reply over the answered ones. Percentiles come from
+    mergeable quantile summaries (rank error at most 1/accuracy of the
+    group), so a month with millions of questions is never sorted in one task.
+    """
+    waits = question_first_reply(forum).withColumn("month", utc_month("created_at"))
+    return waits.groupBy("month").agg(
+        F.count(F.lit(1)).alias("questions"),
+        F.count("first_reply_at").alias("answered"),
+        F.percentile_approx("seconds_to_first_reply", [0.5, 0.9], accuracy).alias("p"),
+    ).select(
+        "month",
+        "questions",
+        "answered",
+        F.col("p")[0].cast("bigint").alias("p50_seconds"),
+        F.col("p")[1].cast("bigint").alias("p90_seconds"),
+    )

@@ -309,3 +309,7 @@ def reply_thread_widths(spark: SparkSession, path: str) -> DataFrame:
 
 def question_follower_likes(spark: SparkSession, path: str) -> DataFrame:
     return metrics.question_follower_likes(_forum(spark, path))
+
+
+def monthly_reply_times(spark: SparkSession, path: str) -> DataFrame:
+    return activity.monthly_reply_times(_forum(spark, path))

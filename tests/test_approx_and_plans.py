@@ -73,3 +73,32 @@ def test_counts_read_only_needed_columns(spark, sf001):
     plan = Q.question_like_counts(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
     assert "ReadSchema: struct<id:bigint,user_id:bigint,question_id:bigint>" in plan
     assert "created_at" not in plan
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_monthly_reply_times_within_rank_bounds(spark, data_dir, which):
+    path = os.path.join(data_dir, which)
+    rows = duck(path).sql("""
+        WITH f AS (SELECT question_id, MIN(created_at) AS t FROM replies GROUP BY 1)
+        SELECT CAST(date_trunc('month', q.created_at) AS DATE) AS m,
+               CAST(floor((epoch_us(f.t) - epoch_us(q.created_at)) / 1000000.0) AS BIGINT) AS s
+        FROM questions q LEFT JOIN f ON f.question_id = q.id WHERE q.created_at IS NOT NULL""").fetchall()
+    by_month = {}
+    for m, s in rows:
+        by_month.setdefault(m, []).append(s)
+    got = {r["month"]: r for r in Q.monthly_reply_times(spark, path).collect()}
+    assert set(got) == set(by_month)
+    for m, values in by_month.items():
+        answered = sorted(v for v in values if v is not None)
+        r = got[m]
+        assert r["questions"] == len(values) and r["answered"] == len(answered)
+        for col, p in (("p50_seconds", 0.5), ("p90_seconds", 0.9)):
+            if not answered:
+                assert r[col] is None
+                continue
+            v = r[col]
+            lo = sum(1 for x in answered if x < v) + 1
+            hi = sum(1 for x in answered if x <= v)
+            target = max(1, -(-int(p * 100) * len(answered) // 100))
+            slack = max(1, len(answered) / 1000)
+            assert lo - slack <= target <= hi + slack, (m, col, v, target, lo, hi)
