@@ -1,7 +1,10 @@
 """Runnable batch jobs: read a folder of forum tables, return a DataFrame.
 
 Every job takes ``(spark, path)`` plus optional parameters with defaults, so
-it can be scheduled as is. ``path`` holds one ``<table>.parquet`` per table.
+it can be scheduled as is. ``path`` holds one ``<table>.parquet`` per table,
+or is a :class:`~agora.sources.tables.Forum` such as a published snapshot set
+(:func:`agora.plans.refresh.read_published`), whose tables already hold one
+row per id so no job spends a shuffle removing copies again.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from agora.operators import activity, graph, lookups, metrics, quality, rankings
 from agora.sources.tables import Forum
 
 
-def _forum(spark: SparkSession, path: str) -> Forum:
-    return Forum.read(spark, path)
+def _forum(spark: SparkSession, path: str | Forum) -> Forum:
+    return path if isinstance(path, Forum) else Forum.read(spark, path)
 
 
 # Scans of whole tables, as stored.

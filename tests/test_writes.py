@@ -122,3 +122,21 @@ def test_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path):
     assert done == reference
     published = R.published_sets(spark, out).where(F.col("table_name") == "replies").collect()
     assert published and "attempt-cut" not in published[0]["folder"]
+
+
+def test_jobs_on_a_published_set_skip_copy_removal_and_agree(spark, odd_dir, tmp_path):
+    from agora.plans import queries as Q
+
+    out = str(tmp_path / "nightly")
+    R.nightly_forum_refresh(spark, odd_dir, out, "r3")
+    forum = R.read_published(spark, out, "r3")
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    # Jobs reading only likes, follows or replies: same answer, fewer shuffles.
+    for job in (Q.daily_like_counts, Q.repeated_likes, Q.repeated_follows, Q.reply_thread_roots):
+        published, raw = job(spark, forum), job(spark, odd_dir)
+        assert sorted(map(tuple, published.collect())) == sorted(map(tuple, raw.collect()))
+    for job in (Q.daily_like_counts, Q.repeated_likes, Q.repeated_follows):
+        assert shuffles(job(spark, forum)) < shuffles(job(spark, odd_dir))
