@@ -3,9 +3,10 @@
 Plan shape for every ranking: count per key (map-side partial aggregation),
 keep only keys of existing rows with a semi join that reads just the id
 column, take the top ``n`` (TakeOrderedAndProject: every task keeps its own
-best ``n``), and only then fetch display columns for those ``n`` rows with a
-broadcast join. The broadcast side is the ranked result, whose size is
-bounded by ``n``; above :data:`BROADCAST_LIMIT` rows the planner chooses.
+best ``n``), and only then fetch display columns for those ``n`` rows, reading
+the detail table with an ``IN`` filter on their ids. The ranked rows, bounded
+by ``n``, are the only data brought to the driver or broadcast; above
+:data:`BROADCAST_LIMIT` rows the planner joins them like any other table.
 Ties go to the smaller id and ``rank`` runs from 1.
 """
 
@@ -29,9 +30,23 @@ def _top_existing(
 
 
 def _with_details(top: DataFrame, key: str, details: DataFrame, cols: list[str], n: int) -> DataFrame:
-    side = F.broadcast(top) if int(n) <= BROADCAST_LIMIT else top
+    """Attach display columns of the ranked rows.
+
+    For up to :data:`BROADCAST_LIMIT` rows the ranking itself (at most ``n``
+    rows) is brought to the driver, and the detail table is read with an
+    ``IN`` filter on those ids, which Parquet pushes into the scan: row groups
+    whose id range holds none of them are skipped, so the wide text columns
+    are read for a handful of rows instead of the whole table.
+    """
     d = details.select(F.col("id").alias(key), *cols)
-    return d.join(side, key).select("rank", key, *cols, *[c for c in top.columns if c not in ("rank", key)])
+    rest = [c for c in top.columns if c not in ("rank", key)]
+    if int(n) > BROADCAST_LIMIT:
+        return d.join(top, key).select("rank", key, *cols, *rest)
+    rows = top.collect()
+    ids = [r[key] for r in rows]
+    ranked = top.sparkSession.createDataFrame(rows, top.schema)
+    d = d.where(F.col(key).isin(ids)) if ids else d.limit(0)
+    return d.join(F.broadcast(ranked), key).select("rank", key, *cols, *rest)
 
 
 def most_liked_questions(forum: Forum, n: int = 10) -> DataFrame:

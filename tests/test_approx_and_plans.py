@@ -55,12 +55,20 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rankings_take_ordered_without_python(spark, sf001):
+def test_rankings_take_ordered_and_push_winner_ids_into_the_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from agora.operators import rankings
+    from agora.sources.tables import Forum
+
+    forum = Forum.read(spark, sf001)
+    counts = forum.distinct("question_likes").groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))
+    top = rankings._top_existing(counts, "question_id", "num_likes", forum.questions, 10)
+    assert "TakeOrderedAndProject" in top._jdf.queryExecution().sparkPlan().toString()
     for job in (Q.most_liked_questions, Q.most_followed_questions, Q.top_authors_by_likes):
-        df = job(spark, sf001)
-        text = df._jdf.queryExecution().optimizedPlan().toString()
-        assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
-        assert "TakeOrderedAndProject" in df._jdf.queryExecution().sparkPlan().toString()
+        plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+        assert "PushedFilters: [IsNotNull(id), In(id" in plan or "PushedFilters: [In(id" in plan
 
 
 def test_key_lookups_reach_the_scan(spark, sf001):
