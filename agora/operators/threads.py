@@ -57,11 +57,6 @@ def thread_roots(links: DataFrame) -> DataFrame:
     while True:
         if active.isEmpty():
             break
-        if reach >= max(total, 1):
-            # Still moving after covering more links than there are replies:
-            # the chain is a loop or runs into one.
-            settled = settled.unionByName(active.withColumn("status", F.lit("broken")))
-            break
         look = settled.unionByName(active).select(
             F.col("id").alias("l_id"),
             F.col("ptr").alias("l_ptr"),
@@ -75,9 +70,19 @@ def thread_roots(links: DataFrame) -> DataFrame:
             F.col("l_status").alias("status"),
         )
         stepped = checkpoint(stepped)
-        settled = checkpoint(settled.unionByName(stepped.where(F.col("status").isNotNull())))
+        newly = stepped.where(F.col("status").isNotNull())
         active = checkpoint(stepped.where(F.col("status").isNull()))
         reach *= 2
+        # A chain that ends (at a root or a missing parent) settles at least
+        # one more of its replies every round. So a round that settles
+        # nothing, or covering more links than there are replies, means every
+        # reply still moving is on a loop or runs into one.
+        if newly.isEmpty() or reach >= max(total, 1):
+            settled = checkpoint(
+                settled.unionByName(newly).unionByName(active.withColumn("status", F.lit("broken")))
+            )
+            break
+        settled = checkpoint(settled.unionByName(newly))
     ok = F.col("status") == "root"
     return settled.select(
         F.col("id").alias("reply_id"),
