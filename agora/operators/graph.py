@@ -126,8 +126,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = checkpoint(edges)
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    norm = checkpoint(
-        edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).repartition(parts, "src")
+    # Kept in memory rather than checkpointed: a cached relation keeps its
+    # hash partitioning by source, so no iteration reshuffles the edges. Its
+    # lineage is one join from the checkpointed edge list.
+    norm = (
+        edges.join(out_w, "src")
+        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
+        .repartition(parts, "src")
+        .persist()
     )
     nodes = (
         edges.select(F.col("src").alias("node"))
@@ -136,13 +142,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
         .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
     )
-    nodes = checkpoint(nodes.repartition(parts, "node"))
+    nodes = checkpoint(nodes)
     n = nodes.count()
     if n == 0:
+        norm.unpersist()
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
-    rank = checkpoint(nodes.withColumn("rank", F.lit(1.0 / n)))
+    rank = nodes.withColumn("rank", F.lit(1.0 / n)).repartition(parts, "node").persist()
     dangling_mass = rank.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(max_iter):
+    since_checkpoint = 0
+    for _ in range(max_iter):
         contrib = (
             norm.join(rank.select(F.col("node").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("node"))
@@ -155,10 +163,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
             (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        # Cut the lineage to shared storage every few iterations; in between
-        # the vector is kept in executor memory and a lost block is
-        # recomputed from the last checkpoint.
-        nxt = checkpoint(nxt) if (i + 1) % CHECKPOINT_EVERY == 0 else nxt.persist()
+        since_checkpoint += 1
+        if since_checkpoint == CHECKPOINT_EVERY:
+            # Cut the lineage to shared storage, then restore the partitioning
+            # by node that the next iterations join on.
+            nxt = checkpoint(nxt).repartition(parts, "node").persist()
+            since_checkpoint = 0
+        else:
+            nxt = nxt.persist()
         stats = nxt.agg(
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
@@ -168,6 +180,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
         rank = nxt.drop("prev")
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    norm.unpersist()
     return rank.select(F.col("node").alias("user_id"), F.col("rank").cast("double").alias("rank"))
 
 
