@@ -28,15 +28,31 @@ from agora.sources.storage import fresh_folder
 from agora.streaming import tables as vt
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str | None = None) -> DataFrame:
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    file_glob: str | None = None,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
     """The files of one table under ``folder`` as a stream, with its declared schema.
 
     ``file_glob`` restricts the files read when several tables share one
     folder; by default every file whose name starts with the table name
-    (``question_likes.parquet``, ``question_likes-0001.parquet``, ...).
+    (``question_likes.parquet``, ``question_likes-0001.parquet``, ...). A
+    backlog is read in micro-batches of at most ``max_files_per_trigger``
+    files, so a restart after a long stop does not build one huge batch.
     """
     file_glob = file_glob or f"{name}*.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob).parquet(folder)
+    return (
+        spark.readStream.schema(SCHEMAS[name])
+        .option("pathGlobFilter", file_glob)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(folder)
+    )
 
 
 def _work(spark: SparkSession, work: str | None, kind: str) -> str:

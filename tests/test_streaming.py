@@ -108,3 +108,16 @@ def test_hourly_watermark_closes_hours_and_drops_late_rows(spark, tmp_path):
     assert got[(7, t(10, 0))] == 2
     assert got[(8, t(12, 0))] == 1
     assert (8, t(14, 0)) not in got
+
+
+def test_backlog_is_read_in_bounded_batches(spark, odd_dir, tmp_path):
+    from agora.streaming import jobs as J
+
+    src = tmp_path / "src"
+    src.mkdir()
+    _deliver(_slices(odd_dir, "question_likes", str(src), parts=5), 5)
+    stream = J.stream_table(spark, str(src), "question_likes", max_files_per_trigger=2)
+    out = J.ingest_stream(stream, str(tmp_path / "work"))
+    assert_same(out, _duck_over(str(src), "question_likes"), "SELECT DISTINCT * FROM question_likes")
+    commits = os.listdir(tmp_path / "work" / "checkpoint" / "commits")
+    assert len([c for c in commits if c.isdigit()]) == 3
