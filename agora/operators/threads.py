@@ -34,6 +34,11 @@ def _links(forum: Forum) -> DataFrame:
 
 def thread_roots(links: DataFrame) -> DataFrame:
     """reply_id, root_id, depth for every reply; NULLs when no root is reached."""
+    return _settle(links).select("reply_id", "root_id", "depth")
+
+
+def _settle(links: DataFrame) -> DataFrame:
+    """reply_id, root_id, depth and status: 'root', 'broken' (missing parent) or 'loop'."""
     ids = links.select(F.col("id").alias("p_id"))
     known = links.join(ids, links["parent_id"] == ids["p_id"], "left").select(
         "id", "parent_id", F.col("p_id").isNotNull().alias("parent_known")
@@ -79,7 +84,7 @@ def thread_roots(links: DataFrame) -> DataFrame:
         # reply still moving is on a loop or runs into one.
         if newly.isEmpty() or reach >= max(total, 1):
             settled = checkpoint(
-                settled.unionByName(newly).unionByName(active.withColumn("status", F.lit("broken")))
+                settled.unionByName(newly).unionByName(active.withColumn("status", F.lit("loop")))
             )
             break
         settled = checkpoint(settled.unionByName(newly))
@@ -88,6 +93,7 @@ def thread_roots(links: DataFrame) -> DataFrame:
         F.col("id").alias("reply_id"),
         F.when(ok, F.col("ptr")).cast("bigint").alias("root_id"),
         F.when(ok, F.col("dist")).cast("int").alias("depth"),
+        "status",
     )
 
 
@@ -110,7 +116,22 @@ FROM r LEFT JOIN walk w ON w.start = r.id AND w.parent IS NULL
 
 
 def ancestor_pairs(links: DataFrame) -> DataFrame:
-    """reply_id, ancestor_id, distance (smallest) for every reachable ancestor."""
+    """reply_id, ancestor_id, distance (smallest) for every reachable ancestor.
+
+    Replies whose chain ends (at a root or a missing parent) never meet an
+    ancestor twice, so their pairs are found by plain distance doubling with
+    no de-duplication. Only replies on a loop or leading into one (all their
+    ancestors are such replies too) need each round's candidates checked
+    against the pairs already found.
+    """
+    status = _settle(links).select(F.col("reply_id").alias("id"), "status")
+    tagged = checkpoint(links.join(status, "id"))
+    chains = tagged.where(F.col("status") != "loop").select("id", "parent_id")
+    loops = tagged.where(F.col("status") == "loop").select("id", "parent_id")
+    return _doubling(chains, dedupe=False).unionByName(_doubling(loops, dedupe=True))
+
+
+def _doubling(links: DataFrame, dedupe: bool) -> DataFrame:
     ids = links.select(F.col("id").alias("a"))
     first = links.join(ids, links["parent_id"] == ids["a"]).select(
         F.col("id").alias("x"), F.col("a"), F.lit(1).alias("d")
@@ -121,14 +142,13 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     while True:
         # Pairs at distances (step, 2*step]: the ancestors of x's step-th ancestor.
         near = pairs.select(F.col("x").alias("y2"), F.col("a").alias("z"), F.col("d").alias("dz"))
-        cand = jump.join(near, jump["y"] == near["y2"]).select(
+        new = jump.join(near, jump["y"] == near["y2"]).select(
             "x", F.col("z").alias("a"), (F.col("dz") + F.lit(step)).alias("d")
         )
-        new = (
-            cand.join(pairs.select("x", "a"), ["x", "a"], "left_anti")
-            .groupBy("x", "a")
-            .agg(F.min("d").alias("d"))
-        )
+        if dedupe:
+            new = new.join(pairs.select("x", "a"), ["x", "a"], "left_anti").groupBy("x", "a").agg(
+                F.min("d").alias("d")
+            )
         new = checkpoint(new)
         if new.isEmpty():
             break
