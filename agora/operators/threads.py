@@ -74,7 +74,9 @@ def _settle(links: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("l_dist")).alias("dist"),
             F.col("l_status").alias("status"),
         )
-        stepped = checkpoint(stepped)
+        # Read twice this round only (settled and still moving): kept in
+        # memory; what carries over to the next round is checkpointed.
+        stepped = stepped.persist()
         newly = stepped.where(F.col("status").isNotNull())
         active = checkpoint(stepped.where(F.col("status").isNull()))
         reach *= 2
@@ -86,8 +88,10 @@ def _settle(links: DataFrame) -> DataFrame:
             settled = checkpoint(
                 settled.unionByName(newly).unionByName(active.withColumn("status", F.lit("loop")))
             )
+            stepped.unpersist()
             break
         settled = checkpoint(settled.unionByName(newly))
+        stepped.unpersist()
     ok = F.col("status") == "root"
     return settled.select(
         F.col("id").alias("reply_id"),
@@ -118,17 +122,12 @@ FROM r LEFT JOIN walk w ON w.start = r.id AND w.parent IS NULL
 def ancestor_pairs(links: DataFrame) -> DataFrame:
     """reply_id, ancestor_id, distance (smallest) for every reachable ancestor.
 
-    Replies whose chain ends (at a root or a missing parent) never meet an
-    ancestor twice, so their pairs are found by plain distance doubling with
-    no de-duplication. Only replies on a loop or leading into one (all their
-    ancestors are such replies too) need each round's candidates checked
-    against the pairs already found.
+    Each round's candidates are checked against the pairs already found, which
+    only ever removes anything on loops. Because the distances covered double
+    every round, the pairs re-read by those checks add up to a small multiple
+    of the final output, whatever the number of rounds.
     """
-    status = _settle(links).select(F.col("reply_id").alias("id"), "status")
-    tagged = checkpoint(links.join(status, "id"))
-    chains = tagged.where(F.col("status") != "loop").select("id", "parent_id")
-    loops = tagged.where(F.col("status") == "loop").select("id", "parent_id")
-    return _doubling(chains, dedupe=False).unionByName(_doubling(loops, dedupe=True))
+    return _doubling(links, dedupe=True)
 
 
 def _doubling(links: DataFrame, dedupe: bool) -> DataFrame:
@@ -149,10 +148,12 @@ def _doubling(links: DataFrame, dedupe: bool) -> DataFrame:
             new = new.join(pairs.select("x", "a"), ["x", "a"], "left_anti").groupBy("x", "a").agg(
                 F.min("d").alias("d")
             )
-        new = checkpoint(new)
+        new = new.persist()
         if new.isEmpty():
+            new.unpersist()
             break
         pairs = checkpoint(pairs.unionByName(new))
+        new.unpersist()
         j2 = jump.select(F.col("x").alias("y"), F.col("y").alias("y_next"))
         jump = checkpoint(jump.join(j2, "y").select("x", F.col("y_next").alias("y")))
         step *= 2
