@@ -115,11 +115,11 @@ def test_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path):
     with pytest.raises(Exception):
         R.published_sets(spark, out).collect()
     done = {r["table_name"]: r["row_count"] for r in R.nightly_forum_refresh(spark, odd_dir, out, "r2").collect()}
-    reference = {
+    clean_run = {
         r["table_name"]: r["row_count"]
         for r in R.nightly_forum_refresh(spark, odd_dir, str(tmp_path / "clean"), "r2").collect()
     }
-    assert done == reference
+    assert done == clean_run
     published = R.published_sets(spark, out).where(F.col("table_name") == "replies").collect()
     assert published and "attempt-cut" not in published[0]["folder"]
 
