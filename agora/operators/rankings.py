@@ -153,14 +153,18 @@ def trending_questions(forum: Forum, n: int = 10, hours: int = 168) -> DataFrame
     The window is the ``hours`` ending at, and including, the latest like
     time. That instant is one scalar, read with a single aggregate.
     """
-    likes = forum.distinct("question_likes")
-    latest = forum.likes.agg(F.max("created_at")).first()[0]
+    # Microseconds since the epoch: no time zone is involved on either side.
+    latest = forum.likes.agg(F.max(F.unix_micros("created_at"))).first()[0]
     if latest is None:
-        recent = likes.limit(0)
+        recent = forum.distinct("question_likes").limit(0)
     else:
-        end = F.lit(latest).cast("timestamp")
-        start = end - F.make_interval(hours=F.lit(hours))
-        recent = likes.where((F.col("created_at") >= start) & (F.col("created_at") <= end))
+        # Constant bounds on the column itself fold to literals, and the
+        # filter runs before copies are removed, so it reaches the Parquet
+        # scan and skips row groups outside the window.
+        start = F.timestamp_micros(F.lit(int(latest) - int(hours) * 3_600_000_000))
+        end = F.timestamp_micros(F.lit(int(latest)))
+        window = (F.col("created_at") >= start) & (F.col("created_at") <= end)
+        recent = forum.distinct("question_likes", where=window)
     counts = recent.groupBy("question_id").agg(F.count(F.lit(1)).alias("recent_likes"))
     top = _top_existing(counts, "question_id", "recent_likes", forum.questions, n)
     return _with_details(top, "question_id", forum.questions, ["title"], n).orderBy("rank")

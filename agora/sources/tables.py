@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from agora.sources.schemas import PRIMARY_KEYS, SCHEMAS, same_logical_type
 
@@ -101,9 +101,15 @@ class Forum:
             self.tables[name] = read_table(self.spark, self.root, name)
         return self.tables[name]
 
-    def distinct(self, name: str) -> DataFrame:
-        """The table with copies removed (one row per key)."""
+    def distinct(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with copies removed (one row per key).
+
+        ``where`` is applied before copies are removed: copies are identical
+        rows, so the result is the same, and the filter reaches the scan.
+        """
         df = self.table(name)
+        if where is not None:
+            df = df.where(where)
         if self.deduplicated or name in ("users", "questions"):
             return df
         return distinct_rows(df, PRIMARY_KEYS[name])
