@@ -32,7 +32,7 @@ def approx_distinct(col: str, lg_k: int = HLL_LG_K) -> Column:
 
 def daily_like_counts(forum: Forum) -> DataFrame:
     """Per UTC day: like ids, distinct likers and distinct questions."""
-    likes = forum.distinct("question_likes").where(F.col("created_at").isNotNull())
+    likes = forum.distinct("question_likes", where=F.col("created_at").isNotNull())
     return likes.groupBy(utc_day("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("num_likes"),
         F.count_distinct("user_id").alias("num_likers"),
@@ -49,8 +49,10 @@ FROM question_likes WHERE created_at IS NOT NULL GROUP BY 1
 
 def _activity(forum: Forum, dedupe: bool = True) -> DataFrame:
     """(kind, id, user, created_at) of every question, reply, like and follow."""
+    timed = F.col("created_at").isNotNull()
+
     def rows(table: str, kind: str, user_col: str) -> DataFrame:
-        df = forum.distinct(table) if dedupe else forum.table(table)
+        df = forum.distinct(table, where=timed) if dedupe else forum.table(table).where(timed)
         return df.select(
             F.lit(kind).alias("kind"), "id", F.col(user_col).alias("user_id"), "created_at"
         )
