@@ -210,12 +210,14 @@ def approx_most_liked_questions(forum: Forum, n: int = 10, pad: int = 4) -> Data
             .groupBy("question_id")
             .agg(F.count(F.lit(1)).alias("num_likes"))
         )
-        top = ranked_top_n(exact, n, [F.col("num_likes").desc(), F.col("question_id").asc()])
+        # At most n rows, read twice below and once by the caller: kept in memory.
+        top = ranked_top_n(exact, n, [F.col("num_likes").desc(), F.col("question_id").asc()]).persist()
         if best_outside is None or n == 0:
             return top.orderBy("rank")
-        nth = top.agg(F.min("num_likes")).first()[0]
-        if nth is not None and best_outside < nth and top.count() == n:
+        nth, size = top.agg(F.min("num_likes"), F.count(F.lit(1))).first()
+        if nth is not None and best_outside < nth and size == n:
             return top.orderBy("rank")
+        top.unpersist()
         k *= 4
 
 
