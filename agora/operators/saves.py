@@ -147,3 +147,33 @@ SELECT a.id AS user_id, CASE WHEN u.id IS NULL THEN 'insert' ELSE 'update' END A
 FROM after a LEFT JOIN users u ON u.id = a.id
 WHERE u.id IS NULL OR a.fname IS DISTINCT FROM u.fname OR a.lname IS DISTINCT FROM u.lname
 """
+
+
+INSERT_ROWS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM user_saves WHERE id IS NULL AND fname IS NOT NULL AND lname IS NOT NULL)
+SELECT id, fname, lname FROM users
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM users) + ROW_NUMBER() OVER (ORDER BY saved_at, save_id), fname, lname
+FROM s
+"""
+
+UPDATE_ROWS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM user_saves WHERE fname IS NOT NULL AND lname IS NOT NULL),
+upd AS (SELECT id, arg_max(fname, (saved_at, save_id)) AS fname, arg_max(lname, (saved_at, save_id)) AS lname
+        FROM s WHERE id IS NOT NULL GROUP BY id)
+SELECT u.id, COALESCE(upd.fname, u.fname) AS fname, COALESCE(upd.lname, u.lname) AS lname
+FROM users u LEFT JOIN upd ON upd.id = u.id
+"""
+
+INSERT_WITH_LOOKUP_SQL = """
+WITH s AS (SELECT DISTINCT * FROM question_saves WHERE id IS NULL),
+n AS (SELECT fname, MIN(id) AS uid FROM users GROUP BY fname),
+a AS (SELECT s.save_id, s.title, s.body, COALESCE(s.author_id, n.uid) AS author_id, s.saved_at
+      FROM s LEFT JOIN n ON n.fname = s.author_fname
+      WHERE s.title IS NOT NULL AND s.body IS NOT NULL AND COALESCE(s.author_id, n.uid) IS NOT NULL)
+SELECT id, title, body, author_id, created_at FROM questions
+UNION ALL
+SELECT (SELECT COALESCE(MAX(id), 0) FROM questions) + ROW_NUMBER() OVER (ORDER BY saved_at, save_id),
+       title, body, author_id, saved_at
+FROM a
+"""

@@ -15,6 +15,10 @@ SQL_CASES = [
     ("rejected_user_saves", R.rejected_user_saves, saves.REJECTED_USER_SAVES_SQL),
     ("rejected_question_saves", R.rejected_question_saves, saves.REJECTED_QUESTION_SAVES_SQL),
     ("save_rows", R.save_rows, saves.APPLY_USER_SAVES_SQL),
+    ("insert_rows", R.insert_rows, saves.INSERT_ROWS_SQL),
+    ("update_rows", R.update_rows, saves.UPDATE_ROWS_SQL),
+    ("insert_with_lookup", R.insert_with_lookup, saves.INSERT_WITH_LOOKUP_SQL),
+    ("user_save_changes", R.user_save_changes, saves.USER_SAVE_CHANGES_SQL),
 ]
 
 
