@@ -2,15 +2,15 @@
 
 On a cluster, intermediate tables, checkpoints and snapshots must live on
 storage every executor can reach. The session names it in
-``spark.checkpoint.dir``; jobs read that setting and write beneath it. Only a
-session that has none (a local test) gets a fresh temporary folder.
+``spark.checkpoint.dir``; jobs read that setting and write beneath it. A
+session that has none uses its warehouse location, which is shared as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +21,13 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared work folder of this session, set up on first use.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
-    context); only a session with neither gets a fresh temporary folder,
-    which then also becomes its checkpoint folder.
+    context); a session with neither works in a folder of its warehouse
+    location, which then also becomes its checkpoint folder.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="agora-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_scratch"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -59,11 +59,31 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_table(df: DataFrame, kind: str) -> DataFrame:
+    """``df`` written to a new scratch folder as Parquet and read back.
+
+    Like :func:`checkpoint` it cuts the lineage and survives lost executors;
+    the files are compressed and later reads take only the columns they need.
+    """
+    return write_snapshot(df, fresh_folder(df.sparkSession, kind))
+
+
+def _only_if_missing(error: AnalysisException) -> None:
+    """Let every error pass on except that a path does not exist."""
+    if error.getCondition() != "PATH_NOT_FOUND":
+        raise error
+
+
 def folder_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished Spark write (its success marker)."""
+    """True when ``path`` holds a finished Spark write (its success marker).
+
+    Only a missing marker means False. Storage that fails to answer raises, so
+    that a job never takes existing data for absent.
+    """
     try:
         spark.read.format("binaryFile").load(path + "/_SUCCESS").limit(1).count()
-    except Exception:
+    except AnalysisException as error:
+        _only_if_missing(error)
         return False
     return True
 
@@ -90,7 +110,8 @@ def attempt_folders(spark: SparkSession, pattern: str) -> list[str]:
         files = spark.read.format("binaryFile").load(f"{pattern}/*").select("path")
         folders = files.select(F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
         rows = folders.collect()
-    except Exception:
+    except AnalysisException as error:
+        _only_if_missing(error)
         return []
     return sorted(r["folder"] for r in rows)
 

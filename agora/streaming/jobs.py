@@ -40,18 +40,17 @@ def stream_table(
 ) -> DataFrame:
     """The files of one table under ``folder`` as a stream, with its declared schema.
 
-    ``file_glob`` restricts the files read when several tables share one
-    folder; by default every file whose name starts with the table name
-    (``question_likes.parquet``, ``question_likes-0001.parquet``, ...). A
-    backlog is read in micro-batches of at most ``max_files_per_trigger``
+    ``file_glob`` restricts the paths read when several tables share one
+    folder; by default every file, or folder of part files, whose name starts
+    with the table name (``question_likes.parquet``,
+    ``question_likes-0001.parquet``, ...). A backlog is read in micro-batches of at most ``max_files_per_trigger``
     files, so a restart after a long stop does not build one huge batch.
     """
     file_glob = file_glob or f"{name}*.parquet"
     return (
         spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{file_glob}")
     )
 
 
