@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from agora.llm import mixing, sharding, simhash
+from agora.llm import mixing, repeats, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +26,9 @@ def source_mix(spark: SparkSession, path: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints differ in at most 3 bits."""
     return simhash.near_duplicates(_table(spark, path, "documents"), words=3, max_bits=3)
+
+
+def repeats_removed(spark: SparkSession, path: str) -> DataFrame:
+    """What is left of each document without repeated passages of 35 words."""
+    kept = repeats.remove_repeats(_table(spark, path, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

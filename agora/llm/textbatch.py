@@ -19,6 +19,11 @@ _WORD_BASE = 0xD6E8FEB86659FD93
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
 
+# Byte table that makes letters A-Z lower case and ASCII punctuation a space.
+PLAIN = np.arange(256, dtype=np.uint8)
+PLAIN[65:91] += 32
+PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base^0 .. base^(n-1) modulo 2^64."""
@@ -74,8 +79,13 @@ class Block:
         return np.repeat(self.words[1:], np.diff(self.words)) - np.arange(len(self.starts))
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
-    """Split a string array into blocks of whole documents; a null has no words."""
+def blocks(
+    texts: pa.Array, block_bytes: int = BLOCK_BYTES, table: np.ndarray | None = None
+) -> Iterator[Block]:
+    """Split a string array into blocks of whole documents; a null has no words.
+
+    ``table`` replaces each byte before words are split (see ``PLAIN``).
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
@@ -94,7 +104,7 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         to = min(n, max(to, at + 1))
         offsets = all_offsets[at : to + 1] - all_offsets[at]
         data = whole[all_offsets[at] : all_offsets[to]]
-        yield _block(at, data, offsets)
+        yield _block(at, data if table is None else table[data], offsets)
         at = to
 
 
