@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import mixing, repeats, sharding, simhash
+from agora.llm import decontamination, mixing, repeats, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,9 @@ def repeats_removed(spark: SparkSession, path: str) -> DataFrame:
     """What is left of each document without repeated passages of 35 words."""
     kept = repeats.remove_repeats(_table(spark, path, "documents"), window=35)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
+    """Documents that hold a copy, exact or edited, of a benchmark item."""
+    found = decontamination.find_leaks(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
+    return found.drop("row_key")
