@@ -72,7 +72,7 @@ def _choose_seeds(docs: DataFrame, items: DataFrame, n: int, every: int, sketch_
                 values, counts = np.unique(hashes[reached(known.value, hashes)], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    counts = docs.select(F.lower("text").alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     stretch = Window.partitionBy("item_id", F.floor(F.col("place") / every)).orderBy("n", "place")
     ranked = grams.join(counts, "gram").withColumn("rank", F.row_number().over(stretch))
     return ranked.where("rank = 1").select("gram", "item_id").distinct()
@@ -161,7 +161,7 @@ def find_leaks(
     """Documents that hold a copy of an item: one row for each document and item.
 
     ``docs``: ``doc_id``, ``text``. ``items``: ``item_id``, ``text``. Words are
-    compared without ASCII case and punctuation. ``score`` is the alignment's score
+    compared in lower case and without ASCII punctuation. ``score`` is the alignment's score
     as a share of what an exact copy gets; ``first_word`` says where the passage that
     was aligned begins. Items shorter than a seed (null and empty ones too) and
     documents without words match nothing; rows that repeat match each for itself.
@@ -169,7 +169,7 @@ def find_leaks(
     """
     doc_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (items, "item_id")))
     words = stored(
-        items.select("item_id", "text").mapInArrow(
+        items.select("item_id", F.lower("text").alias("text")).mapInArrow(
             _item_grams(seed_words), f"item_id {item_type}, words array<long>, grams array<long>"
         ),
         "items",
@@ -177,7 +177,7 @@ def find_leaks(
     words = words.where(F.size("grams") > 0)
     longest = words.agg(F.max(F.size("words"))).first()[0] or 0
     seeds = stored(_choose_seeds(docs, words, seed_words, seed_every, sketch_bits), "seeds")
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.lower("text").alias("text"))
     passages = keyed.mapInArrow(
         _passages(_known(seeds, sketch_bits), seed_words, longest),
         f"doc_id {doc_type}, row_key long, first_word long, passage array<long>, seeds array<long>",

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontamination, mixing, repeats, sharding, simhash
+from agora.llm import decontamination, mixing, pseudonyms, quality_model, repeats, sharding, simhash, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,3 +41,27 @@ def benchmark_leaks(spark: SparkSession, path: str) -> DataFrame:
     """Documents that hold a copy, exact or edited, of a benchmark item."""
     found = decontamination.find_leaks(_table(spark, path, "documents"), _table(spark, path, "benchmark"))
     return found.drop("row_key")
+
+
+def document_token_counts(spark: SparkSession, path: str, tokenizer: str | None = None) -> DataFrame:
+    """Tokens of each document, and whether it is longer than 512 of them.
+
+    ``tokenizer``: a ``tokenizers`` file that the driver can read; by default the
+    byte-level one in the folder that TOKENIZER_DIR names.
+    """
+    file = Path(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return token_counts.token_counts(_table(spark, path, "documents"), file.read_text("utf-8"), limit=512)
+
+
+def documents_with_pseudonyms(spark: SparkSession, path: str, key: bytes | None = None) -> DataFrame:
+    """Whole documents with personal values replaced.
+
+    ``key`` should be a secret. Without one a new key is drawn, so the pseudonyms
+    are linked within this result only and nobody can turn them back.
+    """
+    return pseudonyms.pseudonymise_documents(_table(spark, path, "documents"), key or os.urandom(32))
+
+
+def document_quality(spark: SparkSession, path: str) -> DataFrame:
+    """A quality score for each document, learnt from the labelled ones."""
+    return quality_model.score_quality(_table(spark, path, "documents"), _table(spark, path, "labels"))

@@ -19,9 +19,8 @@ _WORD_BASE = 0xD6E8FEB86659FD93
 _SOLID = np.ones(256, dtype=bool)
 _SOLID[[9, 10, 11, 12, 13, 32]] = False
 
-# Byte table that makes letters A-Z lower case and ASCII punctuation a space.
+# Byte table that makes ASCII punctuation a space.
 PLAIN = np.arange(256, dtype=np.uint8)
-PLAIN[65:91] += 32
 PLAIN[[b for b in range(33, 127) if not chr(b).isalnum()]] = 32
 
 
