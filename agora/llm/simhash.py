@@ -120,5 +120,5 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     one can't be told apart and stay.
     """
     first = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return kept.unionByName(docs.where("doc_id is null"))
