@@ -17,6 +17,7 @@ LEAST_SHARE, MOST_SHARE = 0.005, 0.05
 LEXICON_BITS = 18
 HASHES = 15
 _STEPS = 12
+_LOW = 50
 _IN_ONE_HASH = 5
 
 
@@ -60,18 +61,22 @@ def _depth(term: Column, lexicon_number: int) -> Column:
 
 
 def _deepest_hash(terms: str, lexicon_number: int) -> Column:
-    """Hash of the sorted terms in the smallest subset that holds any, in one pass over all of them."""
+    """Hash of the terms in the smallest subset that holds any, in one pass over all of them.
+
+    Each term becomes a long with its subset in the upper bits and its hash in the
+    lower ``_LOW`` ones. A smaller subset wins; hashes from the same one are combined.
+    """
+
+    def ranked(term: Column) -> Column:
+        low = term.bitwiseAND(F.lit((1 << _LOW) - 1))
+        return F.shiftleft(_depth(term, lexicon_number), _LOW).bitwiseOR(low)
 
     def step(found: Column, term: Column) -> Column:
-        depth = _depth(term, lexicon_number)
-        return (
-            F.when(depth < found["depth"], found)
-            .when(depth == found["depth"], F.struct(depth.alias("depth"), F.xxhash64(found["hash"], term).alias("hash")))
-            .otherwise(F.struct(depth.alias("depth"), F.xxhash64(term).alias("hash")))
-        )
-
-    start = F.struct(F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("hash"))
-    return F.aggregate(terms, start, step, lambda found: found["hash"])
+        both = found.bitwiseXOR(term)
+        upper = term.bitwiseAND(F.lit(-1 << _LOW))
+        return F.when(both < (1 << _LOW), both.bitwiseOR(upper)).otherwise(F.greatest(found, term))
+
+    return F.xxhash64(F.aggregate(F.transform(terms, ranked), F.lit(0).cast("long"), step))
 
 
 def fingerprints(docs: DataFrame, bits: DataFrame, columns: dict[str, str]) -> DataFrame:
