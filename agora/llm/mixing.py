@@ -147,7 +147,7 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     Takes the options of :func:`plan_mix`. Rows equal in id, source and text are
     one document here, which takes the largest number of copies planned for them.
     """
-    copies = plan_mix(docs, **options).groupBy("row_key").agg(F.max("copies").alias("__copies"))
+    copies = plan_mix(docs, **options).groupBy(F.col("row_key").alias("__taken")).agg(F.max("copies").alias("__copies"))
     keyed = docs.withColumn("__key", F.xxhash64("doc_id", "source", "text"))
-    taken = keyed.join(copies.where("__copies > 0"), F.col("__key") == F.col("row_key"))
+    taken = keyed.join(copies.where("__copies > 0"), F.col("__key") == F.col("__taken"))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)

@@ -195,13 +195,13 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     if not _ANY.search(text):
         return text, 0
     found: list[tuple[int, int, str]] = []
+    left = text
     for _, pattern, swap in _PATTERNS:
-        for match in pattern.finditer(text):
-            start, end = match.span()
-            if all(end <= a or b <= start for a, b, _ in found):
-                new = swap(match[0], key, back)
-                if new is not None:
-                    found.append((start, end, new))
+        new = [(*m.span(), value) for m in pattern.finditer(left) if (value := swap(m[0], key, back)) is not None]
+        for start, end, _ in new:
+            # Later formats must not run into what is already taken.
+            left = left[:start] + "\0" * (end - start) + left[end:]
+        found += new
     out, at = [], 0
     for start, end, new in sorted(found):
         out += [text[at:start], new]
