@@ -87,7 +87,7 @@ def close_pairs(values: DataFrame, max_bits: int = MAX_BITS, segments: int = SEG
         .select("a", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
     )
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return probes.join(table, ["segment", "value"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
+    return probes.join(table.hint("merge"), ["segment", "value"]).where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
