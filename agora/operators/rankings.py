@@ -3,11 +3,9 @@
 Plan shape for every ranking: count per key (map-side partial aggregation),
 keep only keys of existing rows with a semi join that reads just the id
 column, take the top ``n`` (TakeOrderedAndProject: every task keeps its own
-best ``n``), and only then fetch display columns for those ``n`` rows, reading
-the detail table with an ``IN`` filter on their ids. The ranked rows, bounded
-by ``n``, are the only data brought to the driver or broadcast; above
-:data:`BROADCAST_LIMIT` rows the planner joins them like any other table.
-Ties go to the smaller id and ``rank`` runs from 1.
+best ``n``), and only then join those ``n`` rows with the detail table. The
+whole ranking is one lazy plan, the same for every ``n``. Ties go to the
+smaller id and ``rank`` runs from 1.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from pyspark.sql import functions as F
 from agora.functions.columns import ranked_top_n
 from agora.sources.tables import Forum
 
-BROADCAST_LIMIT = 10_000
-
 
 def _top_existing(
     counts: DataFrame, key: str, count_col: str, existing: DataFrame, n: int
@@ -29,24 +25,11 @@ def _top_existing(
     return ranked_top_n(kept, n, [F.col(count_col).desc(), F.col(key).asc()])
 
 
-def _with_details(top: DataFrame, key: str, details: DataFrame, cols: list[str], n: int) -> DataFrame:
-    """Attach display columns of the ranked rows.
-
-    For up to :data:`BROADCAST_LIMIT` rows the ranking itself (at most ``n``
-    rows) is brought to the driver, and the detail table is read with an
-    ``IN`` filter on those ids, which Parquet pushes into the scan: row groups
-    whose id range holds none of them are skipped, so the wide text columns
-    are read for a handful of rows instead of the whole table.
-    """
+def _with_details(top: DataFrame, key: str, details: DataFrame, cols: list[str]) -> DataFrame:
+    """Attach display columns of the ranked rows."""
     d = details.select(F.col("id").alias(key), *cols)
     rest = [c for c in top.columns if c not in ("rank", key)]
-    if int(n) > BROADCAST_LIMIT:
-        return d.join(top, key).select("rank", key, *cols, *rest)
-    rows = top.collect()
-    ids = [r[key] for r in rows]
-    ranked = top.sparkSession.createDataFrame(rows, top.schema)
-    d = d.where(F.col(key).isin(ids)) if ids else d.limit(0)
-    return d.join(F.broadcast(ranked), key).select("rank", key, *cols, *rest)
+    return d.join(top, key).select("rank", key, *cols, *rest)
 
 
 def most_liked_questions(forum: Forum, n: int = 10) -> DataFrame:
@@ -55,7 +38,7 @@ def most_liked_questions(forum: Forum, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("num_likes")
     )
     top = _top_existing(counts, "question_id", "num_likes", forum.questions, n)
-    out = _with_details(top, "question_id", forum.questions, ["title", "body", "author_id"], n)
+    out = _with_details(top, "question_id", forum.questions, ["title", "body", "author_id"])
     return out.orderBy("rank")
 
 
@@ -74,7 +57,7 @@ def most_followed_questions(forum: Forum, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("num_follows")
     )
     top = _top_existing(counts, "question_id", "num_follows", forum.questions, n)
-    out = _with_details(top, "question_id", forum.questions, ["title", "body", "author_id"], n)
+    out = _with_details(top, "question_id", forum.questions, ["title", "body", "author_id"])
     return out.orderBy("rank")
 
 
@@ -93,7 +76,7 @@ def most_replied_questions(forum: Forum, n: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("num_replies")
     )
     top = _top_existing(counts, "question_id", "num_replies", forum.questions, n)
-    return _with_details(top, "question_id", forum.questions, ["title"], n).orderBy("rank")
+    return _with_details(top, "question_id", forum.questions, ["title"]).orderBy("rank")
 
 
 MOST_REPLIED_QUESTIONS_SQL = """
@@ -109,7 +92,7 @@ def most_active_repliers(forum: Forum, n: int = 10) -> DataFrame:
     """The ``n`` existing users who wrote the most replies."""
     counts = forum.distinct("replies").groupBy("user_id").agg(F.count(F.lit(1)).alias("num_replies"))
     top = _top_existing(counts, "user_id", "num_replies", forum.users, n)
-    return _with_details(top, "user_id", forum.users, ["fname", "lname"], n).orderBy("rank")
+    return _with_details(top, "user_id", forum.users, ["fname", "lname"]).orderBy("rank")
 
 
 MOST_ACTIVE_REPLIERS_SQL = """
@@ -133,7 +116,7 @@ def top_authors_by_likes(forum: Forum, n: int = 10) -> DataFrame:
         .agg(F.sum("n").cast("bigint").alias("likes_received"))
     )
     top = _top_existing(per_author, "user_id", "likes_received", forum.users, n)
-    return _with_details(top, "user_id", forum.users, ["fname", "lname"], n).orderBy("rank")
+    return _with_details(top, "user_id", forum.users, ["fname", "lname"]).orderBy("rank")
 
 
 TOP_AUTHORS_BY_LIKES_SQL = """
@@ -167,7 +150,7 @@ def trending_questions(forum: Forum, n: int = 10, hours: int = 168) -> DataFrame
         recent = forum.distinct("question_likes", where=window)
     counts = recent.groupBy("question_id").agg(F.count(F.lit(1)).alias("recent_likes"))
     top = _top_existing(counts, "question_id", "recent_likes", forum.questions, n)
-    return _with_details(top, "question_id", forum.questions, ["title"], n).orderBy("rank")
+    return _with_details(top, "question_id", forum.questions, ["title"]).orderBy("rank")
 
 
 TRENDING_QUESTIONS_SQL = """
@@ -181,44 +164,20 @@ ORDER BY c.recent_likes DESC, q.id LIMIT 10
 """
 
 
-def approx_most_liked_questions(forum: Forum, n: int = 10, pad: int = 4) -> DataFrame:
+def approx_most_liked_questions(forum: Forum, n: int = 10) -> DataFrame:
     """Top-``n`` question ids by like count for very large like tables.
 
-    One pass reads only ``question_id`` and counts raw rows per question with
-    map-side partial aggregation; no row ids are shuffled. Raw counts can
-    only overstate (copies repeat an id), so the top ``k`` raw counts form a
-    candidate set, and copy-free counts are computed for those candidates
-    alone (a broadcast semi join on at most ``k`` ids). If the best raw count
-    left outside could still reach the ``n``-th copy-free count, ``k`` grows.
-    The returned counts are therefore the exact ones, found without
-    shuffling the whole like table by id. Ids need not be existing questions.
+    One pass keeps an HLL sketch of the like ids of each question, merged from
+    small partial sketches, so copies of a like count once and no like is
+    shuffled. Counts up to some tens of thousands come out nearly exact; larger
+    ones have a standard error of about 0.2%. Ids need not be existing questions.
     """
     if n is None or int(n) < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
-    n = int(n)
-    likes = forum.likes
-    raw = likes.groupBy("question_id").agg(F.count(F.lit(1)).alias("raw"))
-    raw_order = [F.col("raw").desc(), F.col("question_id").asc()]
-    k = max(n * pad, n + 100)
-    while True:
-        cands = raw.orderBy(*raw_order).limit(k).select("question_id")
-        outside = raw.orderBy(*raw_order).offset(k).limit(1).collect()
-        best_outside = outside[0]["raw"] if outside else None
-        exact = (
-            likes.join(F.broadcast(cands), "question_id", "left_semi")
-            .dropDuplicates(["id"])
-            .groupBy("question_id")
-            .agg(F.count(F.lit(1)).alias("num_likes"))
-        )
-        # At most n rows, read twice below and once by the caller: kept in memory.
-        top = ranked_top_n(exact, n, [F.col("num_likes").desc(), F.col("question_id").asc()]).persist()
-        if best_outside is None or n == 0:
-            return top.orderBy("rank")
-        nth, size = top.agg(F.min("num_likes"), F.count(F.lit(1))).first()
-        if nth is not None and best_outside < nth and size == n:
-            return top.orderBy("rank")
-        top.unpersist()
-        k *= 4
+    counts = forum.likes.groupBy("question_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", F.lit(18))).alias("num_likes")
+    )
+    return ranked_top_n(counts, int(n), [F.col("num_likes").desc(), F.col("question_id").asc()]).orderBy("rank")
 
 
 APPROX_MOST_LIKED_QUESTIONS_SQL = """

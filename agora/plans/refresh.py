@@ -16,7 +16,6 @@ from agora.operators import quality, saves, writes
 from agora.sources.schemas import FORUM_TABLES, PRIMARY_KEYS, SCHEMAS
 from agora.sources.storage import (
     finished_attempt,
-    folder_complete,
     fresh_folder,
     write_attempt,
     write_snapshot,
@@ -147,7 +146,7 @@ def _run_steps(spark: SparkSession, folder: str, steps: dict) -> dict[str, str]:
 
 
 def nightly_forum_refresh(
-    spark: SparkSession, path: str, out: str | None = None, run_id: str = "nightly"
+    spark: SparkSession, path: str, out: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Ingest the five tables, apply both save batches, write audits, publish.
 
@@ -156,13 +155,17 @@ def nightly_forum_refresh(
     ``<out>/published/run_id=<run_id>`` last. A run stopped part way leaves
     no manifest, so readers keep the previous complete set
     (:func:`published_sets`); rerunning with the same ``run_id`` reuses the
-    finished parts and completes the set with the same result.
+    finished parts and completes the set with the same result. Each night needs
+    a ``run_id`` of its own, so one must be given along with ``out``.
     """
+    if out and not run_id:
+        raise ValueError("a run written to out needs a run_id, such as its date")
+    run_id = run_id or "nightly"
     root = _out(spark, out, "nightly")
     folder = f"{root}/runs/{run_id}"
-    manifest_path = f"{root}/published/run_id={run_id}"
-    if folder_complete(spark, manifest_path):
-        return _row_counts(spark.read.parquet(manifest_path))
+    done = finished_attempt(spark, f"{root}/published/run_id={run_id}")
+    if done:
+        return _row_counts(spark.read.parquet(done))
 
     # Validate every input's schema before anything is written.
     inputs = {n: read_table(spark, path, n, validate=True) for n in (*FORUM_TABLES, "user_saves", "question_saves")}
@@ -212,8 +215,8 @@ def nightly_forum_refresh(
         counts = dict(zip(published, pool.map(lambda p: spark.read.parquet(p).count(), published.values())))
     rows = [(name, p, counts[name]) for name, p in published.items()]
     manifest = spark.createDataFrame(rows, "table_name string, folder string, row_count bigint")
-    manifest.coalesce(1).write.mode("errorifexists").parquet(manifest_path)
-    return _row_counts(spark.read.parquet(manifest_path))
+    done = _step(spark, f"{root}/published", f"run_id={run_id}", lambda: manifest.coalesce(1))
+    return _row_counts(spark.read.parquet(done))
 
 
 def _row_counts(manifest: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rankings_take_ordered_and_push_winner_ids_into_the_scan(spark, sf001):
+def test_rankings_are_one_lazy_plan(spark, sf001):
     from pyspark.sql import functions as F
 
     from agora.operators import rankings
@@ -68,7 +68,7 @@ def test_rankings_take_ordered_and_push_winner_ids_into_the_scan(spark, sf001):
     for job in (Q.most_liked_questions, Q.most_followed_questions, Q.top_authors_by_likes):
         plan = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-        assert "PushedFilters: [IsNotNull(id), In(id" in plan or "PushedFilters: [In(id" in plan
+        assert "TakeOrderedAndProject" in plan and "LocalTableScan" not in plan
 
 
 def test_key_lookups_reach_the_scan(spark, sf001):

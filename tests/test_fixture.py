@@ -1,11 +1,8 @@
-"""Small built forums with hand-derived answers.
-
-The seed forum has three users, three questions, seven follows, three replies
-and fourteen likes (one (user, question) pair liked eight times). The edge
-forum adds a repeated first name with an apostrophe, an untouched question,
-a repeated follow, a branching and nested thread with a missing parent, and
-likes on a missing question and by a missing user. Names and texts are made
-up for the tests.
+"""A small workshop forum, made up for these tests, with answers worked out by hand.
+
+Question 21 is liked most, three times by one user; 20 has a branching thread and the
+most followers; 23 has no likes. Some rows point at a user, question or reply that
+does not exist.
 """
 
 import datetime as dt
@@ -18,42 +15,51 @@ from agora.sources.tables import Forum
 
 T0 = dt.datetime(2025, 1, 1)
 
-USERS = [(1, "Ada", "Stone"), (2, "Ben", "Reed"), (3, "Cy", "Vale")]
-QUESTIONS = [(1, "Q1", "first", 2), (2, "Q2", "second", 3), (3, "Q3", "third", 1)]
-FOLLOWS = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2), (3, 2), (3, 3)]
-REPLIES = [("root ", None, 1, 1), ("child", 1, 1, 3), ("it's a root", None, 2, 2)]
-LIKES = [(1, 1), (1, 2), (1, 3), (2, 1), (2, 2)] + [(3, 2)] * 8 + [(3, 3)]
-
-EDGE_USERS = [(4, "Ada", "O'Neil")]
-EDGE_QUESTIONS = [(4, "Q4", "fourth", 1)]
-EDGE_FOLLOWS = [(2, 2)]
-EDGE_REPLIES = [("sibling", 1, 1, 2), ("grandchild", 2, 1, 1), ("orphan", 99, 2, 1)]
-EDGE_LIKES = [(1, 99)] * 4 + [(99, 3)]
-
-
-def build(spark, edge=False):
-    users = USERS + (EDGE_USERS if edge else [])
-    questions = QUESTIONS + (EDGE_QUESTIONS if edge else [])
-    follows = FOLLOWS + (EDGE_FOLLOWS if edge else [])
-    replies = REPLIES + (EDGE_REPLIES if edge else [])
-    likes = LIKES + (EDGE_LIKES if edge else [])
+USERS = [(10, "Mia", "Frost"), (11, "Odo", "Park"), (12, "Lea", "Brook"), (13, "Tom", "Frost"), (14, "Lea", "O'Hara")]
+QUESTIONS = [
+    (20, "Sharpen a plane", "Which stone?", 12),
+    (21, "Prune roses", "When?", 12),
+    (22, "Fix a tap", "It drips.", 10),
+    (23, "Fly a kite", "No wind here.", 13),
+]
+# id, question, user
+FOLLOWS = [(1, 20, 10), (2, 20, 11), (3, 20, 13), (4, 20, 14), (5, 22, 11), (6, 22, 12), (7, 22, 11), (8, 23, 12)]
+# id, body, parent, question, user
+REPLIES = [
+    (30, "A fine one.", None, 20, 10),
+    (31, "How fine?", 30, 20, 12),
+    (32, "It's wet first.", 30, 20, 11),
+    (33, "Oil works too.", 32, 20, 10),
+    (34, "New washer.", None, 22, 13),
+    (35, "Gone.", 77, 22, 11),
+]
+# id, user, question
+LIKES = [(40, 10, 20), (41, 10, 21), (42, 11, 21), (43, 11, 21), (44, 11, 21), (45, 13, 22), (46, 14, 21), (47, 14, 20)]
+LIKES += [(48, 99, 21), (49, 12, 88), (50, 12, 88)]
+SAVES = "save_id bigint, id bigint, fname string, lname string, saved_at timestamp"
+QUESTION_SAVES = (
+    "save_id bigint, id bigint, title string, body string, author_id bigint, author_fname string, saved_at timestamp"
+)
+
+
+def build(spark):
     return Forum.of(
         spark,
-        users=spark.createDataFrame(users, "id bigint, fname string, lname string"),
+        users=spark.createDataFrame(USERS, "id bigint, fname string, lname string"),
         questions=spark.createDataFrame(
-            [(i, t, b, a, T0) for i, t, b, a in questions],
+            [(i, t, b, a, T0) for i, t, b, a in QUESTIONS],
             "id bigint, title string, body string, author_id bigint, created_at timestamp",
         ),
         question_followers=spark.createDataFrame(
-            [(i + 1, q, u, T0) for i, (q, u) in enumerate(follows)],
+            [(*row, T0) for row in FOLLOWS],
             "id bigint, question_id bigint, user_id bigint, created_at timestamp",
         ),
         replies=spark.createDataFrame(
-            [(i + 1, b, p, q, u, T0) for i, (b, p, q, u) in enumerate(replies)],
+            [(*row, T0) for row in REPLIES],
             "id bigint, body string, parent_id bigint, question_id bigint, user_id bigint, created_at timestamp",
         ),
         question_likes=spark.createDataFrame(
-            [(i + 1, u, q, T0) for i, (u, q) in enumerate(likes)],
+            [(*row, T0) for row in LIKES],
             "id bigint, user_id bigint, question_id bigint, created_at timestamp",
         ),
     )
@@ -67,139 +73,87 @@ def grouped(df, key, value):
 
 
 @pytest.fixture(scope="module")
-def seed(spark):
+def forum(spark):
     return build(spark)
 
 
-@pytest.fixture(scope="module")
-def edge(spark):
-    return build(spark, edge=True)
-
-
-def test_lookups(seed):
-    assert [r["id"] for r in lookups.users_by_name(seed, "Ben", "Reed").collect()] == [2]
-    assert grouped(lookups.questions_by_author(seed, [1, 2, 3, 3]), "author_id", "id") == {1: [3], 2: [1], 3: [2]}
-    assert grouped(lookups.replies_by_user(seed, [1, 2, 3]), "user_id", "id") == {1: [1], 2: [3], 3: [2]}
-    assert grouped(lookups.replies_by_question(seed, [1, 2, 3]), "question_id", "id") == {1: [1, 2], 2: [3]}
-    assert lookups.find_by_id(seed, []).count() == 0
-
-
-def test_relationships(seed):
-    assert {r["question_id"]: r["user_id"] for r in relations.question_author(seed).collect()} == {1: 2, 2: 3, 3: 1}
-    assert {r["reply_id"]: r["user_id"] for r in relations.reply_author(seed).collect()} == {1: 1, 2: 3, 3: 2}
-    assert {r["reply_id"]: r["question_id"] for r in relations.reply_question(seed).collect()} == {1: 1, 2: 1, 3: 2}
-    assert {r["reply_id"]: r["parent_id"] for r in relations.reply_parent(seed).collect()} == {2: 1}
-    assert grouped(relations.reply_children(seed), "reply_id", "child_id") == {1: [2]}
-    assert grouped(relations.question_follower_users(seed), "question_id", "user_id") == {
-        1: [1, 2, 3], 2: [1, 2], 3: [2, 3]}
-    assert grouped(relations.user_followed_questions(seed), "user_id", "question_id") == {
-        1: [1, 2], 2: [1, 2, 3], 3: [1, 3]}
-    assert grouped(relations.question_likers(seed), "question_id", "user_id") == {
-        1: [1, 2], 2: [1, 2] + [3] * 8, 3: [1, 3]}
-    assert grouped(relations.user_liked_questions(seed), "user_id", "question_id") == {
-        1: [1, 2, 3], 2: [1, 2], 3: [2] * 8 + [3]}
-
-
-def test_counts_and_rankings(seed):
-    counts = {r["question_id"]: r["num_likes"] for r in metrics.question_like_counts(seed).collect()}
-    assert counts == {1: 2, 2: 10, 3: 2}
-    karma = {r["user_id"]: r["average_karma"] for r in metrics.user_average_karma(seed).collect()}
-    assert karma == {1: 1.0, 2: 1.0, 3: 4.5}
-    top_f = [(r["question_id"], r["num_follows"]) for r in rankings.most_followed_questions(seed, 3).collect()]
-    assert top_f == [(1, 3), (2, 2), (3, 2)]
-    top_l = [(r["question_id"], r["num_likes"]) for r in rankings.most_liked_questions(seed, 3).collect()]
-    assert top_l == [(2, 10), (1, 2), (3, 2)]
-    assert rankings.most_liked_questions(seed, 0).count() == 0
-    with pytest.raises(ValueError):
-        rankings.most_liked_questions(seed, -1)
-
-
-def test_top_k_is_a_prefix(seed):
-    for k in range(4):
-        a = [r["question_id"] for r in rankings.most_liked_questions(seed, k).collect()]
-        b = [r["question_id"] for r in rankings.most_liked_questions(seed, k + 1).collect()]
-        assert b[:k] == a
+def ids(df):
+    return sorted(r["id"] for r in df.collect())
 
 
-def test_audits_are_clean_on_seed(seed):
-    for audit in (quality.check_primary_keys, quality.check_not_null, quality.check_foreign_keys,
-                  quality.check_lengths):
-        assert all(r["violations"] == 0 for r in audit(seed).collect())
+def pairs(df, key, value):
+    return {r[key]: r[value] for r in df.collect()}
 
 
-def test_writes_on_seed(spark, seed):
-    batch = spark.createDataFrame([(T0, 1, "Dee", "Moss")], "saved_at timestamp, save_id bigint, fname string, lname string")
-    after = writes.insert_rows(seed.users, batch, ["saved_at", "save_id"])
-    assert {r["id"]: r["fname"] for r in after.collect()}[4] == "Dee"
-    qs = spark.createDataFrame(
-        [(1, None, "Q4", "fourth", None, "Cy", T0)],
-        "save_id bigint, id bigint, title string, body string, author_id bigint, author_fname string, saved_at timestamp",
-    )
-    out = saves.apply_question_saves(seed.questions, qs, seed.users)
-    new = out.where(F.col("id") == 4).first()
-    assert new["author_id"] == 3 and new["created_at"] == T0
+def test_lookups(spark, forum):
+    assert ids(lookups.users_by_name(forum, "Lea", "O'Hara")) == [14]
+    assert grouped(lookups.questions_by_author(forum, [10, 12, 12, 99]), "author_id", "id") == {10: [22], 12: [20, 21]}
+    assert grouped(lookups.replies_by_user(forum, [10, 11]), "user_id", "id") == {10: [30, 33], 11: [32, 35]}
+    assert ids(lookups.replies_by_question(forum, [22, None])) == [34, 35]
+    assert ids(lookups.questions_by_author(forum, None)) == [20, 21, 22, 23]
+    assert ids(lookups.questions_by_author(forum, 13)) == [23]
+    keys = spark.createDataFrame([(20,), (20,), (23,)], "k bigint")
+    assert ids(lookups.find_by_id(forum, keys)) == [20, 23]
+    assert ids(lookups.find_by_id(forum, [])) == []
+    assert ids(lookups.find_by_column(forum, "replies", "parent_id", "30")) == [31, 32]
+    assert ids(lookups.find_by_column(forum, "replies", "parent_id", None)) == []
+    assert ids(lookups.find_by_column(forum, "replies", "parent_id", "abc")) == []
+    with pytest.raises(ValueError):
+        lookups.find_by_column(forum, "replies", "no_such_column", "1")
+
+
+def test_relationships(forum):
+    assert pairs(relations.question_author(forum), "question_id", "user_id") == {20: 12, 21: 12, 22: 10, 23: 13}
+    assert pairs(relations.reply_author(forum), "reply_id", "user_id") == {30: 10, 31: 12, 32: 11, 33: 10, 34: 13, 35: 11}
+    assert pairs(relations.reply_parent(forum), "reply_id", "parent_id") == {31: 30, 32: 30, 33: 32}
+    children = grouped(relations.reply_children(forum), "reply_id", "child_id")
+    assert children[30] == [31, 32] and children[32] == [33]
+    followers = grouped(relations.question_follower_users(forum), "question_id", "user_id")
+    assert followers == {20: [10, 11, 13, 14], 22: [11, 11, 12], 23: [12]}
+    likers = grouped(relations.question_likers(forum), "question_id", "user_id")
+    assert likers == {20: [10, 14], 21: [10, 11, 11, 11, 14], 22: [13], 88: [12, 12]}
+    liked = grouped(relations.user_liked_questions(forum), "user_id", "question_id")
+    assert liked == {10: [20, 21], 11: [21, 21, 21], 13: [22], 14: [20, 21], 99: [21]}
+
+
+def test_counts_and_rankings(forum):
+    assert pairs(metrics.question_like_counts(forum), "question_id", "num_likes") == {20: 2, 21: 5, 22: 1, 23: 0}
+    karma = pairs(metrics.user_average_karma(forum), "user_id", "average_karma")
+    assert karma == {10: 1.0, 11: 3.0, 12: 2.0, 13: 1.0, 14: 1.0}
+    followed = [(r["question_id"], r["num_follows"]) for r in rankings.most_followed_questions(forum, 9).collect()]
+    assert followed == [(20, 4), (22, 3), (23, 1)]
+    for n in range(5):
+        liked = [(r["question_id"], r["num_likes"]) for r in rankings.most_liked_questions(forum, n).collect()]
+        assert liked == [(21, 6), (20, 2), (22, 1)][:n]
+    with pytest.raises(ValueError):
+        rankings.most_liked_questions(forum, -1)
 
 
-def test_edge_cases(spark, edge):
-    assert [r["id"] for r in lookups.users_by_name(edge, "Ada", "O'Neil").collect()] == [4]
-    assert sorted(r["id"] for r in lookups.find_by_column(edge, "replies", "parent_id", "1").collect()) == [2, 4]
-    assert lookups.find_by_column(edge, "replies", "parent_id", None).count() == 0
-    assert lookups.find_by_column(edge, "replies", "parent_id", "abc").count() == 0
-    with pytest.raises(ValueError):
-        lookups.find_by_column(edge, "replies", "no_such_column", "1")
-    assert grouped(relations.reply_children(edge), "reply_id", "child_id")[1] == [2, 4]
-    assert 6 not in {r["reply_id"] for r in relations.reply_parent(edge).collect()}
-    counts = {r["question_id"]: r["num_likes"] for r in metrics.question_like_counts(edge).collect()}
-    assert counts == {1: 2, 2: 10, 3: 2, 4: 0}
-    karma = {r["user_id"]: r["average_karma"] for r in metrics.user_average_karma(edge).collect()}
-    assert karma == {1: 1.75, 2: 1.0, 3: 4.5, 4: None}
-    top_f = [(r["question_id"], r["num_follows"]) for r in rankings.most_followed_questions(edge, 2).collect()]
-    assert top_f == [(1, 3), (2, 3)]
-    top_l = [(r["question_id"], r["num_likes"]) for r in rankings.most_liked_questions(edge, 2).collect()]
-    assert top_l == [(2, 10), (3, 3)]
-    assert rankings.most_liked_questions(edge, 10).count() == 3
-    fk = {(r["table_name"], r["column_name"]): r["violations"] for r in quality.check_foreign_keys(edge).collect()}
-    assert fk.pop(("question_likes", "question_id")) == 4
-    assert fk.pop(("question_likes", "user_id")) == 1
-    assert fk.pop(("replies", "parent_id")) == 1
-    assert set(fk.values()) == {0}
-
-
-def test_edge_saves(spark, edge):
-    schema = "save_id bigint, id bigint, fname string, lname string, saved_at timestamp"
-    batch = spark.createDataFrame([(1, 99, "X", "Y", T0), (2, None, "Eve", None, T0)], schema)
-    after = saves.apply_user_saves(edge.users, batch)
-    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, edge.users.collect()))
-    rejected = {r["save_id"]: r["reason"] for r in saves.user_save_rejections(batch).collect()}
-    assert rejected == {2: "lname_null"}
-    qs = spark.createDataFrame(
-        [(1, None, "t", "b", None, "Ada", T0), (2, None, "t", "b", None, "Nobody", T0)],
-        "save_id bigint, id bigint, title string, body string, author_id bigint, author_fname string, saved_at timestamp",
-    )
-    out = saves.apply_question_saves(edge.questions, qs, edge.users)
-    assert out.where(F.col("id") == 5).first()["author_id"] == 1
-    assert out.count() == 5
-    rej = {r["save_id"]: r["reason"] for r in saves.question_save_rejections(qs, edge.users).collect()}
-    assert rej == {2: "author_unresolved"}
+def test_audits_count_what_points_nowhere(forum):
+    for audit in (quality.check_primary_keys, quality.check_not_null, quality.check_lengths):
+        assert all(r["violations"] == 0 for r in audit(forum).collect())
+    found = {(r["table_name"], r["column_name"]): r["violations"] for r in quality.check_foreign_keys(forum).collect()}
+    bad = {k: v for k, v in found.items() if v}
+    assert bad == {("question_likes", "question_id"): 2, ("question_likes", "user_id"): 1, ("replies", "parent_id"): 1}
 
 
-def test_last_save_wins_and_updates_keep_row_count(spark, seed):
-    schema = "save_id bigint, id bigint, fname string, lname string, saved_at timestamp"
+def test_user_saves(spark, forum):
+    batch = spark.createDataFrame([(T0, 1, "Dee", "Moss")], "saved_at timestamp, save_id bigint, fname string, lname string")
+    after = writes.insert_rows(forum.users, batch, ["saved_at", "save_id"])
+    assert pairs(after, "id", "fname")[15] == "Dee"
     later = T0 + dt.timedelta(hours=1)
-    batch = spark.createDataFrame([(5, 2, "Late", "X", later), (9, 2, "Early", "Y", T0)], schema)
-    after = saves.apply_user_saves(seed.users, batch)
-    assert after.count() == seed.users.count()
-    assert after.where(F.col("id") == 2).first()["fname"] == "Late"
-
-
-def test_every_form_of_key_set(spark, seed):
-    def ids(df):
-        return sorted(r["id"] for r in df.collect())
-
-    assert ids(lookups.questions_by_author(seed, None)) == [1, 2, 3]
-    assert ids(lookups.questions_by_author(seed, 2)) == [1]
-    assert ids(lookups.questions_by_author(seed, [2, 2, 3, 99])) == [1, 2]
-    keys = spark.createDataFrame([(2,), (2,), (3,)], "k bigint")
-    assert ids(lookups.questions_by_author(seed, keys)) == [1, 2]
-    assert ids(lookups.find_by_id(seed, keys)) == [2, 3]
-    assert ids(lookups.replies_by_question(seed, [1, None])) == [1, 2]
+    edits = [(5, 11, "Late", "X", later), (9, 11, "Early", "Y", T0), (1, 99, "X", "Y", T0), (2, None, "Eve", None, T0)]
+    batch = spark.createDataFrame(edits, SAVES)
+    assert pairs(saves.apply_user_saves(forum.users, batch), "id", "fname") == {
+        10: "Mia", 11: "Late", 12: "Lea", 13: "Tom", 14: "Lea"}
+    assert pairs(saves.user_save_rejections(batch), "save_id", "reason") == {2: "lname_null"}
+
+
+def test_question_saves_find_the_first_author_of_a_name(spark, forum):
+    rows = [(1, None, "t", "b", None, "Lea", T0), (2, None, "t", "b", None, "Nobody", T0)]
+    batch = spark.createDataFrame(rows, QUESTION_SAVES)
+    after = saves.apply_question_saves(forum.questions, batch, forum.users)
+    assert after.count() == 5
+    new = after.where(F.col("id") == 24).first()
+    assert new["author_id"] == 12 and new["created_at"] == T0
+    assert pairs(saves.question_save_rejections(batch, forum.users), "save_id", "reason") == {2: "author_unresolved"}

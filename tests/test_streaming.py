@@ -121,3 +121,41 @@ def test_backlog_is_read_in_bounded_batches(spark, odd_dir, tmp_path):
     assert_same(out, _duck_over(str(src), "question_likes"), "SELECT DISTINCT * FROM question_likes")
     commits = os.listdir(tmp_path / "work" / "checkpoint" / "commits")
     assert len([c for c in commits if c.isdigit()]) == 3
+
+
+def test_a_folder_of_part_files_is_read_like_one_file(spark, odd_dir, tmp_path):
+    source = tmp_path / "forum"
+    table = source / "question_likes.parquet"
+    table.mkdir(parents=True)
+    data = pq.read_table(os.path.join(odd_dir, "question_likes.parquet"))
+    half = data.num_rows // 2
+    pq.write_table(data.slice(0, half), table / "part-0.parquet")
+    first = jobs.stream_question_like_counts(spark, str(source), str(tmp_path / "work"))
+    assert first.count() > 0
+    pq.write_table(data.slice(half), table / "part-1.parquet")
+    got = jobs.stream_question_like_counts(spark, str(source), str(tmp_path / "work"))
+    want = jobs.stream_question_like_counts(spark, odd_dir, str(tmp_path / "single"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_failing_storage_stops_a_merge_instead_of_losing_keys(spark, tmp_path, monkeypatch):
+    from pyspark.errors import AnalysisException
+    from pyspark.errors.exceptions.captured import CapturedException
+
+    from agora.sources import storage
+    from agora.streaming import tables
+
+    table = str(tmp_path / "counts")
+
+    def merge(key, batch_id):
+        tables.merge_batch(spark, table, spark.createDataFrame([(key, 1)], "k long, n long"), ["k"], batch_id)
+
+    merge(1, 0)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CapturedException, "getCondition", lambda self: "STORAGE_UNAVAILABLE")
+        with pytest.raises(AnalysisException):
+            merge(2, 1)
+    merge(3, 2)
+    assert sorted(r["k"] for r in tables.read_latest(spark, table, "k long, n long").collect()) == [1, 3]
+    assert storage.finished_attempt(spark, str(tmp_path / "nothing")) is None

@@ -128,6 +128,20 @@ def test_nightly_refresh_resumes_after_a_stop(spark, odd_dir, tmp_path):
     assert published and "attempt-cut" not in published[0]["folder"]
 
 
+def test_each_night_publishes_its_own_input(spark, odd_dir, data_dir, tmp_path):
+    out = str(tmp_path / "nightly")
+    with pytest.raises(ValueError):
+        R.nightly_forum_refresh(spark, odd_dir, out)
+    # A stop while the first manifest was written leaves a folder without a success marker.
+    os.makedirs(f"{out}/published/run_id=n1/attempt-cut/_temporary")
+    counts = []
+    for run_id, source in (("n1", odd_dir), ("n2", os.path.join(data_dir, "sf0.001"))):
+        rows = R.nightly_forum_refresh(spark, source, out, run_id).collect()
+        counts.append({r["table_name"]: r["row_count"] for r in rows}["question_likes"])
+        assert counts[-1] == spark.read.parquet(f"{source}/question_likes.parquet").select("id").distinct().count()
+    assert counts[0] != counts[1]
+
+
 def test_jobs_on_a_published_set_skip_copy_removal_and_agree(spark, odd_dir, tmp_path):
     from agora.plans import queries as Q
 
