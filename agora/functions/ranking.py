@@ -27,6 +27,9 @@ def top_k_per_group(
     limit = F.col(k) if isinstance(k, str) else F.lit(int(k))
     salt_cols = [F.col(c) for c in salt_by] if salt_by else order
     salted = df.withColumn("__salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
+    if isinstance(k, str):
+        # The limits come from a join on the group, which leaves all its rows in one task.
+        salted = salted.repartition(*group, "__salt")
     first = Window.partitionBy(*group, "__salt").orderBy(*order)
     survivors = salted.withColumn("__r", F.row_number().over(first)).where(F.col("__r") <= limit)
     second = Window.partitionBy(*group).orderBy(*order)

@@ -2,8 +2,8 @@
 
 White space means the Unicode White_Space property; the checks use Java's
 ``\\p{IsWhite_Space}`` class, so they run inside the JVM. Unicode
-normalization and full case folding have no Spark SQL function, so they are
-vectorized pandas UDFs over Arrow batches, applied only to the name columns.
+normalization and full case folding have no Spark SQL function, so names with
+other than ASCII characters go to pandas UDFs; all others need none.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def _make_nfc_check():
     def check(s: pd.Series) -> pd.Series:
         import unicodedata as ud
 
-        return s.map(lambda x: None if x is None else ud.is_normalized("NFC", x)).astype("boolean")
+        return s.map(lambda x: ud.is_normalized("NFC", x), na_action="ignore").astype("boolean")
 
     return check
 
@@ -62,16 +62,25 @@ def _make_fold(ws: str):
     def fold(s: pd.Series) -> pd.Series:
         import unicodedata as ud
 
-        return s.map(lambda x: None if x is None else ud.normalize("NFC", x).strip(ws).casefold())
+        return s.map(lambda x: ud.normalize("NFC", x).strip(ws).casefold(), na_action="ignore")
 
     return fold
 
 
+def _beyond_ascii(c: Column) -> Column:
+    """The value if it holds a character outside ASCII, else NULL."""
+    return F.when(c.rlike(r"[^\x00-\x7F]"), c)
+
+
 def is_nfc(c: Column | str) -> Column:
     """Whether each value equals its Unicode NFC form (NULL stays NULL)."""
-    return F.pandas_udf(_make_nfc_check(), T.BooleanType())(c)
+    c = F.col(c) if isinstance(c, str) else c
+    checked = F.pandas_udf(_make_nfc_check(), T.BooleanType())(_beyond_ascii(c))
+    return F.coalesce(checked, c.isNotNull() | F.lit(None).cast("boolean"))
 
 
 def folded_name(c: Column | str) -> Column:
-    """Vectorized :func:`fold_name` as a pandas UDF over Arrow batches."""
-    return F.pandas_udf(_make_fold(WHITE_SPACE), T.StringType())(c)
+    """:func:`fold_name` as a column."""
+    c = F.col(c) if isinstance(c, str) else c
+    folded = F.pandas_udf(_make_fold(WHITE_SPACE), T.StringType())(_beyond_ascii(c))
+    return F.coalesce(folded, F.lower(F.btrim(c, F.lit("\t\n\x0b\x0c\r "))))

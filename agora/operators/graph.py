@@ -1,4 +1,4 @@
-"""Graph jobs over likes: co-liked question pairs and a liker-weighted author rank."""
+"""Graph jobs: pairs with a common audience, mutual likers, and a liker-weighted author rank."""
 
 from __future__ import annotations
 
@@ -6,83 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.columns import ranked_top_n
-from agora.sources.storage import checkpoint
+from agora.functions.components import components
+from agora.sources.storage import checkpoint, stored_table
 from agora.sources.tables import Forum
 
+PROBE = 200
 
 
-def _pair_order():
-    return [F.col("common_likers").desc(), F.col("question_a").asc(), F.col("question_b").asc()]
+def _pair_counts(marks: DataFrame) -> DataFrame:
+    a = marks.select("user_id", F.col("item").alias("a"))
+    b = marks.select("user_id", F.col("item").alias("b"))
+    return a.join(b, "user_id").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("common"))
 
 
-def _pair_counts(liked: DataFrame) -> DataFrame:
-    a = liked.select("user_id", F.col("question_id").alias("question_a"))
-    b = liked.select("user_id", F.col("question_id").alias("question_b"))
-    return (
-        a.join(b, "user_id")
-        .where(F.col("question_a") < F.col("question_b"))
-        .groupBy("question_a", "question_b")
-        .agg(F.count(F.lit(1)).alias("common_likers"))
-    )
-
-
-def co_liked_questions(forum: Forum, n: int = 100, probes: tuple[int, ...] = (200, 1000, 5000)) -> DataFrame:
-    """The ``n`` question pairs liked by the most users in common.
+def most_shared_pairs(marks: DataFrame, n: int, probe: int = PROBE) -> DataFrame:
+    """``rank``, ``a``, ``b``, ``common``: the ``n`` pairs of items with the most users in common.
 
-    Exact, without pairing every two questions of every user. A pair's
-    common likers never exceed either question's likers, so:
-
-    1. count pairs among the ``m`` most-liked questions only (a broadcast
-       semi join on at most ``m`` ids); the ``n``-th best count there, T, is
-       a lower bound of the true ``n``-th best count;
-    2. every pair that can reach the top ``n`` has both questions with at
-       least T likers. If all such questions are among the ``m`` probed, the
-       probe's counts are already complete and give the answer; otherwise
-       the probe grows, and past the last size the pairs are counted among
-       exactly those questions.
-
-    A user who liked thousands of questions therefore contributes pairs only
-    among the few questions that can matter.
+    ``marks``: ``user_id`` and ``item``; repeats count once. Exact, without
+    pairing every two items of every user: the pairs among the ``probe`` most
+    used items are counted first. The ``n``-th best count there is one that the
+    true ``n``-th best pair reaches too, and no pair has more users in common than
+    either item has users, so only items with that many users are paired. With
+    fewer than ``n`` pairs among the probed items, every item is.
     """
     if n is None or int(n) < 0:
         raise ValueError(f"n must be a non-negative integer, got {n!r}")
     n = int(n)
-    # Short lineage, reused by every probe: kept in memory (spilling to disk)
-    # for the life of the call and released once the answer is materialized.
-    liked = forum.likes.select("user_id", "question_id").distinct().persist()
-    likers = liked.groupBy("question_id").agg(F.count(F.lit(1)).alias("likers")).persist()
-
-    def done(result: DataFrame) -> DataFrame:
-        result = result.persist()
-        result.count()
-        liked.unpersist()
-        likers.unpersist()
-        return result.orderBy("rank")
-
-    threshold = 1
-    for m in probes:
-        heads = likers.orderBy(F.col("likers").desc(), F.col("question_id").asc()).limit(m).select("question_id")
-        probe_pairs = _pair_counts(liked.join(F.broadcast(heads), "question_id", "left_semi"))
-        top = ranked_top_n(probe_pairs, n, _pair_order()).persist()
-        bound = top.agg(F.min("common_likers"), F.count(F.lit(1))).first()
-        if n == 0:
-            return done(top)
-        if bound[1] < n:
-            threshold = 1
-        else:
-            threshold = bound[0]
-        outside = (
-            likers.where(F.col("likers") >= threshold)
-            .join(F.broadcast(heads), "question_id", "left_anti")
-            .limit(1)
-            .count()
-        )
-        if outside == 0:
-            return done(top)
-        top.unpersist()
-    keep = likers.where(F.col("likers") >= threshold).select("question_id")
-    pairs = _pair_counts(liked.join(keep, "question_id", "left_semi"))
-    return done(ranked_top_n(pairs, n, _pair_order()))
+    marks = stored_table(marks.distinct(), "marks")
+    users = marks.groupBy("item").agg(F.count(F.lit(1)).alias("users"))
+    heads = users.orderBy(F.desc("users"), "item").limit(probe).select("item")
+    best = _pair_counts(marks.join(heads, "item", "left_semi")).orderBy(F.desc("common")).limit(n)
+    least, found = best.agg(F.min("common"), F.count(F.lit(1))).first()
+    keep = users.where(F.col("users") >= (least if n and found == n else 1)).select("item")
+    pairs = _pair_counts(marks.join(keep, "item", "left_semi"))
+    return ranked_top_n(pairs, n, [F.desc("common"), F.asc("a"), F.asc("b")])
+
+
+def co_liked_questions(forum: Forum, n: int = 100, probe: int = PROBE) -> DataFrame:
+    """The ``n`` question pairs liked by the most users in common."""
+    marks = forum.likes.select("user_id", F.col("question_id").alias("item"))
+    return most_shared_pairs(marks, n, probe).toDF("rank", "question_a", "question_b", "common_likers")
 
 
 CO_LIKED_QUESTIONS_SQL = """
@@ -95,18 +58,61 @@ FROM p ORDER BY common_likers DESC, question_a, question_b LIMIT 100
 """
 
 
-def like_graph(forum: Forum) -> DataFrame:
-    """Weighted edges liker -> author: distinct like ids on existing questions, no self edges."""
-    likes = forum.distinct("question_likes").select("user_id", "question_id")
+def follower_overlap_authors(forum: Forum, n: int = 100, probe: int = PROBE) -> DataFrame:
+    """The ``n`` author pairs whose questions share the most followers.
+
+    Following several questions of an author counts once.
+    """
+    follows = forum.follows.select("user_id", "question_id").distinct()
+    authors = forum.questions.select(F.col("id").alias("question_id"), F.col("author_id").alias("item"))
+    marks = follows.join(authors, "question_id").select("user_id", "item")
+    return most_shared_pairs(marks, n, probe).toDF("rank", "author_a", "author_b", "common_followers")
+
+
+FOLLOWER_OVERLAP_AUTHORS_SQL = """
+WITH f AS (SELECT DISTINCT f.user_id, q.author_id FROM question_followers f JOIN questions q ON q.id = f.question_id),
+p AS (SELECT a.author_id AS author_a, b.author_id AS author_b, COUNT(*) AS common_followers
+      FROM f a JOIN f b ON a.user_id = b.user_id AND a.author_id < b.author_id GROUP BY 1, 2)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY common_followers DESC, author_a, author_b) AS INTEGER) AS rank,
+       author_a, author_b, common_followers
+FROM p ORDER BY common_followers DESC, author_a, author_b LIMIT 100
+"""
+
+
+def likes_between_users(forum: Forum) -> DataFrame:
+    """``src``, ``dst``, ``likes``: how many likes a user gave to another's existing questions.
+
+    Likes are counted for each user and question before they meet the questions,
+    so a question with very many likes is a small part of that join.
+    """
+    given = forum.distinct("question_likes").groupBy("user_id", "question_id").agg(F.count(F.lit(1)).alias("n"))
     q = forum.questions.select(F.col("id").alias("question_id"), "author_id")
     return (
-        likes.join(q, "question_id")
+        given.join(q, "question_id")
         .where(F.col("user_id") != F.col("author_id"))
         .groupBy(F.col("user_id").alias("src"), F.col("author_id").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("w"))
+        .agg(F.sum("n").alias("likes"))
     )
 
 
+def reciprocal_likers(forum: Forum) -> DataFrame:
+    """Pairs of users who like each other's questions, and the ring each pair belongs to.
+
+    A ring holds all users that such pairs connect; its id is the smallest of them.
+    """
+    given = stored_table(likes_between_users(forum), "given_likes")
+    back = given.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.col("likes").alias("likes_b_to_a"))
+    pairs = given.where("src < dst").join(back, ["src", "dst"])
+    pairs = stored_table(pairs.toDF("user_a", "user_b", "likes_a_to_b", "likes_b_to_a"), "mutual_likes")
+    rings = components(pairs.select(F.col("user_a").alias("a"), F.col("user_b").alias("b")))
+    return pairs.join(rings.toDF("user_a", "ring_id"), "user_a")
+
+
+def like_graph(forum: Forum) -> DataFrame:
+    """Weighted edges liker -> author: distinct like ids on existing questions, no self edges."""
+    return likes_between_users(forum).select("src", "dst", F.col("likes").cast("double").alias("w"))
+
+
 CHECKPOINT_EVERY = 5
 
 
@@ -120,7 +126,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
     with partial aggregation, and reads back two scalars (the mass on
     dangling nodes and the largest relative change, which stops the loop
     below ``tol``; the distance to the fixed point is then within about
-    ``tol / (1 - damping)``).
+    ``tol / (1 - damping)``). Ranks that have not settled after ``max_iter``
+    iterations raise an error.
     """
     spark = edges.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -149,6 +156,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
         return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).repartition(parts, "node").persist()
     dangling_mass = rank.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    held = rank
     since_checkpoint = 0
     for _ in range(max_iter):
         contrib = (
@@ -175,13 +183,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
             F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
         ).first()
-        rank.unpersist()
+        held.unpersist()
+        held = nxt
         dangling_mass = stats["d"] or 0.0
         rank = nxt.drop("prev")
-        if stats["delta"] is not None and stats["delta"] < tol:
+        if stats["delta"] < tol:
             break
+    else:
+        held.unpersist()
+        norm.unpersist()
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
+    result = checkpoint(rank.select(F.col("node").alias("user_id"), "rank"))
+    held.unpersist()
     norm.unpersist()
-    return rank.select(F.col("node").alias("user_id"), F.col("rank").cast("double").alias("rank"))
+    return result
 
 
 def author_like_rank(forum: Forum) -> DataFrame:

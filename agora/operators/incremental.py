@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from agora.sources.storage import attempt_folders, finished_attempt, folder_complete, write_attempt
 from agora.streaming import tables as vt
 
+MARK_WORDS = 1 << 19
 COUNTS_SCHEMA = "question_id bigint, num_likes bigint"
 
 
@@ -46,6 +47,19 @@ def _ledger(spark: SparkSession, table: str, before: int) -> DataFrame | None:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _possibly_in(seen: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``seen`` whose id may be among ``ids``: all that are, and few others.
+
+    ``ids`` become a bitmap of ``MARK_WORDS`` 64-bit words, whose fixed size lets
+    every task hold it, so the stored ids are scanned but not shuffled.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(64 * MARK_WORDS))
+    word, bit = F.floor(place / 64).alias("word"), F.expr("shiftleft(1L, int(pmod(xxhash64(id), 64)))")
+    marks = ids.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    hit = F.col("bits").bitwiseAND(F.col("bit")) != 0
+    return seen.select("id", word, bit.alias("bit")).join(F.broadcast(marks), "word").where(hit).select("id")
+
+
 def merge_likes(spark: SparkSession, table: str, likes: DataFrame, batch: int) -> None:
     """Merge like rows into the stored counts as merge number ``batch``."""
     table = table.rstrip("/")
@@ -58,7 +72,7 @@ def merge_likes(spark: SparkSession, table: str, likes: DataFrame, batch: int) -
         fresh = likes.select("id", "question_id").dropDuplicates(["id"])
         seen = _ledger(spark, table, batch)
         if seen is not None:
-            fresh = fresh.join(seen, "id", "left_anti")
+            fresh = fresh.join(_possibly_in(seen, likes), "id", "left_anti")
         done = write_attempt(fresh, ledger_base)
     new_rows = spark.read.schema("id bigint, question_id bigint").parquet(done)
     delta = new_rows.groupBy("question_id").agg(F.count(F.lit(1)).alias("num_likes"))

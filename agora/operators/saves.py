@@ -8,10 +8,11 @@ change nothing. Text is stored exactly as given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agora.operators.writes import resolve_by_name, save_rows
+from agora.functions.ids import with_sequential_ids
+from agora.operators.writes import next_id, resolve_by_name, save_rows
 
 SAVE_ORDER = ["saved_at", "save_id"]
 
@@ -100,18 +101,19 @@ FROM r WHERE title IS NULL OR body IS NULL OR author IS NULL
 """
 
 
+def _accepted_question_saves(question_saves: DataFrame, users: DataFrame) -> DataFrame:
+    resolved = _question_saves_resolved(question_saves, users).where(F.col("reason").isNull())
+    return resolved.select("save_id", "id", "title", "body", F.col("author").alias("author_id"), "saved_at")
+
+
 def apply_question_saves(questions: DataFrame, question_saves: DataFrame, users: DataFrame) -> DataFrame:
     """Every question after the batch; authors given by first name are resolved.
 
     Updates keep ``created_at``; inserts take ``saved_at`` as ``created_at``.
     """
-    r = _question_saves_resolved(question_saves, users)
-    accepted = r.where(F.col("reason").isNull()).select(
-        "save_id", "id", "title", "body", F.col("author").alias("author_id"), "saved_at"
-    )
     out = save_rows(
         questions,
-        accepted,
+        _accepted_question_saves(question_saves, users),
         SAVE_ORDER,
         ["title", "body", "author_id"],
         insert_columns={"created_at": F.col("saved_at")},
@@ -140,6 +142,49 @@ UNION ALL SELECT id, title, body, author_id, created_at FROM ins
 """
 
 
+def question_revisions(questions: DataFrame, question_saves: DataFrame, users: DataFrame) -> DataFrame:
+    """Every version of every question, with the time span in which it was valid.
+
+    The stored row comes first, then one revision for each accepted save in save
+    order, even if it changes nothing; a new question starts with its save. The
+    last revisions are the questions that :func:`apply_question_saves` returns.
+    """
+    accepted = _accepted_question_saves(question_saves, users)
+    edits = accepted.join(questions.select("id"), "id", "left_semi")
+    new = with_sequential_ids(accepted.where(F.col("id").isNull()).drop("id"), SAVE_ORDER, next_id(questions))
+    stored = questions.select(
+        "id", "title", "body", "author_id", F.col("created_at").alias("saved_at"), F.lit(None).cast("long").alias("save_id")
+    )
+    versions = stored.unionByName(edits).unionByName(new)
+    in_turn = Window.partitionBy("id").orderBy(F.col("save_id").isNotNull(), *SAVE_ORDER)
+    return versions.select(
+        F.col("id").alias("question_id"),
+        F.row_number().over(in_turn).alias("revision"),
+        "title",
+        "body",
+        "author_id",
+        F.col("saved_at").alias("valid_from"),
+        F.lead("saved_at").over(in_turn).alias("valid_to"),
+        F.lead("id").over(in_turn).isNull().alias("is_current"),
+    )
+
+
+QUESTION_REVISIONS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM question_saves),
+n AS (SELECT fname, MIN(id) AS uid FROM users GROUP BY fname),
+a AS (SELECT s.save_id, s.id, s.title, s.body, COALESCE(s.author_id, n.uid) AS author_id, s.saved_at
+      FROM s LEFT JOIN n ON n.fname = s.author_fname
+      WHERE s.title IS NOT NULL AND s.body IS NOT NULL AND COALESCE(s.author_id, n.uid) IS NOT NULL),
+v AS (SELECT id, title, body, author_id, created_at AS since, 0 AS turn, NULL AS save_id FROM questions
+      UNION ALL SELECT id, title, body, author_id, saved_at, 1, save_id FROM a WHERE id IN (SELECT id FROM questions)
+      UNION ALL SELECT (SELECT COALESCE(MAX(id), 0) FROM questions) + ROW_NUMBER() OVER (ORDER BY saved_at, save_id),
+                       title, body, author_id, saved_at, 1, save_id FROM a WHERE id IS NULL)
+SELECT id AS question_id, CAST(ROW_NUMBER() OVER w AS INTEGER) AS revision, title, body, author_id,
+       since AS valid_from, LEAD(since) OVER w AS valid_to, LEAD(id) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY id ORDER BY turn, since, save_id)
+"""
+
+
 USER_SAVE_CHANGES_SQL = f"""
 WITH after AS ({APPLY_USER_SAVES_SQL})
 SELECT a.id AS user_id, CASE WHEN u.id IS NULL THEN 'insert' ELSE 'update' END AS change,

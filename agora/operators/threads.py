@@ -9,7 +9,8 @@ of the thread depth, not the depth:
   doubles;
 - ancestors by distance doubling: with all (reply, ancestor) pairs up to
   distance 2^k known, the pairs in (2^k, 2^(k+1)] are those of the reply's
-  2^k-th ancestor, shifted by 2^k.
+  2^k-th ancestor, shifted by 2^k;
+- subtree sizes by sums that double their reach in the same way.
 
 Each round is checkpointed to shared storage, which keeps plans small and
 lets a lost executor resume from the last round. Joins on a hot pointer (a
@@ -123,10 +124,6 @@ def ancestor_pairs(links: DataFrame) -> DataFrame:
     every round, the pairs re-read by those checks add up to a small multiple
     of the final output, whatever the number of rounds.
     """
-    return _doubling(links, dedupe=True)
-
-
-def _doubling(links: DataFrame, dedupe: bool) -> DataFrame:
     ids = links.select(F.col("id").alias("a"))
     first = links.join(ids, links["parent_id"] == ids["a"]).select(
         F.col("id").alias("x"), F.col("a"), F.lit(1).alias("d")
@@ -140,10 +137,7 @@ def _doubling(links: DataFrame, dedupe: bool) -> DataFrame:
         new = jump.join(near, jump["y"] == near["y2"]).select(
             "x", F.col("z").alias("a"), (F.col("dz") + F.lit(step)).alias("d")
         )
-        if dedupe:
-            new = new.join(pairs.select("x", "a"), ["x", "a"], "left_anti").groupBy("x", "a").agg(
-                F.min("d").alias("d")
-            )
+        new = new.join(pairs.select("x", "a"), ["x", "a"], "left_anti").groupBy("x", "a").agg(F.min("d").alias("d"))
         new = checkpoint(new)
         if new.isEmpty():
             break
@@ -174,24 +168,53 @@ FROM walk GROUP BY 1, 2
 """
 
 
-def reply_subtree_sizes(forum: Forum) -> DataFrame:
-    """For every reply: how many other replies lie below it, and how deep.
+def subtree_sizes(links: DataFrame) -> DataFrame:
+    """``reply_id``, ``num_descendants`` and ``max_depth_below`` for every reply of ``links``.
 
-    Derived from the ancestor pairs by a grouped count per ancestor (partial
-    aggregation, so a root with a huge thread is reduced map-side).
+    Each round adds to a reply what lies less than 2^k links below it the sums of
+    the replies exactly 2^k links below it, so no ancestor pairs are built. When a
+    round leaves as many replies with an ancestor 2^k links up as before, these are
+    on loops or lead into them. They are connected to no other reply, and only they
+    are counted by pairs.
     """
-    links = _links(forum)
-    pairs = ancestor_pairs(links).where(F.col("reply_id") != F.col("ancestor_id"))
-    below = pairs.groupBy(F.col("ancestor_id").alias("reply_id")).agg(
-        F.count(F.lit(1)).alias("num_descendants"), F.max("distance").alias("max_depth_below")
+    ids = links.select(F.col("id").alias("y"))
+    jump = checkpoint(links.join(ids, links["parent_id"] == ids["y"]).select(F.col("id").alias("x"), "y"))
+    sums = checkpoint(links.select(F.col("id").alias("x"), F.lit(1).cast("long").alias("n"), F.lit(0).alias("deep")))
+    step, moving = 1, jump.count()
+    while moving:
+        below = (
+            sums.join(jump, "x")
+            .groupBy(F.col("y").alias("x"))
+            .agg(F.sum("n").alias("more"), (F.max("deep") + step).alias("deeper"))
+        )
+        sums = checkpoint(
+            sums.join(below, "x", "left").select(
+                "x", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"), F.greatest("deep", "deeper").alias("deep")
+            )
+        )
+        upper = jump.select(F.col("x").alias("y"), F.col("y").alias("z"))
+        further = checkpoint(jump.join(upper, "y").select("x", F.col("z").alias("y")))
+        left = further.count()
+        if left == moving:
+            break
+        jump, moving, step = further, left, 2 * step
+    sizes = sums.select(
+        F.col("x").alias("reply_id"), (F.col("n") - 1).alias("num_descendants"), F.col("deep").alias("max_depth_below")
     )
-    everyone = links.select(F.col("id").alias("reply_id"))
-    out = everyone.join(below, "reply_id", "left")
-    return out.select(
-        "reply_id",
-        F.coalesce("num_descendants", F.lit(0)).cast("bigint").alias("num_descendants"),
-        F.coalesce("max_depth_below", F.lit(0)).cast("int").alias("max_depth_below"),
+    if not moving:
+        return sizes
+    looped = jump.select(F.col("x").alias("id"))
+    pairs = ancestor_pairs(links.join(looped, "id", "left_semi")).where("reply_id <> ancestor_id")
+    below = pairs.groupBy(F.col("ancestor_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("distance").alias("deep")
     )
+    counted = looped.join(below, "id", "left").select("id", F.coalesce("n", F.lit(0)), F.coalesce("deep", F.lit(0)))
+    return sizes.join(looped.toDF("reply_id"), "reply_id", "left_anti").union(counted)
+
+
+def reply_subtree_sizes(forum: Forum) -> DataFrame:
+    """For every reply: how many other replies lie below it, and how deep."""
+    return subtree_sizes(_links(forum))
 
 
 REPLY_SUBTREE_SIZES_SQL = """

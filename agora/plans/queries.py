@@ -298,6 +298,14 @@ def co_liked_questions(spark: SparkSession, path: str, n: int = 100) -> DataFram
     return graph.co_liked_questions(_forum(spark, path), n)
 
 
+def follower_overlap_authors(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
+    return graph.follower_overlap_authors(_forum(spark, path), n)
+
+
+def reciprocal_likers(spark: SparkSession, path: str) -> DataFrame:
+    return graph.reciprocal_likers(_forum(spark, path))
+
+
 def author_like_rank(spark: SparkSession, path: str) -> DataFrame:
     return graph.author_like_rank(_forum(spark, path))
 

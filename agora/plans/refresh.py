@@ -235,6 +235,13 @@ def read_published(spark: SparkSession, out: str, run_id: str) -> Forum:
     return Forum.of(spark, deduplicated=True, **tables)
 
 
+def question_revisions(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """The edit history of every question, written as a table and read back."""
+    forum = Forum.read(spark, path)
+    history = saves.question_revisions(forum.questions, forum.table("question_saves"), forum.users)
+    return write_snapshot(history, table_path(_out(spark, out, "question_revisions"), "question_revisions"))
+
+
 def question_pages(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
     """Build the question pages serving table, write it, and return it read back."""
     from agora.operators import serving

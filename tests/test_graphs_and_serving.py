@@ -1,11 +1,15 @@
 """Serving tables, feeds, co-liked pairs, author rank, name groups, incremental counts."""
 
 import os
+import random
+import re
 import unicodedata
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from agora.functions.components import components
 from agora.functions.text import fold_name
 from agora.operators import graph, incremental, serving
 from agora.plans import queries as Q
@@ -36,8 +40,56 @@ def test_co_liked_questions_equal_all_pairs_sql(spark, data_dir, which):
 
 def test_co_liked_pruning_with_a_tiny_probe(spark, sf001):
     forum = Forum.read(spark, sf001)
-    assert_same(graph.co_liked_questions(forum, 100, probes=(3,)), duck(sf001), graph.CO_LIKED_QUESTIONS_SQL, ordered=True)
-    assert_same(graph.co_liked_questions(forum, 100, probes=(3, 20)), duck(sf001), graph.CO_LIKED_QUESTIONS_SQL, ordered=True)
+    for probe in (3, 20):
+        got = graph.co_liked_questions(forum, 100, probe)
+        assert_same(got, duck(sf001), graph.CO_LIKED_QUESTIONS_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_author_pairs_by_common_followers_equal_all_pairs_sql(spark, data_dir, which):
+    path = os.path.join(data_dir, which)
+    assert_same(Q.follower_overlap_authors(spark, path), duck(path), graph.FOLLOWER_OVERLAP_AUTHORS_SQL, ordered=True)
+
+
+def test_reciprocal_likers_and_their_rings(spark, sf001):
+    forum = Forum.read(spark, sf001)
+    author = {q["id"]: q["author_id"] for q in forum.questions.collect()}
+    given = Counter()
+    for _, user, question in {(r["id"], r["user_id"], r["question_id"]) for r in forum.likes.collect()}:
+        if question in author and author[question] != user:
+            given[user, author[question]] += 1
+    pairs = {(a, b): (n, given[b, a]) for (a, b), n in given.items() if a < b and (b, a) in given}
+    ring = {u: u for pair in pairs for u in pair}
+    for _ in ring:
+        before = dict(ring)
+        for a, b in pairs:
+            ring[a] = ring[b] = min(ring[a], ring[b])
+        if ring == before:
+            break
+    want = sorted((a, b, *n, ring[a]) for (a, b), n in pairs.items())
+    assert want and sorted(tuple(r) for r in Q.reciprocal_likers(spark, sf001).collect()) == want
+
+
+def test_graph_jobs_leave_nothing_cached(spark, sf001):
+    spark.catalog.clearCache()
+    Q.author_like_rank(spark, sf001).count()
+    Q.co_liked_questions(spark, sf001).count()
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_feed_spreads_a_hot_question_over_tasks(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = serving.user_reply_feed(Forum.read(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"Exchange hashpartitioning\(question_id#\d+L, __salt#\d+L", plan)
+
+
+def test_rank_that_does_not_settle_is_an_error(spark):
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0), (1, 3, 2.0)], "src long, dst long, w double")
+    with pytest.raises(RuntimeError):
+        graph.page_rank(edges, max_iter=2)
 
 
 def _exact_page_rank(edges, damping=0.85):
@@ -143,3 +195,10 @@ def test_feed_skips_own_replies_beyond_the_first_bucket(spark):
         for pos, r in enumerate(feed, 1):
             want[(u, pos)] = r[0]
     assert got == want
+
+
+def test_components_of_paths_rings_and_stars(spark):
+    links = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 102), (102, 100)] + [(900, 200 + k) for k in range(30)]
+    random.Random(1).shuffle(links)
+    got = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {k: 0 for k in range(41)} | {k: 100 for k in (100, 101, 102)} | {k: 200 for k in [900, *range(200, 230)]}

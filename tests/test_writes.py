@@ -158,3 +158,14 @@ def test_jobs_on_a_published_set_skip_copy_removal_and_agree(spark, odd_dir, tmp
         assert sorted(map(tuple, published.collect())) == sorted(map(tuple, raw.collect()))
     for job in (Q.daily_like_counts, Q.repeated_likes, Q.repeated_follows):
         assert shuffles(job(spark, forum)) < shuffles(job(spark, odd_dir))
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_question_revisions_end_in_the_saved_questions(spark, data_dir, which):
+    path = os.path.join(data_dir, which)
+    history = R.question_revisions(spark, path)
+    assert_same(history, duck(path), saves.QUESTION_REVISIONS_SQL)
+    columns = ["id", "title", "body", "author_id"]
+    current = history.where("is_current").withColumnRenamed("question_id", "id").select(columns)
+    after = R.apply_question_saves(spark, path).select(columns)
+    assert current.exceptAll(after).isEmpty() and after.exceptAll(current).isEmpty()
