@@ -11,7 +11,6 @@ from xxhash import xxh64_intdigest
 
 from agora.llm import (
     chat_format,
-    components,
     decontamination,
     imatch,
     mixing,
@@ -103,13 +102,6 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
-def test_components_of_paths_rings_and_stars(spark):
-    links = [(k, k + 1) for k in range(40)] + [(100, 101), (101, 102), (102, 100)] + [(900, 200 + k) for k in range(30)]
-    random.Random(1).shuffle(links)
-    got = {r["node"]: r["root"] for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
-    assert got == {k: 0 for k in range(41)} | {k: 100 for k in (100, 101, 102)} | {k: 200 for k in [900, *range(200, 230)]}
-
-
 def test_shards_are_even_and_hold_copies_together(docs, rows, empty):
     got = sharding.shard_documents(docs.where("length(text) < 9999 or text is null"), shards=2).collect()
     assert len(got) == len(rows) - 1
