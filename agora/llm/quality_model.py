@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from agora.llm.prefix import hash_order, stored
+from agora.llm.prefix import hash_order
 from agora.llm.textbatch import mix
 
 GRAM = 4
 BITS = 18
+LABEL_ROWS = 1_000_000
 FIT_ROWS = 8_000
 PASSES = 10
 COST = 1.0
@@ -125,14 +126,19 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     )
 
 
-def train(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
-    """Fit a model to ``text`` and ``good`` (0 or 1, not null).
+def train(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, label_rows: int = LABEL_ROWS) -> Model:
+    """Fit a model to the texts of ``docs`` that ``labels`` marks (see ``score_quality``).
 
-    The n-gram counts of both classes cover every row. The linear model is fitted
-    on at most about ``fit_rows`` rows, chosen at random but repeatably by ``row_order``
-    (a column with a 64-bit hash), a quarter of which turn margins into scores. With
-    no rows, or rows of one class only, every text gets the same score.
+    The n-gram counts of both classes come from at most about ``label_rows`` labelled
+    rows, the linear model from at most about ``fit_rows`` of these, a quarter of which
+    turn margins into scores. Both are chosen at random but repeatably. Only ids and
+    labels are sent to the tasks, some 40 bytes for each of ``label_rows``; texts stay
+    where they are read. With no rows, or rows of one class only, every text gets the
+    same score.
     """
+    known = training_labels(labels)
+    part = min(1.0, label_rows / max(1, known.count()))
+    labelled = texts_with_labels(docs, known.where(in_share(part)))
     counted = labelled.select("text", "good").mapInArrow(_count_features, "feature int, bad long, good long")
     totals = counted.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).toArrow()
     feature, bad, good = (totals.column(k).to_numpy() for k in range(3))
@@ -144,8 +150,7 @@ def train(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Model:
         shift = 0.0 if not rows.any() else float(np.log((rows[1] + 1) / (rows[0] + 1)))
         return Model(np.zeros(1 << BITS), np.zeros(1 << BITS), 0.0, 0.0, shift)
     ratios = np.log(counts[1] / (rows[1] + 2)) - np.log(counts[0] / (rows[0] + 2))
-    share = min(1.0, fit_rows / rows.sum())
-    chosen = labelled.where(F.col("row_order") <= min(2**63 - 1, int((2 * share - 1) * 2**63)))
+    chosen = texts_with_labels(docs, known.where(in_share(part * min(1.0, fit_rows / rows.sum()))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = new_scratch()
@@ -188,11 +193,21 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text``, ``good`` and ``row_order`` of the labelled documents that may be trained on."""
-    known = labels.where(F.col("quality").isNotNull() & ~held_out()).select("doc_id", F.col("quality").cast("int").alias("good"))
-    joined = docs.select("doc_id", "text").join(known.dropDuplicates(["doc_id"]), "doc_id")
-    return stored(joined.select("text", "good", hash_order("doc_id", seed=5).alias("row_order")), "labelled")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``good`` and ``row_order`` of the rows that may be trained on; the lower of differing labels counts."""
+    known = labels.where(F.col("quality").isNotNull() & ~held_out())
+    known = known.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    return known.select("doc_id", "good", hash_order("doc_id", seed=5).alias("row_order"))
+
+
+def in_share(share: float) -> Column:
+    """The first rows by ``row_order``, about this share of all."""
+    return F.col("row_order") <= min(2**63 - 1, int((2 * share - 1) * 2**63))
+
+
+def texts_with_labels(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """``text``, ``good`` and ``row_order`` of the documents in ``known``, whose size is bounded."""
+    return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "good", "row_order")
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -203,7 +218,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
     1) and ``predicted`` (1 from a score of 0.7 on). Only the text decides a score;
     null and empty texts get a score too.
     """
-    model = train(labelled_documents(docs, labels), fit_rows)
+    model = train(docs, labels, fit_rows)
     scored = score_documents(docs, model, ["doc_id"])
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
@@ -212,7 +227,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
 
 def keep_good(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """The documents with a score of 0.7 or more, with all their columns."""
-    model = train(labelled_documents(docs, labels), fit_rows)
+    model = train(docs, labels, fit_rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
