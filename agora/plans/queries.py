@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import activity, graph, lookups, metrics, quality, rankings, relations, serving, threads
+from agora.operators import activity, graph, lookups, metrics, quality, rankings, relations, serving, suggestions, threads
 from agora.sources.tables import Forum
 
 
@@ -324,3 +324,7 @@ def question_follower_likes(spark: SparkSession, path: str) -> DataFrame:
 
 def monthly_reply_times(spark: SparkSession, path: str) -> DataFrame:
     return activity.monthly_reply_times(_forum(spark, path))
+
+
+def similar_existing_questions(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
+    return suggestions.similar_existing_questions(_forum(spark, path), n)
