@@ -210,24 +210,29 @@ def texts_with_labels(docs: DataFrame, known: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "good", "row_order")
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, label_rows: int = LABEL_ROWS
+) -> DataFrame:
     """Score every document by a model trained on the labelled ones.
 
     ``docs``: ``doc_id``, ``text``. ``labels``: ``doc_id``, ``quality`` (1 good, 0 bad,
     null unknown). Returns ``doc_id``, ``held_out`` (never trained on), ``score`` (0 to
     1) and ``predicted`` (1 from a score of 0.7 on). Only the text decides a score;
-    null and empty texts get a score too.
+    null and empty texts get a score too. ``fit_rows`` and ``label_rows`` bound the
+    rows that the model is trained on (see ``train``); every document is scored.
     """
-    model = train(docs, labels, fit_rows)
+    model = train(docs, labels, fit_rows, label_rows)
     scored = score_documents(docs, model, ["doc_id"])
     return scored.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
     )
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+def keep_good(
+    docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, label_rows: int = LABEL_ROWS
+) -> DataFrame:
     """The documents with a score of 0.7 or more, with all their columns."""
-    model = train(docs, labels, fit_rows)
+    model = train(docs, labels, fit_rows, label_rows)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
