@@ -1,9 +1,9 @@
 """Find documents that contain benchmark items, also as edited copies.
 
-Short word sequences of the items that are rare in the corpus serve as seeds. The
-text around each place where a seed occurs in a document is aligned word by word
-with the seed's items (Smith-Waterman), which scores copies with words changed,
-added or left out.
+Every short word sequence of an item serves as a seed, so an edited copy is found
+by any sequence that the edits left whole. The text around each place where a seed
+occurs in a document is aligned word by word with the seed's items (Smith-Waterman),
+which scores copies with words changed, added or left out.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.prefix import stored
@@ -20,7 +20,6 @@ from agora.llm.sketch import build_sketch, reached
 from agora.llm.textbatch import PLAIN, Block, blocks, ngram_hashes
 
 SEED_WORDS = 3
-SEED_EVERY = 3
 MIN_SCORE = 0.5
 SKETCH_BITS = 24
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -56,28 +55,6 @@ def _item_grams(n: int):
     return run
 
 
-def _choose_seeds(docs: DataFrame, items: DataFrame, n: int, every: int, sketch_bits: int) -> DataFrame:
-    """``gram`` and ``item_id``: of every few consecutive sequences of an item the one rarest in the corpus.
-
-    Rarity is judged within an item, so an item that has leaked into very many
-    documents still keeps its seeds.
-    """
-    grams = items.select("item_id", F.posexplode("grams").alias("place", "gram"))
-    known = _known(grams, sketch_bits)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch.column(0), table=PLAIN):
-                hashes, _ = _grams(block, n)
-                values, counts = np.unique(hashes[reached(known.value, hashes)], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-    counts = docs.select(F.lower("text").alias("text")).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    stretch = Window.partitionBy("item_id", F.floor(F.col("place") / every)).orderBy("n", "place")
-    ranked = grams.join(counts, "gram").withColumn("rank", F.row_number().over(stretch))
-    return ranked.where("rank = 1").select("gram", "item_id").distinct()
-
-
 def _known(grams: DataFrame, bits: int):
     """A bitmap of fixed size that lets the sequences of ``gram`` through, and few others."""
 
@@ -155,7 +132,6 @@ def find_leaks(
     items: DataFrame,
     min_score: float = MIN_SCORE,
     seed_words: int = SEED_WORDS,
-    seed_every: int = SEED_EVERY,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
     """Documents that hold a copy of an item: one row for each document and item.
@@ -176,7 +152,7 @@ def find_leaks(
     )
     words = words.where(F.size("grams") > 0)
     longest = words.agg(F.max(F.size("words"))).first()[0] or 0
-    seeds = stored(_choose_seeds(docs, words, seed_words, seed_every, sketch_bits), "seeds")
+    seeds = stored(words.select("item_id", F.explode("grams").alias("gram")).distinct(), "seeds")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.lower("text").alias("text"))
     passages = keyed.mapInArrow(
         _passages(_known(seeds, sketch_bits), seed_words, longest),

@@ -152,6 +152,18 @@ def test_edited_copies_of_benchmark_items_are_found(spark, empty):
     assert decontamination.find_leaks(empty, table, sketch_bits=17).count() == 0
 
 
+@pytest.mark.parametrize("every", [4, 5])
+def test_edited_copies_are_found_beside_exact_ones(spark, every):
+    rng = random.Random(9)
+    items = [(k, words(rng, 40)) for k in range(20)]
+    # Made-up leaks: each item once unedited and once with every few words changed.
+    edited = [" ".join("changed" if j % every == every - 1 else w for j, w in enumerate(t.split())) for _, t in items]
+    docs = spark.createDataFrame(items + [(100 + k, t) for k, t in enumerate(edited)], "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(docs, table, sketch_bits=17).collect()}
+    assert found == {(k + copy, k) for k in range(20) for copy in (0, 100)}
+
+
 def test_token_counts_match_the_tokenizer(docs, rows, empty):
     from tokenizers import Tokenizer
 
