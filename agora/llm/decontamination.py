@@ -39,14 +39,13 @@ def _item_grams(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1), table=PLAIN):
-                words = block.hashes().view(np.int64)
-                hashes, at = _grams(block, n)
+                words = block.hashes()
                 for k in range(len(block.words) - 1):
-                    low, high = block.words[k : k + 2]
-                    inside = (at >= low) & (at < high)
+                    own = words[block.words[k] : block.words[k + 1]]
+                    grams = ngram_hashes(own, min(n, len(own))) if len(own) else own
                     item = batch.column(0).slice(block.first + k, 1)
                     yield pa.RecordBatch.from_arrays(
-                        [item, pa.array([words[low:high].tolist()]), pa.array([hashes[inside].view(np.int64).tolist()])],
+                        [item, pa.array([own.view(np.int64).tolist()]), pa.array([grams.view(np.int64).tolist()])],
                         schema=pa.schema(
                             [("item_id", item.type), ("words", pa.list_(pa.int64())), ("grams", pa.list_(pa.int64()))]
                         ),
@@ -65,23 +64,31 @@ def _known(grams: DataFrame, bits: int):
     return grams.sparkSession.sparkContext.broadcast(sketch)
 
 
-def _passages(known, n: int, reach: int):
-    """The stretch of words around each group of seeds in a document, with those seeds."""
+def _passages(known, lengths: list[int], reach: int):
+    """The stretch of words around each group of seeds in a document, with those seeds.
+
+    ``lengths``: how many words seeds have.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(2), table=PLAIN):
-                hashes, at = _grams(block, n)
-                hit = reached(known.value, hashes)
-                hashes, at = hashes[hit], at[hit]
+                found = []
+                for n in lengths:
+                    hashes, at = _grams(block, n)
+                    hit = reached(known.value, hashes)
+                    found.append((hashes[hit], at[hit]))
+                hashes, at = (np.concatenate(part) for part in zip(*found))
                 if not len(at):
                     continue
+                order = np.argsort(at, kind="stable")
+                hashes, at = hashes[order], at[order]
                 words = block.hashes().view(np.int64)
                 doc = np.searchsorted(block.words, at, "right") - 1
                 new = np.flatnonzero((np.diff(at) > reach) | (np.diff(doc) > 0)) + 1
                 firsts, lasts = np.append(0, new), np.append(new, len(at))
                 lows = np.maximum(at[firsts] - reach, block.words[doc[firsts]])
-                highs = np.minimum(at[lasts - 1] + n + reach, block.words[doc[firsts] + 1])
+                highs = np.minimum(at[lasts - 1] + max(lengths) + reach, block.words[doc[firsts] + 1])
                 rows = pa.array(doc[firsts] + block.first)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -139,8 +146,9 @@ def find_leaks(
     ``docs``: ``doc_id``, ``text``. ``items``: ``item_id``, ``text``. Words are
     compared in lower case and without ASCII punctuation. ``score`` is the alignment's score
     as a share of what an exact copy gets; ``first_word`` says where the passage that
-    was aligned begins. Items shorter than a seed (null and empty ones too) and
-    documents without words match nothing; rows that repeat match each for itself.
+    was aligned begins. An item shorter than a seed is found where all its words stand
+    in a row. Items and documents without words (null and empty ones too) match
+    nothing; rows that repeat match each for itself.
     Also returns ``row_key``, a hash of the document's id and text.
     """
     doc_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (items, "item_id")))
@@ -151,11 +159,12 @@ def find_leaks(
         "items",
     )
     words = words.where(F.size("grams") > 0)
-    longest = words.agg(F.max(F.size("words"))).first()[0] or 0
+    length = F.size("words")
+    longest, lengths = words.agg(F.max(length), F.collect_set(F.least(length, F.lit(seed_words)))).first()
     seeds = stored(words.select("item_id", F.explode("grams").alias("gram")).distinct(), "seeds")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.lower("text").alias("text"))
     passages = keyed.mapInArrow(
-        _passages(_known(seeds, sketch_bits), seed_words, longest),
+        _passages(_known(seeds, sketch_bits), lengths or [seed_words], longest or 0),
         f"doc_id {doc_type}, row_key long, first_word long, passage array<long>, seeds array<long>",
     )
     pairs = (

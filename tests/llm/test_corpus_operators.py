@@ -164,6 +164,14 @@ def test_edited_copies_are_found_beside_exact_ones(spark, every):
     assert found == {(k + copy, k) for k in range(20) for copy in (0, 100)}
 
 
+def test_items_shorter_than_a_seed_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "日本の首都はどこですか"), (2, "Name it"), (3, "")], "item_id long, text string")
+    texts = ["日本の首都はどこですか", "please name it, now", "name of it", "it", "", "日本の"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, items, sketch_bits=17).collect()
+    assert {(r["doc_id"], r["item_id"], r["score"]) for r in found} == {(0, 1, 1.0), (1, 2, 1.0)}
+
+
 def test_token_counts_match_the_tokenizer(docs, rows, empty):
     from tokenizers import Tokenizer
 
