@@ -2,7 +2,7 @@
 
 Balanced label propagation: every linked document starts in a random shard,
 then documents move, round by round, to the shard that holds most of their
-neighbours, as long as that shard has room. Documents without links fill up
+neighbours, as long as that shard has room, until none can move. Documents without links fill up
 what room is left, large ones first, so the sizes end within about one small
 document of each other.
 """
@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from agora.llm.prefix import hash_order, running_totals, stored, top_bits
 
-ROUNDS = 4
-
 
 def _slices(df: DataFrame, near: str) -> DataFrame:
     """Order columns that keep the followers of one document close together, but in several slices."""
@@ -33,16 +31,16 @@ SLICES = ["group_slice", "row_slice"]
 ORDER = ["group_order", "row_order", "node"]
 
 
-def propagate_labels(
-    nodes: DataFrame, links: DataFrame, shards: int, quota: int, rounds: int = ROUNDS
-) -> DataFrame:
+def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, quota: int) -> DataFrame:
     """Shards of the linked nodes: columns ``node``, ``size``, ``near``, ``shard``.
 
     ``nodes``: ``node`` (unique) and ``size``. ``links``: ``a``, ``b``, each pair
     once. A node moves to the shard of most of its neighbours (the lower number
     on a tie) unless its own holds as many. Nodes with a neighbour of a smaller
-    number and all others move in turn, so that two neighbours never swap
-    places. A shard takes as many moves as its ``quota`` has room for.
+    number and all others move in turn, and of two neighbours that would move at
+    once only the lower number does. So each move puts more links inside shards,
+    and the turns end when neither kind has a move left. A shard takes as many
+    moves as its ``quota`` has room for.
     """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
         links.select(F.col("b").alias("node"), F.col("a").alias("other"))
@@ -57,7 +55,12 @@ def propagate_labels(
         F.pmod(hash_order("node", seed=2), F.lit(shards)).cast("int").alias("shard"),
     )
     labels = stored(labels, "labels")
-    for turn in range(rounds):
+    followers = labels.where("follows").select("node")
+    rivals = both.where("other < node").join(followers, "node").join(followers.withColumnRenamed("node", "other"), "other")
+    rivals = stored(rivals.select("node", "other"), "rivals")
+    has_rivals = not rivals.isEmpty()
+    turn = idle = 0
+    while idle < 2:
         votes = (
             both.join(labels.select(F.col("node").alias("other"), "shard"), "other")
             .groupBy("node", "shard")
@@ -74,18 +77,24 @@ def propagate_labels(
             .where(F.col("best.votes") > F.col("kept"))
             .select("node", (-F.col("best.shard")).alias("target"))
         )
-        moves = stored(_slices(labels.join(wishes, "node"), "near"), "moves")
+        room = labels.groupBy(F.col("shard").alias("target")).agg((F.lit(quota) - F.sum("size")).alias("room"))
+        # A node too large for the room must not keep smaller ones behind it from moving.
+        fitting = labels.join(wishes, "node").join(room, "target").where("size <= room")
+        moves = stored(_slices(fitting, "near"), "moves")
+        turn += 1
         if moves.isEmpty():
-            if turn % 2:
-                break
+            idle += 1
             continue
-        room = labels.groupBy(F.col("shard").alias("target")).agg((F.lit(quota) - F.sum("size")).alias("room"))
+        idle = 0
         taken = (
             running_totals(moves, ["target"], SLICES, ORDER, {"before": "size"})
-            .join(room, "target", "left")
-            .where(F.col("before") + F.col("size") <= F.coalesce("room", F.lit(quota)))
+            .where(F.col("before") + F.col("size") <= F.col("room"))
             .select("node", "target")
         )
+        if has_rivals:
+            taken = stored(taken, "taken")
+            moving = taken.select(F.col("node").alias("other"))
+            taken = taken.join(rivals.join(moving, "other").select("node"), "node", "left_anti")
         labels = stored(
             labels.join(taken, "node", "left").select(
                 "node", "size", "near", "follows", F.coalesce("target", "shard").alias("shard")
@@ -105,7 +114,7 @@ def _fill(rooms: list[float]) -> Column:
     return F.size(F.filter(F.array(*ends), lambda end: end <= middle)) if ends else F.lit(0)
 
 
-def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     """``node`` and ``shard`` (0 to ``shards`` - 1) for every node.
 
     ``nodes``: ``node`` (long, unique, not null) and ``size`` (long, at least 1).
@@ -119,7 +128,7 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int, rounds: int
     if not count:
         return nodes.select("node", F.lit(0).alias("shard"))
     quota = -(-total // shards)
-    linked = stored(_slices(propagate_labels(nodes, links, shards, quota, rounds), "near"), "linked")
+    linked = stored(_slices(propagate_labels(nodes, links, shards, quota), "near"), "linked")
     kept = stored(
         running_totals(linked, ["shard"], SLICES, ORDER, {"before": "size"})
         .where(F.col("before") + F.col("size") <= quota)

@@ -115,6 +115,28 @@ def test_shards_are_even_and_hold_copies_together(docs, rows, empty):
     assert sharding.shard_documents(empty).count() == 0
 
 
+def test_many_groups_of_copies_stay_whole(spark):
+    rng = random.Random(6)
+    texts, group = [], 0
+    while len(texts) < 3200:
+        texts += [f"copy {group:05}"] * rng.randrange(2, 50)
+        group += 1
+    texts += [f"text {k:05}" for k in range(800)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards = {}
+    for r in sharding.shard_documents(docs).collect():
+        shards.setdefault(texts[r["doc_id"]], set()).add(r["shard"])
+    assert [t for t, s in shards.items() if len(s) > 1] == []
+
+
+def test_linked_chains_come_to_rest(spark):
+    nodes = spark.range(60).selectExpr("id as node", "1L as size")
+    links = spark.range(59).selectExpr("id as a", "id + 1 as b")
+    sizes = Counter(r["shard"] for r in sharding.balanced_shards(nodes, links, 3).collect())
+    assert sizes == {0: 20, 1: 20, 2: 20}
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     got = mixing.plan_mix(docs.where("length(text) < 9999")).collect()
     by_source = {}
