@@ -114,8 +114,13 @@ def _address(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    """Day before month, unless the numbers only make a date the other way round (then the day is over 12)."""
-    first, second, third = (int(x) for x in re.findall(r"\d+", text))
+    """Day before month, unless the numbers only make a date the other way round (then the day is over 12).
+
+    With a day or month of one digit, dates are permuted among those written with as many digits.
+    """
+    numbers = re.findall(r"\d+", text)
+    first, second, third = map(int, numbers)
+    short = min(map(len, numbers)) == 1
     year_first = text[:4].isdigit()
     month_first = not year_first and second > 12
     year, month, day = (first, second, third) if year_first else (third, second, first)
@@ -130,11 +135,14 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
     while True:
         number = permute(number, LAST_DAY - FIRST_DAY, key, "date", back)
         new = date.fromordinal(FIRST_DAY + number)
-        if new.day > 12 or not month_first:
+        same_digits = (new.day > 9, new.month > 9) == (day > 9, month > 9)
+        if (new.day > 12 or not month_first) and (same_digits or not short):
             break
     if year_first:
-        return _fill(text, f"{new.year}{new.month:02d}{new.day:02d}")
-    return _fill(text, f"{new.month:02d}{new.day:02d}{new.year}" if month_first else f"{new.day:02d}{new.month:02d}{new.year}")
+        parts = new.year, new.month, new.day
+    else:
+        parts = (new.month, new.day, new.year) if month_first else (new.day, new.month, new.year)
+    return _fill(text, "".join(f"{part:0{len(old)}d}" for part, old in zip(parts, numbers)))
 
 
 def _phone(text: str, key: bytes, back: bool) -> str | None:
@@ -170,7 +178,13 @@ FORMATS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
     ("email", r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?![\w-])", _email),
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
-    ("date", r"(?<![\w.-])(?:\d{4}([-/.])\d{2}\1\d{2}|\d{2}([-/.])\d{2}\2\d{4})(?!\w|[-.]\d)", _date),
+    (
+        "date",
+        # After a plus sign, one digit and then two are the start of a phone number.
+        r"(?<![\w.-])(?!(?<=\+)\d[.-]\d\d)"
+        r"(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d|[-.]\d)",
+        _date,
+    ),
     ("card", r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])", _card),
     ("social", rf"(?<![\w-]){SOCIAL}(?![\w-])", _social),
     (

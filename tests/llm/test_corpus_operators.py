@@ -226,6 +226,18 @@ def test_pseudonyms_keep_their_format_and_can_be_undone(spark):
     assert back == {r["doc_id"]: r["text"] for r in docs.collect()}
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["3/4/1985", "3.4.1985", "1985-3-4", "1985-03-04T10:00:00Z", "3/14/1985", "14.3.1985", "3/04/1985", "1985-12-4", "4.3.1985g"],
+)
+def test_dates_of_every_written_shape_are_replaced(text):
+    for key in (b"made up", b"for this", b"test"):
+        new, count = pseudonyms.pseudonymise(f"born {text}, it says", key)
+        assert count == 1 and text not in new
+        assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", f"born {text}, it says")
+        assert pseudonyms.pseudonymise(new, key, back=True) == (f"born {text}, it says", 1)
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(k, size, b"k", "test") for k in range(size)) == list(range(size))
