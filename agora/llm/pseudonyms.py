@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ROUNDS = 8
+#: So many digits and letters are permuted as one number: its halves stay below 2^128, which a round covers.
+ONE_NUMBER = 54
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
@@ -55,14 +57,32 @@ def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) ->
             return value
 
 
+def _long_characters(text: str, classes: list[str], key: bytes, shape: str, back: bool) -> str:
+    """A Feistel network whose halves are rows of characters, for texts of any length."""
+    at = [k for k, c in enumerate(classes) if c]
+    sides = [at[: len(at) // 2], at[len(at) // 2 :]]
+    out = list(text)
+    sign = -1 if back else 1
+    for turn in reversed(range(ROUNDS)) if back else range(ROUNDS):
+        moved, fixed = sides[turn % 2], sides[1 - turn % 2]
+        name = f"{shape}:{turn}:{''.join(out[k] for k in fixed)}".encode()
+        steps = hashlib.shake_256(hmac.digest(key, name, hashlib.sha256)).digest(4 * len(moved))
+        for j, k in enumerate(moved):
+            step = int.from_bytes(steps[4 * j : 4 * j + 4], "big")
+            out[k] = classes[k][(classes[k].index(out[k]) + sign * step) % len(classes[k])]
+    return "".join(out)
+
+
 def _characters(text: str, key: bytes, kind: str, back: bool) -> str:
     """Permute digits and letters in place, each within its class; the rest stays."""
     classes = [next((c for c in (DIGITS, LOWER, UPPER) if x in c), "") for x in text]
+    shape = kind + "".join(c[:1] or x for x, c in zip(text, classes))
+    if sum(map(bool, classes)) > ONE_NUMBER:
+        return _long_characters(text, classes, key, shape, back)
     value, size = 0, 1
     for x, c in zip(text, classes):
         if c:
             value, size = value * len(c) + c.index(x), size * len(c)
-    shape = kind + "".join(c[:1] or x for x, c in zip(text, classes))
     value, out = permute(value, size, key, shape, back), []
     for x, c in zip(reversed(text), reversed(classes)):
         if c:
@@ -195,7 +215,7 @@ FORMATS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
     ),
     (
         "credential",
-        r"(?<!\w)(?:AKIA[A-Z0-9]{16}|(?:password|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/-]{8,128})(?!\w)",
+        r"(?<!\w)(?:AKIA[A-Z0-9]{16}|(?:password|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/-]{8,})(?!\w)",
         _credential,
     ),
 ]

@@ -238,6 +238,19 @@ def test_dates_of_every_written_shape_are_replaced(text):
         assert pseudonyms.pseudonymise(new, key, back=True) == (f"born {text}, it says", 1)
 
 
+@pytest.mark.parametrize("length", [20, 54, 55, 140, 700, 20_000])
+def test_secrets_of_any_length_are_replaced_whole(length):
+    rng = random.Random(length)
+    # A secret made up for this test.
+    secret = "".join(rng.choice("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789") for _ in range(length))
+    text = f'token = "{secret}" and more'
+    new, count = pseudonyms.pseudonymise(text, b"made up")
+    assert count == 1 and new.startswith('token = "') and new.endswith('" and more') and len(new) == len(text)
+    for part in range(0, length - 19, 20):
+        assert sum(a == b for a, b in zip(new[9 + part : 29 + part], secret[part : part + 20])) < 12
+    assert pseudonyms.pseudonymise(new, b"made up", back=True) == (text, 1)
+
+
 @pytest.mark.parametrize("size", [2, 3, 10, 97, 1000])
 def test_permutation_is_one_to_one(size):
     assert sorted(pseudonyms.permute(k, size, b"k", "test") for k in range(size)) == list(range(size))
