@@ -114,11 +114,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Keep of each group of near duplicates the document with the smallest doc_id.
+    """Keep one row of each group of near duplicates: the one with the smallest doc_id.
 
-    All columns are kept. Rows that share a doc_id are one document; rows without
-    one can't be told apart and stay.
+    All columns are kept. Rows are told apart by doc_id and text, so different texts
+    under one doc_id, or without any, each count for themselves.
     """
-    first = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.unionByName(docs.where("doc_id is null"))
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col("__row").alias("row"))
+    groups = near_duplicates(keyed.select(place.alias("doc_id"), "text"), words, max_bits)
+    first = groups.select(F.col("component_id.row").alias("__row")).distinct()
+    return keyed.join(first, "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)

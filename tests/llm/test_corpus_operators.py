@@ -102,6 +102,15 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    rng = random.Random(7)
+    one, two, three = (words(rng, 50) for _ in range(3))
+    rows = [(1, one), (1, two), (2, two), (1, one), (None, three), (None, three), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (None, three)], key=str)
+
+
 def test_shards_are_even_and_hold_copies_together(docs, rows, empty):
     got = sharding.shard_documents(docs.where("length(text) < 9999 or text is null"), shards=2).collect()
     assert len(got) == len(rows) - 1
