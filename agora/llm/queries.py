@@ -8,7 +8,19 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import decontamination, mixing, pseudonyms, quality_model, repeats, sharding, simhash, token_counts
+from agora.llm import (
+    decontamination,
+    mixing,
+    pseudonyms,
+    quality_model,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+    warc,
+)
+from agora.llm.prefix import stored
+from agora.sources.storage import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +77,16 @@ def documents_with_pseudonyms(spark: SparkSession, path: str, key: bytes | None
 def document_quality(spark: SparkSession, path: str) -> DataFrame:
     """A quality score for each document, learnt from the labelled ones."""
     return quality_model.score_quality(_table(spark, path, "documents"), _table(spark, path, "labels"))
+
+
+def page_archives(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """Write all pages as WARC archives, read these back, and tell what each capture holds.
+
+    ``folder``: a new folder for the archives; by default one in the session's scratch space.
+    """
+    folder = folder or fresh_folder(spark, "llm-archives")
+    warc.write_archives(_table(spark, path, "pages"), folder)
+    # The report needs the pages' checksums only, so their texts are not stored again.
+    payload = F.when(F.col("type") == "metadata", F.col("payload"))
+    records = stored(warc.read_records(spark, folder).withColumn("payload", payload), "records")
+    return warc.page_report(warc.captures(records))
