@@ -15,8 +15,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 ESCAPE = "␛"
 # Strings that control common chat templates: <|...|>, <s>, </s>, [INST], [/INST], <<SYS>>, <</SYS>>.
 CONTROL = r"<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])"
-TOKENS = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"
-TURN_TOKENS = 4
 
 
 def escape(text: Column) -> Column:
@@ -29,34 +27,37 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit(ESCAPE + "1"), F.lit("")), F.lit(ESCAPE + "0"), F.lit(ESCAPE))
 
 
-def format_windows(turns: DataFrame, max_tokens: int = 2048, max_history: int = 512) -> DataFrame:
+def format_windows(turns: DataFrame, max_tokens: int = 8192, max_history: int = 2048, tokens: str | None = None) -> DataFrame:
     """One row for each window: ``conv_id``, ``window``, ``text``, ``loss`` and ``n_repeated``.
 
-    ``turns``: ``conv_id``, ``turn``, ``role``, ``text``; other columns are not read.
+    ``turns``: ``conv_id``, ``turn``, ``role``, ``text``; other columns are not read but
+    ``tokens``: the column that holds the tokens of each turn with its marks, where they
+    were counted (null is none). By default a turn has as many as its formatted text has
+    bytes: no byte-level tokenizer makes more of it, whatever its script.
     Turns go by number (null last), those with equal numbers by role and text; rows
     that repeat are turns of their own; a null role or text is empty. ``loss``: start
     and end of each target in ``text``, in characters. ``n_repeated``: how many turns
-    at its start the window repeats. A turn's tokens are its words and signs, and 4 for
-    its marks. Windows stay within ``max_tokens``, except that no turn is ever cut: one
-    longer than that gets a window of its own.
+    at its start the window repeats. Windows stay within ``max_tokens``, except that no
+    turn is ever cut: one too long gets a window of its own, with the system turn.
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     whole = Window.partitionBy("conv_id")
     by_place = whole.orderBy("place")
+    counted = F.coalesce(F.col(tokens).cast("long"), F.lit(0)) if tokens else F.lit(None).cast("long")
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ESCAPE + "2")), F.lit("\n"))
     placed = (
-        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
+        turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), counted.alias("counted"))
         .withColumn("place", F.row_number().over(in_order))
         .withColumns(
             {
-                "tokens": F.regexp_count("text", F.lit(TOKENS)) + TURN_TOKENS,
                 "system": (F.col("place") == 1) & (F.col("role") == "system"),
                 "head": head,
                 "body": escape(F.col("text")),
             }
         )
-        .drop("text")
+        .withColumn("tokens", F.coalesce("counted", F.octet_length("head") + F.octet_length("body") + len(END) + 1))
+        .drop("text", "counted")
     )
     # A window has room for half its budget in whole turns that begin there, and for the last one's end.
     spent = F.when(F.col("system"), 0).otherwise(F.col("tokens"))
@@ -71,7 +72,7 @@ def format_windows(turns: DataFrame, max_tokens: int = 2048, max_history: int =
     spans = measured.withColumn("span", F.sum(opens.cast("int")).over(by_place))
     following = F.sum("spent").over(whole.orderBy("span").rangeBetween(1, 1))
     to_end = F.sum("spent").over(Window.partitionBy("conv_id", "span").orderBy(F.desc("place")))
-    repeats = to_end <= F.least(F.lit(max_history), F.col("room") - following)
+    repeats = following.isNotNull() & (to_end <= F.least(F.lit(max_history), F.col("room") - following))
     last = F.when(F.col("system"), F.max("span").over(whole)).when(repeats, F.col("span") + 1).otherwise(F.col("span"))
     shown = spans.withColumn("last", last).withColumn("window", F.explode(F.sequence("span", "last")))
     piece = F.concat("head", "body", F.lit(END + "\n"))
