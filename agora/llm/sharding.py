@@ -2,9 +2,11 @@
 
 Balanced label propagation: every linked document starts in a random shard,
 then documents move, round by round, to the shard that holds most of their
-neighbours, as long as that shard has room, until none can move. Documents without links fill up
-what room is left, large ones first, so the sizes end within about one small
-document of each other.
+neighbours, as long as that shard has room for them, until none can move. What leaves a
+shard in a round makes room in it, so full shards exchange documents. Groups that are
+together then and fit their shard stay there. The others are laid out group by group in
+what room is left, and documents without links, large ones first, fill up the rest, so
+the sizes end within about one small document of each other.
 """
 
 from __future__ import annotations
@@ -29,6 +31,28 @@ def _slices(df: DataFrame, near: str) -> DataFrame:
 
 SLICES = ["group_slice", "row_slice"]
 ORDER = ["group_order", "row_order", "node"]
+WORTH_A_ROUND = 0.01
+
+
+def _rooms(loads: dict[int, int], wishes: dict[tuple[int, int], int], quota: int) -> dict[int, float]:
+    """How much may move into each shard in one round.
+
+    ``wishes``: the sizes that would move, by shard and target. All shards start with
+    every wish granted. Those that would overflow grant less, so less leaves the others,
+    and so on until all fit.
+    """
+    wanted: dict[int, int] = {}
+    for (_, target), size in wishes.items():
+        wanted[target] = wanted.get(target, 0) + size
+    granted, change = dict.fromkeys(wanted, 1.0), 1.0
+    while change > 0.001:
+        change, leaving = 0.0, {}
+        for (shard, target), size in wishes.items():
+            leaving[shard] = leaving.get(shard, 0.0) + size * granted[target]
+        for target, size in wanted.items():
+            share = min(granted[target], max(0.0, (quota - loads.get(target, 0) + leaving.get(target, 0.0)) / size))
+            change, granted[target] = max(change, granted[target] - share), share
+    return {target: granted[target] * size for target, size in wanted.items()}
 
 
 def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, quota: int) -> DataFrame:
@@ -39,8 +63,8 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, quota: int
     on a tie) unless its own holds as many. Nodes with a neighbour of a smaller
     number and all others move in turn, and of two neighbours that would move at
     once only the lower number does. So each move puts more links inside shards,
-    and the turns end when neither kind has a move left. A shard takes as many
-    moves as its ``quota`` has room for.
+    and the turns end when neither kind has moves left for a hundredth of all sizes. A
+    shard takes as many moves as its ``quota`` has room for.
     """
     both = links.select(F.col("a").alias("node"), F.col("b").alias("other")).unionByName(
         links.select(F.col("b").alias("node"), F.col("a").alias("other"))
@@ -77,12 +101,15 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, quota: int
             .where(F.col("best.votes") > F.col("kept"))
             .select("node", (-F.col("best.shard")).alias("target"))
         )
-        room = labels.groupBy(F.col("shard").alias("target")).agg((F.lit(quota) - F.sum("size")).alias("room"))
+        wished = stored(_slices(labels.join(wishes, "node"), "near"), "moves")
+        loads = {r["shard"]: r["load"] for r in labels.groupBy("shard").agg(F.sum("size").alias("load")).collect()}
+        flows = wished.groupBy("shard", "target").agg(F.sum("size").alias("load")).collect()
+        rooms = _rooms(loads, {(r["shard"], r["target"]): r["load"] for r in flows}, quota)
+        room = F.get(F.array(*(F.lit(rooms.get(k, 0.0)) for k in range(shards))), F.col("target"))
         # A node too large for the room must not keep smaller ones behind it from moving.
-        fitting = labels.join(wishes, "node").join(room, "target").where("size <= room")
-        moves = stored(_slices(fitting, "near"), "moves")
+        moves = wished.withColumn("room", room).where("size <= room")
         turn += 1
-        if moves.isEmpty():
+        if sum(rooms.values()) <= WORTH_A_ROUND * sum(loads.values()) or moves.isEmpty():
             idle += 1
             continue
         idle = 0
@@ -104,16 +131,27 @@ def propagate_labels(nodes: DataFrame, links: DataFrame, shards: int, quota: int
     return labels.select("node", "size", "near", "shard")
 
 
-def _fill(rooms: list[float]) -> Column:
-    """The shard whose room, laid end to end, holds the middle of a row's own stretch."""
+def _fill(middle: Column, rooms: dict[int, float], share: float) -> Column:
+    """The shard in whose room ``middle`` lies, where a share of all rooms is laid end to end."""
     ends, total = [], 0.0
-    for room in rooms[:-1]:
-        total += room
+    for shard in range(len(rooms) - 1):
+        total += share * rooms[shard]
         ends.append(F.lit(total))
-    middle = F.col("before") + F.col("size") / 2
     return F.size(F.filter(F.array(*ends), lambda end: end <= middle)) if ends else F.lit(0)
 
 
+def _left(rooms: dict[int, float], placed: DataFrame) -> dict[int, float]:
+    """What is left of the rooms."""
+    loads = {r["shard"]: r["load"] for r in placed.groupBy("shard").agg(F.sum("size").alias("load")).collect()}
+    return {shard: max(room - loads.get(shard, 0), 0.0) for shard, room in rooms.items()}
+
+
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add its group's columns to each row, for the groups given; a large group's rows meet them in all 16 slices."""
+    slices = F.explode(F.sequence(F.lit(-8), F.lit(7))).alias("row_slice")
+    return rows.join(groups.select("*", slices), ["near", "row_slice"])
+
+
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:
     """``node`` and ``shard`` (0 to ``shards`` - 1) for every node.
 
@@ -129,36 +167,45 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFram
         return nodes.select("node", F.lit(0).alias("shard"))
     quota = -(-total // shards)
     linked = stored(_slices(propagate_labels(nodes, links, shards, quota), "near"), "linked")
-    kept = stored(
-        running_totals(linked, ["shard"], SLICES, ORDER, {"before": "size"})
-        .where(F.col("before") + F.col("size") <= quota)
-        .select("node", "size", "shard"),
-        "kept",
+    groups = (
+        linked.groupBy("near", "group_slice", "group_order")
+        .agg(F.sum("size").alias("group_size"), F.min("shard").alias("shard"), F.max("shard").alias("last_shard"))
+        .withColumn("whole", F.col("shard") == F.col("last_shard"))
     )
-    rest = nodes.join(kept.select("node"), "node", "left_anti").withColumns(
+    groups = stored(groups, "groups")
+    in_order = ["group_slice"], ["group_order", "near"], {"group_before": "group_size"}
+    settled = running_totals(groups.where("whole"), ["shard"], *in_order)
+    settled = stored(settled.where(F.col("group_before") + F.col("group_size") <= quota).select("near", "shard"), "settled")
+    kept = stored(_with_group(linked.drop("shard"), settled).select("node", "size", "shard"), "kept")
+    placed = kept.select("node", "shard")
+    rooms = _left(dict.fromkeys(range(shards), total / shards), kept)
+    loose = groups.join(settled, "near", "left_anti").withColumn("all", F.lit(0))
+    loose = stored(running_totals(loose, ["all"], *in_order).select("near", "group_before", "group_size"), "loose")
+    unplaced = loose.agg(F.sum("group_size")).first()[0] or 0
+    if unplaced:
+        share = unplaced / sum(rooms.values())
+        inside = running_totals(_with_group(linked, loose), ["near"], ["row_slice"], ["row_order", "node"], {"inside": "size"})
+        # Documents without links can even out what a group takes too much if it stays whole.
+        spare = min((1 - share) * room for room in rooms.values())
+        own = F.col("group_before") + F.col("inside") + F.col("size") / 2
+        middle = F.when(F.col("group_size") / 2 <= spare, F.col("group_before") + F.col("group_size") / 2).otherwise(own)
+        chosen = stored(inside.select("node", "size", _fill(middle, rooms, share).alias("shard")), "laid-out")
+        placed, rooms = placed.unionByName(chosen.select("node", "shard")), _left(rooms, chosen)
+    rest = nodes.join(linked.select("node"), "node", "left_anti").withColumns(
         {"small": (F.col("size") * count < total).cast("int"), "row_order": hash_order("node", seed=3)}
     )
     rest = rest.withColumn("row_slice", top_bits(F.col("row_order"), 10))
     rest = stored(
         running_totals(rest, ["small"], ["row_slice"], ["row_order", "node"], {"before": "size"}), "unplaced"
     )
-    loads = {r["shard"]: r["load"] for r in kept.groupBy("shard").agg(F.sum("size").alias("load")).collect()}
-    rooms = [total / shards - loads.get(k, 0) for k in range(shards)]
-    rooms = [max(room, 0.0) for room in rooms]
     parts = {r["small"]: r["load"] for r in rest.groupBy("small").agg(F.sum("size").alias("load")).collect()}
-    placed = kept.select("node", "shard")
-    large, small = parts.get(0, 0), parts.get(1, 0)
-    if large:
-        share = large / (large + small)
-        chosen = stored(
-            rest.where("small = 0").withColumn("shard", _fill([share * room for room in rooms])), "large"
-        )
-        placed = placed.unionByName(chosen.select("node", "shard"))
-        used = {r["shard"]: r["load"] for r in chosen.groupBy("shard").agg(F.sum("size").alias("load")).collect()}
-        rooms = [max(room - used.get(k, 0), 0.0) for k, room in enumerate(rooms)]
-    if small:
-        scale = small / sum(rooms) if sum(rooms) else 1.0
-        chosen = rest.where("small = 1").withColumn("shard", _fill([scale * room for room in rooms]))
+    for small in sorted(parts):
+        share = parts[small] / sum(rooms.values()) if small == 0 or sum(rooms.values()) else 1.0
+        middle = F.col("before") + F.col("size") / 2
+        chosen = rest.where(F.col("small") == small).withColumn("shard", _fill(middle, rooms, share))
+        if small == 0:
+            chosen = stored(chosen, "large")
+            rooms = _left(rooms, chosen)
         placed = placed.unionByName(chosen.select("node", "shard"))
     return placed
 
