@@ -20,6 +20,8 @@ from agora.llm.prefix import stored
 
 # Levels of the tree built at a time: a block of 256 neighbours is small enough for one row.
 BLOCK_LEVELS = 8
+# Leaves that meet their group's row in one task.
+SLICE_BITS = 12
 
 
 def as_text(digest: Column | str) -> Column:
@@ -132,8 +134,18 @@ def _tree(leaves: DataFrame) -> tuple[DataFrame, int]:
     return reduce(DataFrame.unionByName, built).withColumn("top", top).where("level <= top"), height
 
 
-def _paths(leaves: DataFrame) -> DataFrame:
-    """``item``, ``part``, ``proof`` and ``root`` of each leaf of each part's tree.
+def _beside_groups(leaves: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add the columns of ``groups`` to their leaves.
+
+    A group meets its leaves in slices, for each of which its row is repeated.
+    """
+    slices = F.sequence(F.lit(0).cast("long"), F.shiftright(F.col("n_leaves") - 1, SLICE_BITS))
+    repeated = groups.withColumn("slice", F.explode(slices)).drop("n_leaves")
+    return leaves.withColumn("slice", F.shiftright("place", SLICE_BITS)).join(repeated, ["part", "slice"])
+
+
+def _paths(leaves: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``part``, ``place``, ``item`` and ``proof`` of each leaf of each part's tree, and the trees' roots.
 
     Every node starts with the siblings at its own level, which lead to its parent. Then
     nodes look up the node that their siblings lead to and add its siblings to theirs, so
@@ -141,7 +153,7 @@ def _paths(leaves: DataFrame) -> DataFrame:
     little but the leaves is left after two rounds.
     """
     nodes, height = _tree(leaves)
-    roots = nodes.where("level = top").select("part", F.col("digest").alias("root"))
+    roots = nodes.where("level = top").select("part", "n_leaves", "digest")
     start = F.when(F.col("level") < F.col("top"), F.array("sibling")).otherwise(F.array())
     nodes = nodes.select("part", "level", "place", "item", start.alias("proof"))
     reach = 1
@@ -156,7 +168,7 @@ def _paths(leaves: DataFrame) -> DataFrame:
         proof = F.concat("proof", F.coalesce("rest", F.array()))
         nodes = stored(joined.select("part", "level", "place", "item", proof.alias("proof")), "paths")
         reach *= 2
-    return nodes.where("level = 0").join(roots, "part").select("part", "item", "proof", "root")
+    return nodes.where("level = 0").drop("level"), roots
 
 
 def prove(rows: DataFrame, group: str, order: list[str], leaf: str = "leaf") -> DataFrame:
@@ -173,10 +185,9 @@ def prove(rows: DataFrame, group: str, order: list[str], leaf: str = "leaf") ->
     part = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("-"))
     sort_keys = {f"key_{k}": F.col(c) for k, c in enumerate(order)}
     leaves = rows.select(part.alias("part"), *(c.alias(k) for k, c in sort_keys.items()), F.col(leaf).alias("digest"), F.struct("*").alias("item"))
-    low = _paths(_numbered(leaves, list(sort_keys)).drop(*sort_keys))
-    low = low.withColumnRenamed("root", "subroot")
-    tops = low.groupBy("part").agg(F.first("subroot").alias("digest"))
-    tops = tops.select(F.lit("").alias("part"), F.col("part").alias("key_0"), "digest", F.struct("part").alias("item"))
-    high = _paths(_numbered(tops, ["key_0"]).drop("key_0"))
-    high = high.select(F.col("item.part").alias("part"), F.col("proof").alias("rest"), "root")
-    return low.join(high, "part").select("item.*", "subroot", "root", F.concat("proof", "rest").alias("proof"))
+    low, subroots = _paths(_numbered(leaves, list(sort_keys)).drop(*sort_keys))
+    own = F.struct("part", "n_leaves", F.col("digest").alias("subroot"))
+    tops = subroots.select(F.lit("").alias("part"), F.col("part").alias("key_0"), "digest", own.alias("item"))
+    high, root = _paths(_numbered(tops, ["key_0"]).drop("key_0"))
+    high = _beside_groups(high, root.withColumnRenamed("digest", "root")).select("item.*", F.col("proof").alias("rest"), "root")
+    return _beside_groups(low, high).select("item.*", "subroot", "root", F.concat("proof", "rest").alias("proof"))
