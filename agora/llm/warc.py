@@ -19,6 +19,7 @@ VERSION = "WARC/1.1"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # Shorter pages are stored again: a revisit would not be smaller.
 LEAST_REVISITED = 100
+REVISIT_PARTS = 32
 HTML = "text/html; charset=utf-8"
 
 RECORD = (
@@ -258,6 +259,15 @@ def page_report(captured: DataFrame) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.col("response.refers_to").alias("refers_to_id"),
     )
-    stored_pages = pages.where("record_type = 'response'")
-    stored_pages = stored_pages.select(F.col("capture_id").alias("refers_to_id"), F.col("page_id").alias("refers_to"))
-    return pages.join(stored_pages, "refers_to_id", "left").drop("refers_to_id", "capture_id")
+    # A page may have any number of revisits, so each meets them in several parts.
+    part = F.pmod(F.xxhash64("capture_id"), F.lit(REVISIT_PARTS)).cast("int").alias("part")
+    revisits = pages.where("record_type = 'revisit'").select("*", part)
+    referred = revisits.select(F.col("refers_to_id").alias("capture_id")).distinct()
+    known = pages.join(referred, "capture_id", "left_semi").select(
+        F.col("capture_id").alias("refers_to_id"),
+        F.col("page_id").alias("refers_to"),
+        F.explode(F.sequence(F.lit(0), F.lit(REVISIT_PARTS - 1))).alias("part"),
+    )
+    found = revisits.join(known, ["refers_to_id", "part"], "left").drop("part")
+    others = pages.where("record_type = 'response'").withColumn("refers_to", F.lit(None).cast("long"))
+    return others.unionByName(found).drop("refers_to_id", "capture_id")
