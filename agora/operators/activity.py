@@ -265,3 +265,46 @@ def monthly_reply_times(forum: Forum, accuracy: int = 10_000) -> DataFrame:
         F.col("p")[0].cast("bigint").alias("p50_seconds"),
         F.col("p")[1].cast("bigint").alias("p90_seconds"),
     )
+
+
+def like_bursts(forum: Forum, minutes: int = 10) -> DataFrame:
+    """For every question, the most likes it drew within ``minutes``, when, and from how many users.
+
+    A window starts with a like and ends before the time ``minutes`` later; of equally
+    full ones the earliest counts. Time is cut into stretches as long as a window, each
+    sorted by itself together with the one after it. So every window lies within one
+    task's rows, and a question with most likes is spread over many tasks.
+    """
+    if minutes < 1:
+        raise ValueError(f"minutes must be at least 1, got {minutes!r}")
+    length = minutes * 60_000_000
+    likes = forum.distinct("question_likes", F.col("created_at").isNotNull())
+    at = F.unix_micros(F.col("created_at").cast("timestamp"))
+    likes = likes.select("question_id", "user_id", at.alias("at")).withColumn("stretch", F.floor(F.col("at") / length))
+    seen_in = F.explode(F.array("stretch", F.col("stretch") - 1))
+    ahead = Window.partitionBy("question_id", "seen").orderBy("at").rangeBetween(0, length - 1)
+    counted = likes.select("question_id", "at", "stretch", seen_in.alias("seen")).withColumn("n", F.count(F.lit(1)).over(ahead))
+    fullest = F.max(F.struct("n", (-F.col("at")).alias("before"))).alias("peak")
+    peaks = counted.where("seen = stretch").groupBy("question_id").agg(fullest)
+    peaks = peaks.select("question_id", F.col("peak.n").alias("peak_likes"), (-F.col("peak.before")).alias("start"))
+    first = F.floor(F.col("start") / length)
+    places = peaks.select("question_id", "peak_likes", "start", F.explode(F.array(first, first + 1)).alias("stretch"))
+    inside = likes.join(places, ["question_id", "stretch"]).where((F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + length))
+    return (
+        inside.groupBy("question_id", "peak_likes", "start")
+        .agg(F.count_distinct("user_id").alias("peak_users"))
+        .select("question_id", "peak_likes", F.timestamp_micros("start").alias("peak_start"), "peak_users")
+    )
+
+
+LIKE_BURSTS_SQL = """
+WITH l AS (SELECT DISTINCT id, question_id, user_id, created_at FROM question_likes WHERE created_at IS NOT NULL),
+c AS (SELECT question_id, created_at AS peak_start,
+             COUNT(*) OVER (PARTITION BY question_id ORDER BY created_at
+                            RANGE BETWEEN CURRENT ROW AND INTERVAL 599999999 MICROSECONDS FOLLOWING) AS peak_likes FROM l),
+p AS (SELECT * FROM c QUALIFY ROW_NUMBER() OVER (PARTITION BY question_id ORDER BY peak_likes DESC, peak_start) = 1)
+SELECT p.question_id, p.peak_likes, p.peak_start, COUNT(DISTINCT l.user_id) AS peak_users
+FROM p JOIN l ON l.question_id = p.question_id AND l.created_at >= p.peak_start
+             AND l.created_at < p.peak_start + INTERVAL 10 MINUTES
+GROUP BY ALL
+"""

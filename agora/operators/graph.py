@@ -202,3 +202,47 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_it
 def author_like_rank(forum: Forum) -> DataFrame:
     """Users ranked by the likes their questions draw, weighted by the likers' own rank."""
     return page_rank(like_graph(forum))
+
+
+def liker_triangles(forum: Forum) -> DataFrame:
+    """How many triangles each user forms with others, where a like links liker and author.
+
+    ``closeness``: the share of the pairs among a user's linked users that are linked too
+    (null with one link). Each link points from the user with fewer links to the one with
+    more, so even a user whom everybody is linked to has few links that point away, and
+    only those are paired: a triangle is found once, at its user with the fewest links.
+    """
+    likes = forum.likes.select("question_id", "user_id").distinct()
+    authors = forum.questions.select(F.col("id").alias("question_id"), "author_id")
+    pairs = likes.join(authors, "question_id").where("user_id <> author_id")
+    links = stored_table(
+        pairs.select(F.least("user_id", "author_id").alias("a"), F.greatest("user_id", "author_id").alias("b")).distinct(), "links"
+    )
+    ends = links.select(F.explode(F.array("a", "b")).alias("user_id"))
+    degrees = stored_table(ends.groupBy("user_id").agg(F.count(F.lit(1)).alias("links")), "degrees")
+    rank = F.struct("links", "user_id")
+    low = degrees.select(F.col("user_id").alias("a"), rank.alias("a_rank"))
+    high = degrees.select(F.col("user_id").alias("b"), rank.alias("b_rank"))
+    ranked = links.join(low, "a").join(high, "b")
+    fewer, more = F.least("a_rank", "b_rank"), F.greatest("a_rank", "b_rank")
+    pointed = stored_table(ranked.select(fewer["user_id"].alias("a"), more["user_id"].alias("b"), more.alias("b_rank")), "links")
+    other = pointed.select("a", F.col("b").alias("c"), F.col("b_rank").alias("c_rank"))
+    corners = pointed.join(other, "a").where("b_rank < c_rank").select("a", "b", "c")
+    closed = corners.join(pointed.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"])
+    counts = closed.select(F.explode(F.array("a", "b", "c")).alias("user_id")).groupBy("user_id").agg(F.count(F.lit(1)).alias("triangles"))
+    found = degrees.join(counts, "user_id", "left").withColumn("triangles", F.coalesce("triangles", F.lit(0).cast("long")))
+    around = F.col("links") * (F.col("links") - 1) / 2
+    return found.select("user_id", "links", "triangles", F.when(F.col("links") > 1, F.col("triangles") / around).alias("closeness"))
+
+
+LIKER_TRIANGLES_SQL = """
+WITH e AS (SELECT DISTINCT l.user_id AS a, q.author_id AS b FROM question_likes l JOIN questions q ON q.id = l.question_id
+           WHERE l.user_id <> q.author_id),
+n AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+d AS (SELECT a AS user_id, COUNT(*) AS links FROM n GROUP BY 1),
+t AS (SELECT x.a AS user_id, COUNT(*) AS triangles
+      FROM n x JOIN n y ON y.a = x.b JOIN n z ON z.a = y.b AND z.b = x.a WHERE x.b < y.b GROUP BY 1)
+SELECT user_id, links, COALESCE(triangles, 0) AS triangles,
+       CASE WHEN links > 1 THEN COALESCE(triangles, 0) / (links * (links - 1) / 2) END AS closeness
+FROM d LEFT JOIN t USING (user_id)
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.functions.asof import greatest_until
 from agora.functions.ids import with_sequential_ids
 from agora.operators.writes import next_id, resolve_by_name, save_rows
 
@@ -185,6 +186,42 @@ FROM v WINDOW w AS (PARTITION BY id ORDER BY turn, since, save_id)
 """
 
 
+def reply_question_revisions(replies: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The version of its question that each reply answered, and how many came later.
+
+    ``replies``: one row per id. ``revisions``: see :func:`question_revisions`. A reply
+    older than its question, or than every dated version, answers the first one. Replies
+    on unknown questions keep their row.
+    """
+    replies = replies.select(F.col("id").alias("reply_id"), "question_id", "created_at")
+    marks = revisions.where(F.col("valid_from").isNotNull())
+    marks = marks.select("question_id", F.col("valid_from").alias("created_at"), F.struct("revision", "title").alias("answered"))
+    first = F.min(F.struct("revision", "title")).alias("first")
+    counts = revisions.groupBy("question_id").agg(F.max("revision").alias("last"), first)
+    answered = greatest_until(replies, marks, "question_id", "created_at", "answered").join(counts, "question_id", "left")
+    found = answered.withColumn("answered", F.coalesce("answered", "first"))
+    return found.select(
+        "reply_id",
+        "question_id",
+        F.col("answered.revision").alias("revision"),
+        F.col("answered.title").alias("title"),
+        (F.col("last") - F.col("answered.revision")).alias("later_revisions"),
+    )
+
+
+REPLY_QUESTION_REVISIONS_SQL = f"""
+WITH v AS ({QUESTION_REVISIONS_SQL}),
+r AS (SELECT DISTINCT id, question_id, created_at FROM replies),
+n AS (SELECT question_id, MAX(revision) AS last FROM v GROUP BY 1),
+a AS (SELECT r.id AS reply_id, r.question_id, CASE WHEN n.last IS NOT NULL THEN COALESCE(MAX(v.revision), 1) END AS revision, n.last
+      FROM r LEFT JOIN n ON n.question_id = r.question_id
+      LEFT JOIN v ON v.question_id = r.question_id AND v.valid_from <= r.created_at
+      GROUP BY r.id, r.question_id, n.last)
+SELECT a.reply_id, a.question_id, a.revision, v.title, a.last - a.revision AS later_revisions
+FROM a LEFT JOIN v ON v.question_id = a.question_id AND v.revision = a.revision
+"""
+
+
 USER_SAVE_CHANGES_SQL = f"""
 WITH after AS ({APPLY_USER_SAVES_SQL})
 SELECT a.id AS user_id, CASE WHEN u.id IS NULL THEN 'insert' ELSE 'update' END AS change,

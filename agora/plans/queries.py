@@ -12,7 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.operators import activity, graph, lookups, metrics, quality, rankings, relations, serving, suggestions, threads
+from agora.operators import (
+    activity,
+    graph,
+    lookups,
+    metrics,
+    quality,
+    rankings,
+    relations,
+    saves,
+    serving,
+    suggestions,
+    threads,
+)
+from agora.sources.storage import stored_table
 from agora.sources.tables import Forum
 
 
@@ -328,3 +341,18 @@ def monthly_reply_times(spark: SparkSession, path: str) -> DataFrame:
 
 def similar_existing_questions(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     return suggestions.similar_existing_questions(_forum(spark, path), n)
+
+
+def like_bursts(spark: SparkSession, path: str, minutes: int = 10) -> DataFrame:
+    return activity.like_bursts(_forum(spark, path), minutes)
+
+
+def liker_triangles(spark: SparkSession, path: str) -> DataFrame:
+    return graph.liker_triangles(_forum(spark, path))
+
+
+def reply_question_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Which version of its question each reply answered, from the stored questions and the batch of edits."""
+    forum = _forum(spark, path)
+    history = saves.question_revisions(forum.questions, forum.table("question_saves"), forum.users)
+    return saves.reply_question_revisions(forum.distinct("replies"), stored_table(history, "revisions"))

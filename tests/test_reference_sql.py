@@ -6,7 +6,7 @@ and repeated keys. Rankings are compared in order; everything else as a bag.
 
 import pytest
 
-from agora.operators import activity, lookups, metrics, quality, rankings, relations
+from agora.operators import activity, graph, lookups, metrics, quality, rankings, relations, saves
 from agora.plans import queries as Q
 from compare import assert_same, duck
 
@@ -61,6 +61,14 @@ CASES = [
     ("monthly_user_retention", Q.monthly_user_retention, activity.MONTHLY_USER_RETENTION_SQL, False),
     ("question_first_reply", Q.question_first_reply, activity.QUESTION_FIRST_REPLY_SQL, False),
     ("like_count_percentiles", Q.like_count_percentiles, activity.LIKE_COUNT_PERCENTILES_SQL, False),
+    ("users_all", Q.users_all, lookups.USERS_ALL_SQL, False),
+    ("questions_all", Q.questions_all, lookups.QUESTIONS_ALL_SQL, False),
+    ("follows_all", Q.follows_all, lookups.FOLLOWS_ALL_SQL, False),
+    ("replies_all", Q.replies_all, lookups.REPLIES_ALL_SQL, False),
+    ("likes_all", Q.likes_all, lookups.LIKES_ALL_SQL, False),
+    ("like_bursts", Q.like_bursts, activity.LIKE_BURSTS_SQL, False),
+    ("liker_triangles", Q.liker_triangles, graph.LIKER_TRIANGLES_SQL, False),
+    ("reply_question_revisions", Q.reply_question_revisions, saves.REPLY_QUESTION_REVISIONS_SQL, False),
     ("question_follower_likes", Q.question_follower_likes, metrics.QUESTION_FOLLOWER_LIKES_SQL, False),
 ]
 

@@ -13,7 +13,7 @@ import pytest
 
 from agora.plans import queries as Q
 from compare import assert_same, duck
-from agora.operators import metrics, rankings, relations
+from agora.operators import activity, graph, metrics, rankings, relations
 
 SKEW_CONF = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -76,6 +76,8 @@ CASES = [
     (Q.top_authors_by_likes, rankings.TOP_AUTHORS_BY_LIKES_SQL, True),
     (Q.question_replies, relations.QUESTION_REPLIES_SQL, False),
     (Q.user_followed_questions, relations.USER_FOLLOWED_QUESTIONS_SQL, False),
+    (Q.like_bursts, activity.LIKE_BURSTS_SQL, False),
+    (Q.liker_triangles, graph.LIKER_TRIANGLES_SQL, False),
 ]
 
 
