@@ -22,6 +22,7 @@ from agora.operators import (
     relations,
     saves,
     serving,
+    sessions,
     suggestions,
     threads,
 )
@@ -356,3 +357,7 @@ def reply_question_revisions(spark: SparkSession, path: str) -> DataFrame:
     forum = _forum(spark, path)
     history = saves.question_revisions(forum.questions, forum.table("question_saves"), forum.users)
     return saves.reply_question_revisions(forum.distinct("replies"), stored_table(history, "revisions"))
+
+
+def user_sessions(spark: SparkSession, path: str) -> DataFrame:
+    return sessions.user_sessions(_forum(spark, path))
