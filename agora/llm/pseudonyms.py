@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import hmac
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 from datetime import date
@@ -26,6 +27,10 @@ DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
 UPPER = LOWER.upper()
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal()
+# A year of two digits is one of these hundred.
+FIRST_SHORT_YEAR = 1930
+MONTHS = "January February March April May June July August September October November December".split()
+MONTH = "|".join([*MONTHS, *(m[:3] for m in MONTHS)])
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -142,6 +147,9 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
     first, second, third = map(int, numbers)
     short = min(map(len, numbers)) == 1
     year_first = text[:4].isdigit()
+    short_year = not year_first and len(numbers[2]) == 2
+    if short_year:
+        third = FIRST_SHORT_YEAR + (third - FIRST_SHORT_YEAR) % 100
     month_first = not year_first and second > 12
     year, month, day = (first, second, third) if year_first else (third, second, first)
     if month_first:
@@ -156,19 +164,66 @@ def _date(text: str, key: bytes, back: bool) -> str | None:
         number = permute(number, LAST_DAY - FIRST_DAY, key, "date", back)
         new = date.fromordinal(FIRST_DAY + number)
         same_digits = (new.day > 9, new.month > 9) == (day > 9, month > 9)
-        if (new.day > 12 or not month_first) and (same_digits or not short):
+        same_years = not short_year or 0 <= new.year - FIRST_SHORT_YEAR < 100
+        if (new.day > 12 or not month_first) and (same_digits or not short) and same_years:
             break
     if year_first:
         parts = new.year, new.month, new.day
     else:
         parts = (new.month, new.day, new.year) if month_first else (new.day, new.month, new.year)
-    return _fill(text, "".join(f"{part:0{len(old)}d}" for part, old in zip(parts, numbers)))
+    return _fill(text, "".join(f"{part:0{len(old)}d}"[-len(old) :] for part, old in zip(parts, numbers)))
+
+
+def _worded_date(text: str, key: bytes, back: bool) -> str | None:
+    """A date with its month as a word; the day keeps its number of digits."""
+    word = re.search("[A-Z][a-z]+", text)[0]
+    day, year = re.findall(r"\d+", text)
+    names = MONTHS if word in MONTHS else [m[:3] for m in MONTHS]
+    try:
+        number = date(int(year), names.index(word) + 1, int(day)).toordinal() - FIRST_DAY
+    except ValueError:
+        return None
+    if not 0 <= number < LAST_DAY - FIRST_DAY:
+        return None
+    while True:
+        number = permute(number, LAST_DAY - FIRST_DAY, key, "date", back)
+        new = date.fromordinal(FIRST_DAY + number)
+        # "May" is both a name and its short form, so it only stands for itself.
+        if (new.day > 9) == (int(day) > 9) and (new.month == 5) == (word == "May"):
+            break
+    return _fill(text.replace(word, names[new.month - 1]), f"{new.day:0{len(day)}d}{new.year}")
+
+
+def _long_address(text: str, key: bytes, back: bool) -> str | None:
+    """An IPv6 address: its hexadecimal digits are permuted in place."""
+    digits = text.replace(":", "")
+    if len(digits) < 5 or (digits != digits.lower() and digits != digits.upper()):
+        return None
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    upper, value = digits != digits.lower(), int(digits, 16)
+    while True:
+        value = permute(value, 16 ** len(digits), key, "ipv6", back)
+        new = f"{value:0{len(digits)}x}"
+        if not upper or not new.isdigit():
+            break
+    left = iter(new.upper() if upper else new)
+    return re.sub("[^:]", lambda _: next(left), text)
+
+
+SPACED_PHONE = r"[2-9]\d{2} [2-9]\d{2} \d{4}"
 
 
 def _phone(text: str, key: bytes, back: bool) -> str | None:
     """The country code stays."""
     head = re.match(r"\+\d{1,3}(?=\D)|\+\d|", text)[0]
-    return head + _characters(text[len(head) :], key, "phone", back)
+    spaced, new = re.fullmatch(SPACED_PHONE, text), text[len(head) :]
+    while True:
+        new = _characters(new, key, "phone", back)
+        if not spaced or re.fullmatch(SPACED_PHONE, new):
+            return head + new
 
 
 def _email(text: str, key: bytes, back: bool) -> str | None:
@@ -189,39 +244,55 @@ def _social(text: str, key: bytes, back: bool) -> str | None:
 
 def _credential(text: str, key: bytes, back: bool) -> str | None:
     """The secret itself; the name before it, or a key's type, stays."""
-    head = re.match(r"AKIA|.*?[=:]\s*[\"']?", text)[0]
+    head = re.match(r"AKIA|(?i:bearer)\s+|.*?[=:]\s*[\"']?", text)[0]
     return head + _characters(text[len(head) :], key, "secret", back)
 
 
 # Format name, pattern, and the function that validates and permutes a match.
+NAMES = r"password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key"
 FORMATS: list[tuple[str, str, Callable[[str, bytes, bool], str | None]]] = [
+    (
+        # Comes first: a secret may hold anything, even what looks like an address.
+        "credential",
+        rf"(?<![\w-])(?:AKIA[A-Z0-9]{{16}}(?!\w)|(?i:bearer)[^\S\n]+[\w.~+/=-]{{16,}}"
+        rf"|[\w-]*(?i:{NAMES})[^\S\n]*[=:][^\S\n]*[\"']?[^\s\"'<>]{{8,}})",
+        _credential,
+    ),
     ("email", r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}(?![\w-])", _email),
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
+    ("ipv6", r"(?<![\w:.])(?=[^\s:]*:[^\s:]*:)[0-9A-Fa-f:]{6,39}(?![\w:])", _long_address),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)", _address),
     (
         "date",
         # After a plus sign, one digit and then two are the start of a phone number.
         r"(?<![\w.-])(?!(?<=\+)\d[.-]\d\d)"
-        r"(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4})(?!\d|[-.]\d)",
+        r"(?:\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4}|\d{1,2}/\d{1,2}/\d{2}(?!/))(?!\d|[-.]\d)",
         _date,
     ),
+    ("worded date", rf"(?<!\w)(?:(?:{MONTH}) \d{{1,2}},? \d{{4}}|\d{{1,2}} (?:{MONTH}) \d{{4}})(?!\w)", _worded_date),
     ("card", r"(?<![\w-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{4}([ -])\d{6}\2\d{5})(?![\w-])", _card),
     ("social", rf"(?<![\w-]){SOCIAL}(?![\w-])", _social),
     (
         "phone",
         r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-        r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
+        r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+        rf"|{SPACED_PHONE})(?!\w)",
         _phone,
     ),
-    (
-        "credential",
-        r"(?<!\w)(?:AKIA[A-Z0-9]{16}|(?:password|token|secret|api_key)\s{0,3}[=:]\s{0,3}[\"']?[\w+/-]{8,})(?!\w)",
-        _credential,
-    ),
 ]
 
 _PATTERNS = [(name, re.compile(pattern), swap) for name, pattern, swap in FORMATS]
-_ANY = re.compile(r"@|\d[\d .()/-]{5}|[A-Z]{2}\d\d|AKIA|(?:password|token|secret|api_key)\s*[=:]")
+# Whatever has none of these has no value of any format.
+_ANY = re.compile(rf"@|\d[\d .()/-]{{5}}|[A-Z]{{2}}\d\d|AKIA|[A-Fa-f\d]:[A-Fa-f\d:]|(?i:bearer\s|{NAMES})|(?:{MONTH}) \d")
+
+
+def _with_spans(text: str, spans: list[tuple[int, int, str]]) -> str:
+    """The text with its spans (start, end, new; in order) replaced, in one pass."""
+    out, at = [], 0
+    for start, end, new in spans:
+        out += [text[at:start], new]
+        at = end
+    return "".join([*out, text[at:]])
 
 
 def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
@@ -232,15 +303,11 @@ def pseudonymise(text: str, key: bytes, back: bool = False) -> tuple[str, int]:
     left = text
     for _, pattern, swap in _PATTERNS:
         new = [(*m.span(), value) for m in pattern.finditer(left) if (value := swap(m[0], key, back)) is not None]
-        for start, end, _ in new:
+        if new:
             # Later formats must not run into what is already taken.
-            left = left[:start] + "\0" * (end - start) + left[end:]
-        found += new
-    out, at = [], 0
-    for start, end, new in sorted(found):
-        out += [text[at:start], new]
-        at = end
-    return "".join([*out, text[at:]]), len(found)
+            left = _with_spans(left, [(start, end, "\0" * (end - start)) for start, end, _ in new])
+            found += new
+    return _with_spans(text, sorted(found)), len(found)
 
 
 def pseudonymise_documents(docs: DataFrame, key: bytes, back: bool = False) -> DataFrame:
@@ -248,7 +315,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes, back: bool = False) -> D
 
     ``docs``: ``doc_id`` and ``text``; other columns are not read; a null text stays
     null. Replaced are e-mail and IP addresses, phone, card, bank account and social
-    security numbers, dates from 1900 to 2099, passwords and access keys, if their
+    security numbers, dates from 1900 to 2099, passwords, tokens and access keys, if their
     check digits and ranges are valid. With ``back``, the same key restores the texts.
     """
 
