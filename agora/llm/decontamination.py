@@ -1,7 +1,8 @@
 """Find documents that contain benchmark items, also as edited copies.
 
-Every short word sequence of an item serves as a seed, so an edited copy is found
-by any sequence that the edits left whole. The text around each place where a seed
+An item's short word sequences serve as seeds, but for those that are far more frequent
+in the documents than its others. So an edited copy is found by any rare sequence that
+the edits left whole, and a common phrase alone joins no item to most documents. The text around each place where a seed
 occurs in a document is aligned word by word with the seed's items (Smith-Waterman),
 which scores copies with words changed, added or left out.
 """
@@ -22,6 +23,8 @@ from agora.llm.textbatch import PLAIN, Block, blocks, ngram_hashes
 SEED_WORDS = 3
 MIN_SCORE = 0.5
 SKETCH_BITS = 24
+# A sequence found in this many times as many passages as an item's median one is no seed of the item.
+COMMON = 100
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -127,13 +130,21 @@ def _score(min_score: float):
                 full = MATCH * len(item)
                 possible = MATCH * int(np.isin(item, passage).sum())
                 scores.append(align(item, passage) / full if possible >= min_score * full else 0.0)
-            names = ["doc_id", "row_key", "item_id", "first_word"]
+            names = ["doc_id", "row_key", "item_row", "first_word"]
             result = pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(scores)], [*names, "score"])
             yield result.filter(pa.array(np.array(scores) >= min_score))
 
     return run
 
 
+def _rare(seeds: DataFrame, met: DataFrame) -> DataFrame:
+    """The ``seeds`` without those that are much more frequent in ``met`` than the same item's others."""
+    counts = met.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    counted = stored(seeds.join(counts, "gram"), "seed-counts")
+    usual = counted.groupBy("item_row").agg(F.percentile_approx("n", 0.5).alias("usual"))
+    return counted.join(usual, "item_row").where(F.col("n") <= COMMON * F.col("usual")).select("item_row", "gram")
+
+
 def find_leaks(
     docs: DataFrame,
     items: DataFrame,
@@ -152,36 +163,29 @@ def find_leaks(
     Also returns ``row_key``, a hash of the document's id and text.
     """
     doc_type, item_type = (d.schema[c].dataType.simpleString() for d, c in ((docs, "doc_id"), (items, "item_id")))
-    words = stored(
-        items.select("item_id", F.lower("text").alias("text")).mapInArrow(
-            _item_grams(seed_words), f"item_id {item_type}, words array<long>, grams array<long>"
-        ),
-        "items",
+    words = items.select("item_id", F.lower("text").alias("text")).mapInArrow(
+        _item_grams(seed_words), f"item_id {item_type}, words array<long>, grams array<long>"
     )
-    words = words.where(F.size("grams") > 0)
+    # Ids may be null or repeat, so items are known by their rows.
+    words = stored(words.where(F.size("grams") > 0).withColumn("item_row", F.monotonically_increasing_id()), "items")
     length = F.size("words")
     longest, lengths = words.agg(F.max(length), F.collect_set(F.least(length, F.lit(seed_words)))).first()
-    seeds = stored(words.select("item_id", F.explode("grams").alias("gram")).distinct(), "seeds")
+    seeds = stored(words.select("item_row", F.explode("grams").alias("gram")).distinct(), "seeds")
     keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), F.lower("text").alias("text"))
     passages = keyed.mapInArrow(
         _passages(_known(seeds, sketch_bits), lengths or [seed_words], longest or 0),
         f"doc_id {doc_type}, row_key long, first_word long, passage array<long>, seeds array<long>",
     )
-    pairs = (
-        passages.withColumn("gram", F.explode("seeds"))
-        .drop("seeds")
-        .join(seeds, "gram")
-        .drop("gram")
-        .distinct()
-        .join(words.select("item_id", "words"), "item_id")
-    )
-    scored = pairs.mapInArrow(
-        _score(min_score), f"doc_id {doc_type}, row_key long, item_id {item_type}, first_word long, score double"
-    )
+    passages = stored(passages.withColumn("passage_id", F.monotonically_increasing_id()), "passages")
+    met = passages.select("passage_id", F.explode("seeds").alias("gram"))
+    keys = met.join(_rare(seeds, met), "gram").select("passage_id", "item_row").distinct()
+    pairs = keys.join(words.select("item_row", "words"), "item_row").join(passages.drop("seeds"), "passage_id")
+    scored = pairs.mapInArrow(_score(min_score), f"doc_id {doc_type}, row_key long, item_row long, first_word long, score double")
     best = F.max(F.struct("score", (-F.col("first_word")).alias("place")))
     return (
-        scored.groupBy("doc_id", "row_key", "item_id")
+        scored.groupBy("doc_id", "row_key", "item_row")
         .agg(best.alias("best"))
+        .join(words.select("item_row", "item_id"), "item_row")
         .select("doc_id", "item_id", "best.score", (-F.col("best.place")).alias("first_word"), "row_key")
     )
 
