@@ -14,7 +14,7 @@ state is partitioned by id across the shuffle partitions and spreads evenly.
 
 Running counts are kept by a streaming aggregation in ``update`` mode: each
 micro-batch emits only the keys whose counts changed, and ``foreachBatch``
-merges them into a versioned Parquet table (:mod:`agora.streaming.tables`).
+adds them to a table stored by parts (:mod:`agora.streaming.parts`).
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from agora.functions.columns import ranked_top_n, utc_day
 from agora.sources.schemas import SCHEMAS
 from agora.sources.storage import fresh_folder
 from agora.streaming import tables as vt
+from agora.streaming.parts import BATCH, Parts, newest_of_key
 
 
 MAX_FILES_PER_TRIGGER = 1000
@@ -107,24 +108,26 @@ def running_counts(counts: DataFrame, keys: list[str], work: str) -> DataFrame:
     """Maintain a table of running counts from a streaming aggregation.
 
     ``counts`` is a streaming aggregate keyed by ``keys``; in update mode each
-    batch carries the new totals of the keys it touched, which replace the
-    previous rows in the versioned table.
+    batch carries the new totals of the keys it touched. Only these are
+    written, and readers take the last total of each key.
     """
     spark = counts.sparkSession
-    table = f"{work}/table"
+    parts, last_total = Parts(spark, f"{work}/table"), newest_of_key(*keys)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        vt.merge_batch(spark, table, batch, keys, batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        if parts.newest() < batch_id:
+            parts.commit(batch_id, {"counts": batch}, {"counts": last_total})
 
     q = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", f"{work}/checkpoint")
-        .foreachBatch(merge)
+        .foreachBatch(add)
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return vt.read_latest(spark, table, counts.schema)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counts.schema)
+    return last_total(parts.rows("counts", schema, parts.newest())).drop(BATCH)
 
 
 def stream_question_like_counts(spark: SparkSession, path: str, work: str | None = None) -> DataFrame:

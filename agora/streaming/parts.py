@@ -71,11 +71,11 @@ class Parts:
         write_attempt(listed, f"{self.folder}/lists/batch={batch_id}")
 
 
-def newest_of_key(key: str) -> Callable[[DataFrame], DataFrame]:
+def newest_of_key(*key: str) -> Callable[[DataFrame], DataFrame]:
     """Keep the rows that the last batch with a key wrote for it."""
 
     def keep(rows: DataFrame) -> DataFrame:
-        last = F.max(BATCH).over(Window.partitionBy(key))
+        last = F.max(BATCH).over(Window.partitionBy(*key))
         return rows.withColumn("last_batch", last).where(F.col(BATCH) == F.col("last_batch")).drop("last_batch")
 
     return keep
