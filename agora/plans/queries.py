@@ -19,6 +19,7 @@ from agora.operators import (
     metrics,
     quality,
     rankings,
+    reach,
     relations,
     saves,
     serving,
@@ -361,3 +362,10 @@ def reply_question_revisions(spark: SparkSession, path: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, path: str) -> DataFrame:
     return sessions.user_sessions(_forum(spark, path))
+
+
+def question_reach_by_period(spark: SparkSession, path: str) -> DataFrame:
+    """Different followers of the questions of every span of months, from stored follower sets."""
+    forum = _forum(spark, path)
+    sets = stored_table(reach.follower_sets(forum), "follower_sets")
+    return reach.question_reach_by_period(forum.questions, sets)

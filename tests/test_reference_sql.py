@@ -6,7 +6,7 @@ and repeated keys. Rankings are compared in order; everything else as a bag.
 
 import pytest
 
-from agora.operators import activity, graph, lookups, metrics, quality, rankings, relations, saves, sessions
+from agora.operators import activity, graph, lookups, metrics, quality, rankings, reach, relations, saves, sessions
 from agora.plans import queries as Q
 from compare import assert_same, duck
 
@@ -67,6 +67,7 @@ CASES = [
     ("replies_all", Q.replies_all, lookups.REPLIES_ALL_SQL, False),
     ("likes_all", Q.likes_all, lookups.LIKES_ALL_SQL, False),
     ("user_sessions", Q.user_sessions, sessions.USER_SESSIONS_SQL, False),
+    ("question_reach_by_period", Q.question_reach_by_period, reach.QUESTION_REACH_BY_PERIOD_SQL, False),
     ("like_bursts", Q.like_bursts, activity.LIKE_BURSTS_SQL, False),
     ("liker_triangles", Q.liker_triangles, graph.LIKER_TRIANGLES_SQL, False),
     ("reply_question_revisions", Q.reply_question_revisions, saves.REPLY_QUESTION_REVISIONS_SQL, False),
