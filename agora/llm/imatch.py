@@ -2,10 +2,9 @@
 
 Terms that are very frequent or very rare in the corpus say little about a text or
 change with small edits, so only those in a band of document frequencies count. One
-hash over all of them would change with any of them. So each of several randomised
-lexicons, nested subsets that each keep half of the terms of the one before, gives a
-hash of its own: over the sorted terms of the smallest subset that still holds any
-term of the text. Edited copies keep many of these hashes.
+hash over all of them would change with any of them. So fixed random subsets of this
+lexicon each give a hash of their own, over the sorted terms that the text has in the
+subset. An edited copy keeps the hashes of the subsets that its edits don't touch.
 """
 
 from __future__ import annotations
@@ -15,10 +14,11 @@ from pyspark.sql import functions as F
 
 LEAST_SHARE, MOST_SHARE = 0.005, 0.05
 LEXICON_BITS = 18
-HASHES = 15
-_STEPS = 12
-_LOW = 50
-_IN_ONE_HASH = 5
+# How often the lexicon is divided at random: into how many subsets, and how many of these are used.
+# A text of a page has some three terms in a 32nd of the lexicon, a very long one in a 1024th.
+DIVISIONS = ((32, 32), (32, 32), (1024, 16))
+HASHES = sum(used for _, used in DIVISIONS)
+NO_TERMS = 42  # xxhash64 of an empty list
 
 
 def terms(text: str | Column) -> Column:
@@ -53,37 +53,36 @@ def _in_lexicon(term: Column, bits: Column) -> Column:
     return F.getbit(F.get(bits, place), term.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
-def _depth(term: Column, lexicon_number: int) -> Column:
-    """The smallest subset of a lexicon that holds a term: the lowest bit set among those that number it."""
-    shift = lexicon_number % _IN_ONE_HASH * _STEPS
-    own = F.shiftright(term, shift).bitwiseAND(F.lit((1 << _STEPS) - 1)).bitwiseOR(F.lit(1 << _STEPS))
-    return own.bitwiseAND(F.bitwise_not(own) + 1)
+def _with_borders(terms: str, turn: int) -> Column:
+    """Terms in a random order of their own for each division, with the least value of each subset among them.
 
-
-def _deepest_hash(terms: str, lexicon_number: int) -> Column:
-    """Hash of the terms in the smallest subset that holds any, in one pass over all of them.
-
-    Each term becomes a long with its subset in the upper bits and its hash in the
-    lower ``_LOW`` ones. A smaller subset wins; hashes from the same one are combined.
+    Subsets are equal ranges of all 64-bit values; where not all are used, one more border ends the last.
     """
+    subsets, used = DIVISIONS[turn]
+    borders = F.array(*(F.lit((k << 64) // subsets - (1 << 63)).cast("long") for k in range(min(used + 1, subsets))))
+    return F.sort_array(F.concat(F.transform(terms, lambda t: F.xxhash64(t, F.lit(turn))), borders))
+
 
-    def ranked(term: Column) -> Column:
-        low = term.bitwiseAND(F.lit((1 << _LOW) - 1))
-        return F.shiftleft(_depth(term, lexicon_number), _LOW).bitwiseOR(low)
+def _border_places(mixed: str, turn: int) -> Column:
+    """Positions of the borders, whose low bits are all zero, and of the end."""
+    subsets, used = DIVISIONS[turn]
+    low = F.lit((1 << 64) // subsets - 1)
+    places = F.array_compact(F.transform(mixed, lambda t, k: F.when(t.bitwiseAND(low) == 0, k + 1)))
+    return F.slice(F.concat(places, F.array(F.size(mixed) + 1)), 1, used + 1)
 
-    def step(found: Column, term: Column) -> Column:
-        both = found.bitwiseXOR(term)
-        upper = term.bitwiseAND(F.lit(-1 << _LOW))
-        return F.when(both < (1 << _LOW), both.bitwiseOR(upper)).otherwise(F.greatest(found, term))
 
-    return F.xxhash64(F.aggregate(F.transform(terms, ranked), F.lit(0).cast("long"), step))
+def _range_hashes(mixed: str, places: str) -> Column:
+    """A hash for each subset: of the sorted terms between its border and the next."""
+    ends = F.slice(places, 2, F.size(places))
+    starts = F.slice(places, 1, F.size(places) - 1)
+    return F.zip_with(starts, ends, lambda a, b: F.xxhash64(F.slice(mixed, a + 1, b - a - 1)))
 
 
 def fingerprints(docs: DataFrame, bits: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add, for each text column in ``columns``, its fingerprint under the given name.
 
-    ``bits``: a :func:`lexicon`. A fingerprint is an array of 15 hashes (longs). A
-    text with no term in the lexicon uses all its terms; texts without terms (null and
+    ``bits``: a :func:`lexicon`. A fingerprint is an array of ``HASHES`` longs. A text
+    with no term in the lexicon uses all its terms; texts without terms (null and
     empty ones too) all have the same fingerprint.
     """
     known = docs.withColumn("__bits", bits.scalar())
@@ -91,21 +90,27 @@ def fingerprints(docs: DataFrame, bits: DataFrame, columns: dict[str, str]) -> D
         known = known.withColumn(f"__all{k}", terms(text))
         known = known.withColumn(f"__band{k}", F.filter(f"__all{k}", lambda t: _in_lexicon(t, F.col("__bits"))))
     for k in range(len(columns)):
-        used = F.when(F.size(f"__band{k}") > 0, F.col(f"__band{k}")).otherwise(F.col(f"__all{k}"))
-        known = known.withColumn(f"__0_{k}", F.array_sort(used))
-    for turn in range(1, HASHES // _IN_ONE_HASH):
-        for k in range(len(columns)):
-            known = known.withColumn(f"__{turn}_{k}", F.transform(f"__{turn - 1}_{k}", lambda t: F.xxhash64(t)))
-    result = {
-        name: F.array(*(_deepest_hash(f"__{n // _IN_ONE_HASH}_{k}", n) for n in range(HASHES)))
+        known = known.withColumn(f"__0_{k}", F.when(F.size(f"__band{k}") > 0, F.col(f"__band{k}")).otherwise(F.col(f"__all{k}")))
+    texts = [(turn, k) for turn in range(len(DIVISIONS)) for k in range(len(columns))]
+    for turn, k in texts:
+        known = known.withColumn(f"__mixed{turn}_{k}", _with_borders(f"__0_{k}", turn))
+    for turn, k in texts:
+        known = known.withColumn(f"__places{turn}_{k}", _border_places(f"__mixed{turn}_{k}", turn))
+    made = {
+        name: F.concat(*(_range_hashes(f"__mixed{turn}_{k}", f"__places{turn}_{k}") for turn in range(len(DIVISIONS))))
         for k, name in enumerate(columns.values())
     }
-    return known.select(*docs.columns, *(c.alias(name) for name, c in result.items()))
+    return known.select(*docs.columns, *(c.alias(name) for name, c in made.items()))
 
 
 def likeness(one: str, other: str) -> Column:
-    """The share of hashes that two fingerprints have in common, from 0 to 1."""
-    return F.size(F.filter(F.zip_with(one, other, lambda a, b: a == b), lambda same: same)) / F.lit(HASHES)
+    """The share of hashes that two fingerprints have in common, from 0 to 1.
+
+    Subsets in which neither text has a term don't count; two texts without terms are alike.
+    """
+    told = F.filter(F.arrays_zip(F.col(one).alias("a"), F.col(other).alias("b")), lambda h: (h["a"] != NO_TERMS) | (h["b"] != NO_TERMS))
+    same = F.size(F.filter(told, lambda h: h["a"] == h["b"]))
+    return F.when(F.size(told) == 0, 1.0).otherwise(same / F.size(told))
 
 
 def as_text(fingerprint: str) -> Column:

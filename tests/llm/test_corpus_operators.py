@@ -293,7 +293,9 @@ def test_edited_texts_keep_part_of_their_fingerprint(spark, empty):
     made = imatch.fingerprints(docs, imatch.lexicon(docs), {"text": "a", "edited": "b", "other": "c"})
     got = {r[0]: r[1:] for r in made.select("doc_id", imatch.likeness("a", "b"), imatch.likeness("a", "c")).collect()}
     assert got[900] == got[901] == (1.0, 1.0)
-    assert sum(got[k][0] for k in range(300)) / 300 > 0.5 and sum(got[k][1] for k in range(300)) / 300 < 0.1
+    # A sixth of the terms changed: a subset with three terms stays as it is about once in three times.
+    assert sum(got[k][0] for k in range(300)) / 300 > 0.25 and sum(got[k][1] for k in range(300)) / 300 < 0.01
+    assert all(got[k][0] > got[k][1] for k in range(300))
     assert imatch.fingerprints(empty, imatch.lexicon(empty), {"text": "f"}).count() == 0
 
 
