@@ -84,3 +84,8 @@ def folded_name(c: Column | str) -> Column:
     c = F.col(c) if isinstance(c, str) else c
     folded = F.pandas_udf(_make_fold(WHITE_SPACE), T.StringType())(_beyond_ascii(c))
     return F.coalesce(folded, F.lower(F.btrim(c, F.lit("\t\n\x0b\x0c\r "))))
+
+
+def words(c: Column | str) -> Column:
+    """The words of a text in order: its runs of letters, marks and numbers, whatever their case."""
+    return F.regexp_extract_all(folded_name(c), F.lit(r"([\p{L}\p{M}\p{N}]+)"), 1)

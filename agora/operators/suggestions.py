@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.ranking import top_k_per_group
-from agora.functions.text import folded_name
+from agora.functions.text import words
 from agora.sources.storage import stored_table
 from agora.sources.tables import Forum
 
@@ -17,8 +17,8 @@ _SLACK = 2e-6
 
 
 def title_words(title: str) -> Column:
-    """The distinct words of a title, sorted: runs of letters, marks and numbers, whatever their case."""
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(folded_name(title), F.lit(r"([\p{L}\p{M}\p{N}]+)"), 1)))
+    """The distinct words of a title, sorted."""
+    return F.array_sort(F.array_distinct(words(title)))
 
 
 def _weighed(titles: DataFrame, weights: DataFrame, default: float) -> DataFrame:
@@ -64,8 +64,8 @@ def similar_existing_questions(forum: Forum, n: int = 5) -> DataFrame:
     titles = forum.questions.select("id", title_words("title").alias("words")).where(F.size("words") > 0)
     titles = top_k_per_group(titles, ["words"], [F.asc("id")], n, salt_by=["id"])
     sets = titles.groupBy("words").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    words = forum.questions.select(F.explode(title_words("title")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("d"))
-    weights = words.withColumn("w", F.log(F.lit(float(total)) / F.col("d")))
+    counts = forum.questions.select(F.explode(title_words("title")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    weights = counts.withColumn("w", F.log(F.lit(float(total)) / F.col("d")))
     highest = math.log(max(total, 1))
     old = stored_table(_weighed(sets, weights, highest).drop("terms"), "titles")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +10,10 @@ from pyspark.sql import functions as F
 from agora.operators.erasure import dependent_rows
 from agora.operators.quality import orphan_rows
 from agora.sources.schemas import SCHEMAS
-from agora.sources.storage import fresh_folder, stored_table, write_snapshot
+from agora.sources.storage import data_files, fresh_folder, stored_table, write_snapshot
 from agora.sources.tables import Forum
 
 
-def _files(placed: DataFrame) -> set[str]:
-    """The data files that hold any of the rows: a list as long as Spark's own of the table."""
-    return {unquote(r["file_path"]) for r in placed.select("file_path").distinct().collect()}
-
-
 def _read(spark: SparkSession, table: str, files: list[str]) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[table])
     return reader.parquet(*files) if files else spark.createDataFrame([], SCHEMAS[table])
@@ -49,8 +43,8 @@ def erase_users(spark: SparkSession, path: str | Forum, requests: DataFrame, out
     for table, ids in dependent_rows(forum, requests).items():
         ids = stored_table(ids, "erased")
         placed = forum.table(table).select("id", "_metadata.file_path")
-        hit = _files(placed.join(ids, "id", "left_semi"))
-        files = sorted(_files(placed) - hit)
+        hit = data_files(placed.join(ids, "id", "left_semi"))
+        files = sorted(data_files(placed) - hit)
         if hit:
             _read(spark, table, sorted(hit)).join(ids, "id", "left_anti").write.parquet(f"{out}/{table}")
             files.append(f"{out}/{table}")

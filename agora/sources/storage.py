@@ -9,6 +9,7 @@ session that has none uses its warehouse location, which is shared as well.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +69,11 @@ def stored_table(df: DataFrame, kind: str) -> DataFrame:
     return write_snapshot(df, fresh_folder(df.sparkSession, kind))
 
 
+def data_files(placed: DataFrame) -> set[str]:
+    """The files that ``file_path`` names, each once: a list as long as Spark's own of the table."""
+    return {unquote(r["file_path"]) for r in placed.select("file_path").distinct().collect()}
+
+
 def _only_if_missing(error: AnalysisException) -> None:
     """Let every error pass on except that a path does not exist."""
     if error.getCondition() != "PATH_NOT_FOUND":
