@@ -11,12 +11,17 @@ the sizes end within about one small document of each other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.llm.prefix import hash_order, running_totals, stored, top_bits
 
 
+SHARD_COLUMNS = ("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
 def _slices(df: DataFrame, near: str) -> DataFrame:
     """Order columns that keep the followers of one document close together, but in several slices."""
     return df.withColumns(
@@ -210,10 +215,11 @@ def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFram
     return placed
 
 
-def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, carry: Sequence[str] = ()) -> DataFrame:
     """Put documents into shards of nearly equal bytes, equal texts together.
 
-    ``docs``: ``doc_id`` and ``text``; other columns are not read. A document's
+    ``docs``: ``doc_id``, ``text`` and the columns named in ``carry``, which are put
+    last in the result unless it has a column of that name; others are not read. A document's
     size is its UTF-8 bytes plus 1, so empty and null texts (taken as equal)
     count too; rows that repeat are documents of their own. Each copy of a text
     is linked to its first copy. Returns ``doc_id``, ``size``, ``text_crc32``,
@@ -221,6 +227,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     ``slot`` (place within the shard, from 0 without gaps) and ``grown_shard``
     (null: one more shard would move documents between all of them).
     """
+    carried = [c for c in carry if c.lower() not in SHARD_COLUMNS]
     text = F.coalesce("text", F.lit(""))
     rows = stored(
         docs.select(
@@ -229,6 +236,7 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.xxhash64(text).alias("text_hash"),
+            *(F.col(c).alias(f"__{c}") for c in carried),
         ),
         "documents",
     )
@@ -246,4 +254,5 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.col("shard").cast("int").alias("shard"),
         F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
+        *(F.col(f"__{c}").alias(c) for c in carried),
     )
