@@ -34,8 +34,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign each document a place in one of eight shards of equal bytes."""
-    return sharding.shard_documents(docs, shards=8)
+    """Put each document, with its columns, in a place in one of eight shards of equal bytes."""
+    return sharding.shard_documents(docs, shards=8, carry=docs.columns)
 
 
 STAGES = [
