@@ -152,9 +152,13 @@ def _left(rooms: dict[int, float], placed: DataFrame) -> dict[int, float]:
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add its group's columns to each row, for the groups given; a large group's rows meet them in all 16 slices."""
+    """Add its group's columns to each row, for the groups given; a large group's rows meet them in all 16 slices.
+
+    Spark takes the groups for as small as they are before they are repeated for each
+    slice, so it is told to sort both sides instead of sending one to every task.
+    """
     slices = F.explode(F.sequence(F.lit(-8), F.lit(7))).alias("row_slice")
-    return rows.join(groups.select("*", slices), ["near", "row_slice"])
+    return rows.join(groups.select("*", slices).hint("merge"), ["near", "row_slice"])
 
 
 def balanced_shards(nodes: DataFrame, links: DataFrame, shards: int) -> DataFrame:

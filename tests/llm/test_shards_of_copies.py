@@ -34,3 +34,12 @@ def test_a_group_of_a_third_and_long_texts(spark):
         sizes[r["shard"]] += r["size"]
     assert max(sizes.values()) - min(sizes.values()) <= 2 * 10
     assert [t for t, s in shards.items() if len(s) > 1 and t != "same"] == []
+
+
+def test_groups_repeated_for_slices_are_not_sent_to_every_task(spark, capsys):
+    rows = spark.range(100).selectExpr("id AS node", "id AS near", "cast(id % 16 - 8 AS int) AS row_slice")
+    groups = spark.range(100).selectExpr("id AS near", "cast(id % 8 AS int) AS shard")
+    joined = sharding._with_group(rows, groups)
+    joined.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert joined.count() == 100
