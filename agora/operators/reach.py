@@ -1,13 +1,12 @@
 """How many different users questions reach, from stored sets of their followers.
 
-A question's followers are kept as bitmaps, one for each range of 32,768 user ids in
-which it has any. Bitmaps of any questions can be joined to that of all of them, so
-distinct users are counted exactly and without reading follows again.
+Each question's followers are stored once, whatever the number of follows, so the
+different users that any questions reach are counted without reading follows again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.columns import utc_month
@@ -15,27 +14,16 @@ from agora.sources.tables import Forum
 
 
 def follower_sets(forum: Forum) -> DataFrame:
-    """``question_id``, ``id_range`` and ``followers`` (a bitmap) for every followed question."""
-    user = F.col("user_id")
-    follows = forum.follows.select("question_id", F.bitmap_bucket_number(user).alias("id_range"), F.bitmap_bit_position(user).alias("bit"))
-    return follows.groupBy("question_id", "id_range").agg(F.bitmap_construct_agg("bit").alias("followers"))
-
-
-def joined_sets(sets: DataFrame, *by: str) -> DataFrame:
-    """The followers of all questions with equal ``by``, as sets again."""
-    return sets.groupBy(*by, "id_range").agg(F.bitmap_or_agg("followers").alias("followers"))
-
-
-def set_sizes(sets: DataFrame, *by: str) -> DataFrame:
-    """The exact number of different ``followers`` for each ``by``."""
-    return joined_sets(sets, *by).groupBy(*by).agg(F.sum(F.bitmap_count("followers")).alias("followers"))
+    """``question_id`` and ``user_id`` of every follower of every question, each pair once."""
+    return forum.follows.where(F.col("user_id").isNotNull()).select("question_id", "user_id").distinct()
 
 
 def question_reach_by_period(questions: DataFrame, sets: DataFrame) -> DataFrame:
     """Questions and their different followers for every span of months that begins and ends with a question.
 
-    ``sets``: see :func:`follower_sets`. They are joined by month first, so that spans are
-    made of a few rows for each month.
+    ``sets``: see :func:`follower_sets`. In a span, a user is counted at the first month with
+    a question that they follow. That month is the first for all spans that begin after the
+    user's month before it, so users are counted once by these two months, for all spans.
     """
     dated = questions.where(F.col("created_at").isNotNull()).select(F.col("id").alias("question_id"), utc_month("created_at").alias("month"))
     counts = dated.groupBy("month").agg(F.count(F.lit(1)).alias("questions"))
@@ -44,13 +32,17 @@ def question_reach_by_period(questions: DataFrame, sets: DataFrame) -> DataFrame
     span = ["first_month", "last_month"]
 
     def in_spans(rows: DataFrame) -> DataFrame:
-        begun = rows.withColumn("first_month", F.explode(F.filter(months, lambda m: m <= F.col("month"))))
+        """Repeat rows for each span with their ``month`` that begins after the month ``before``, if they have one."""
+        begins = F.filter(months, lambda m: (m <= F.col("month")) & (F.col("before").isNull() | (m > F.col("before"))))
+        begun = rows.withColumn("first_month", F.explode(begins))
         return begun.withColumn("last_month", F.explode(F.filter(months, lambda m: m >= F.col("month"))))
 
-    monthly = joined_sets(sets.join(dated, "question_id"), "month")
-    totals = in_spans(counts).groupBy(*span).agg(F.sum("questions").alias("questions"))
-    reached = totals.join(set_sizes(in_spans(monthly), *span), span, "left")
-    return reached.select(*span, "questions", F.coalesce("followers", F.lit(0).cast("long")).alias("followers"))
+    reached = sets.join(dated, "question_id").select("user_id", "month").distinct()
+    before = F.lag("month").over(Window.partitionBy("user_id").orderBy("month"))
+    users = reached.withColumn("before", before).groupBy("before", "month").agg(F.count(F.lit(1)).alias("followers"))
+    asked = in_spans(counts.withColumn("before", F.lit(None).cast("date"))).groupBy(*span).agg(F.sum("questions").alias("questions"))
+    found = asked.join(in_spans(users).groupBy(*span).agg(F.sum("followers").alias("followers")), span, "left")
+    return found.select(*span, "questions", F.coalesce("followers", F.lit(0).cast("long")).alias("followers"))
 
 
 QUESTION_REACH_BY_PERIOD_SQL = """
