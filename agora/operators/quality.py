@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from agora.functions.text import code_points, has_outer_space, is_blank, is_nfc
 from agora.sources.schemas import FOREIGN_KEYS, FORUM_TABLES, MAX_LENGTHS, NOT_NULL, PRIMARY_KEYS
+from agora.sources.storage import stored_table
 from agora.sources.tables import Forum
 
 AUDIT_COLUMNS = ["table_name", "column_name", "violations"]
@@ -115,13 +116,18 @@ CHECK_LENGTHS_SQL = "\nUNION ALL ".join(
 def orphan_rows(forum: Forum) -> DataFrame:
     """Quarantine list: one row per (table, row id, column) whose reference dangles.
 
-    The dangling values are found first from distinct values (small), then
-    matched back to rows; adaptive execution broadcasts that set when it is
-    measured small at run time.
+    The dangling values are found first, each once, and stored. Then their number is known
+    before they are matched back to rows, so while they are few, they go to the rows, and
+    the rows of a value that very many refer to stay where they are.
     """
+    dangling = [
+        _dangling_values(forum, t, c, target).select(F.lit(t).alias("t"), F.lit(c).alias("c"), "v")
+        for t, c, target in FOREIGN_KEYS
+    ]
+    dangling = stored_table(_union(dangling), "dangling")
     frames = []
-    for t, c, target in FOREIGN_KEYS:
-        missing = _dangling_values(forum, t, c, target).select("v")
+    for t, c, _ in FOREIGN_KEYS:
+        missing = dangling.where((F.col("t") == t) & (F.col("c") == c)).select("v")
         rows = forum.table(t).select(F.col("id").alias("row_id"), F.col(c).alias("missing_id"))
         hit = rows.join(missing, rows["missing_id"] == missing["v"], "left_semi")
         frames.append(
