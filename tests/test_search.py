@@ -7,6 +7,7 @@ import unicodedata
 from pyspark.sql import functions as F
 
 from agora.functions.text import words
+from agora.plans import search
 from agora.plans.search import search_posts, write_search_index
 from agora.sources.storage import data_files
 from agora.sources.tables import Forum
@@ -75,3 +76,15 @@ def test_a_search_opens_few_files(spark, sf001):
     assert found.count() >= 1
     read = {os.path.basename(f) for f in found.inputFiles() if "/words/" in f}
     assert read == {os.path.basename(f) for f in of_word}
+
+
+def test_only_places_with_three_right_words_are_looked_at(spark):
+    # Made-up texts: each word is in all of them, the phrase in one.
+    texts = ["one two three", "two one three", "three two one", "one three two"] * 10 + ["so one two three four"]
+    replies = spark.createDataFrame(list(enumerate(texts[9:])), "id bigint, body string")
+    questions = spark.createDataFrame([], "id bigint, title string, body string")
+    index = write_search_index(spark, Forum.of(spark, questions=questions, replies=replies))
+    placed = spark.read.schema(search._INDEX).parquet(f"{index}/words")
+    runs = search._runs(spark.createDataFrame([(1, ["so", "one", "two", "three", "four"])], "phrase_id long, phrase array<string>"))
+    found = search._places(placed, runs, search._RUN).select("post_id", "start").collect()
+    assert [tuple(r) for r in found] == [(31, 0)] * 2
