@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agora.functions.ranking import top_k_per_group
@@ -12,7 +12,8 @@ from agora.functions.text import words
 from agora.sources.storage import stored_table
 from agora.sources.tables import Forum
 
-PROBES = 20
+# A word is rare if at most so many titles have it, or at most this share of them.
+RARE_TITLES, RARE_SHARE = 10, 0.01
 _SLACK = 2e-6
 
 
@@ -21,27 +22,55 @@ def title_words(title: str) -> Column:
     return F.array_sort(F.array_distinct(words(title)))
 
 
-def _weighed(titles: DataFrame, weights: DataFrame, default: float) -> DataFrame:
-    """Add ``terms``, each word with its weight and the questions it is in, heaviest first, and ``weight``, their sum."""
-    terms = titles.select("words", F.explode("words").alias("word")).join(weights, "word", "left")
-    term = F.struct((-F.coalesce("w", F.lit(default))).alias("minus"), "word", F.coalesce("d", F.lit(0)).alias("d"))
-    terms = terms.groupBy("words").agg(F.array_sort(F.collect_list(term)).alias("terms"))
-    return titles.join(terms, "words").withColumn("weight", _total("terms"))
-
-
 def _total(terms: Column | str) -> Column:
     return F.aggregate(terms, F.lit(0.0), lambda total, t: total - t["minus"])
 
 
+def _words_of(terms: Column) -> Column:
+    return F.transform(terms, lambda t: t["word"])
+
+
+def _weighed(titles: DataFrame, key: str, weights: DataFrame, default: float) -> DataFrame:
+    """``key``, ``terms`` (each word with its weight, heaviest first), ``weight`` (their sum), ``rare`` and ``common`` words."""
+    terms = titles.select(key, F.explode("words").alias("word")).join(weights, "word", "left")
+    term = F.struct((-F.coalesce("w", F.lit(default))).alias("minus"), "word", F.coalesce("rare", F.lit(True)).alias("rare"))
+    terms = terms.groupBy(key).agg(F.array_sort(F.collect_list(term)).alias("terms")).withColumn("weight", _total("terms"))
+    rare, common = F.filter("terms", lambda t: t["rare"]), F.filter("terms", lambda t: ~t["rare"])
+    return terms.withColumn("rare", _words_of(rare)).withColumn("common", _words_of(common))
+
+
+def _pairs(items: str) -> Column:
+    """Every two items of an array, in its order."""
+    return F.flatten(
+        F.transform(items, lambda a, k: F.transform(F.slice(items, k + 2, F.size(items)), lambda b: F.array(a, b)))
+    )
+
+
+def _contenders(titles: DataFrame, block: list[str], n: int) -> DataFrame:
+    """Leave out titles for which ``n`` others of their block are no heavier and have smaller ids.
+
+    The others are dealt into ``n`` hands by id, and each hand must hold such a title.
+    """
+    by_id = Window.partitionBy(*block).orderBy("id")
+    dealt = titles.withColumn("hand", F.row_number().over(by_id) % n)
+    before = by_id.rowsBetween(Window.unboundedPreceding, -1)
+    lightest = [F.coalesce(F.min(F.when(F.col("hand") == k, F.col("weight"))).over(before), F.lit(math.inf)) for k in range(n)]
+    return dealt.withColumn("limit", F.array_max(F.array(*lightest))).where("weight < limit").drop("hand", "limit")
+
+
 def _matches(new: DataFrame, old: DataFrame) -> DataFrame:
-    """``new_words``, ``ids``, ``similarity`` of the titles that share a word in ``probes``, each pair once."""
-    probes = new.select("new_words", "new_terms", "new_weight", F.explode("probes").alias("word"))
-    titles = old.select("words", "ids", "weight", F.explode("words").alias("word"))
+    """``new_words``, ``id``, ``similarity`` of the titles that meet by a key, each pair once; none below ``least``.
+
+    A pair counts at the key that is made of its first two rare words in common, or of
+    the only one, or of none.
+    """
     shared = F.filter("new_terms", lambda t: F.array_contains("words", t["word"]))
-    pairs = probes.join(titles, "word").withColumn("shared", shared).where(F.get("shared", F.lit(0))["word"] == F.col("word"))
+    pairs = new.withColumn("key", F.explode("keys")).join(old, "key").withColumn("shared", shared)
+    met = F.slice(_words_of(F.filter("shared", lambda t: t["rare"])), 1, 2)
     both = _total("shared")
-    pairs = pairs.where(both > 0)
-    return pairs.select("new_words", "ids", F.round(both / (F.col("new_weight") + F.col("weight") - both), 6).alias("similarity"))
+    similarity = F.round(both / (F.col("new_weight") + F.col("weight") - both), 6)
+    pairs = pairs.where((met == F.col("key")) & (both > 0)).withColumn("similarity", similarity)
+    return pairs.where("similarity >= least").select("new_words", "id", "similarity")
 
 
 def similar_existing_questions(forum: Forum, n: int = 5) -> DataFrame:
@@ -52,45 +81,54 @@ def similar_existing_questions(forum: Forum, n: int = 5) -> DataFrame:
     the weight of their common words over that of all their words. Titles that share
     no word of any weight are never suggested. Ties go to the smaller question id.
 
-    Exact without comparing titles that share only common words. Titles of the same
-    words are compared once. The rarest words of a new title find some similar
-    ones first. A title can only beat the ``n``-th of these if its heaviest common word
-    comes early enough in the new title for the words from there on to outweigh it,
-    so only those words are looked up.
+    Exact without comparing all titles that share a word. Those with two rare words in
+    common are few, and all are compared. The others with the same rare word (or none)
+    and the same frequent words form a block: they differ for a new title only by the
+    weight of their other words, so the lightest of each block stand for it. The ``n``
+    lightest give a first bound, and only titles that reach it are ranked.
     """
     if int(n) < 1:
         raise ValueError(f"n must be positive, got {n!r}")
     total = forum.questions.count()
     titles = forum.questions.select("id", title_words("title").alias("words")).where(F.size("words") > 0)
-    titles = top_k_per_group(titles, ["words"], [F.asc("id")], n, salt_by=["id"])
-    sets = titles.groupBy("words").agg(F.array_sort(F.collect_list("id")).alias("ids"))
-    counts = forum.questions.select(F.explode(title_words("title")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("d"))
-    weights = counts.withColumn("w", F.log(F.lit(float(total)) / F.col("d")))
+    titles = stored_table(titles, "titles")
+    counts = titles.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("d"))
+    rare = F.col("d") <= max(RARE_TITLES, RARE_SHARE * total)
+    weights = counts.select("word", F.log(F.lit(float(total)) / F.col("d")).alias("w"), rare.alias("rare"))
+    weights = stored_table(weights, "weights")
     highest = math.log(max(total, 1))
-    old = stored_table(_weighed(sets, weights, highest).drop("terms"), "titles")
+    titles = top_k_per_group(titles, ["words"], [F.asc("id")], n, salt_by=["id"]).drop("rank")
+    old = _weighed(titles, "id", weights, highest).withColumn("words", _words_of("terms")).drop("terms")
+    old = stored_table(old, "titles")
+
+    none = old.withColumn("key", F.array().cast("array<string>")).withColumn("part", F.pmod(F.xxhash64("id"), F.lit(32)))
+    none = _contenders(none, ["common", "part"], n).drop("part")
+    one = old.withColumn("key", F.explode(F.transform("rare", lambda w: F.array(w))))
+    blocks = _contenders(none.unionByName(one), ["key", "common"], n)
+    place = F.row_number().over(Window.partitionBy("key", "common").orderBy("weight", "id"))
+    blocks = stored_table(blocks.select("key", "words", "id", "weight", place.alias("place")), "blocks")
+    two = old.select(F.explode(_pairs("rare")).alias("key"), "words", "id", "weight")
 
     saves = forum.table("question_saves").where(F.col("id").isNull() & F.col("title").isNotNull())
     saves = stored_table(saves.select("save_id", title_words("title").alias("new_words")).distinct(), "new-titles")
     asked = saves.select(F.col("new_words").alias("words")).where(F.size("words") > 0).distinct()
-    new = _weighed(asked, weights, highest).toDF("new_words", "new_terms", "new_weight")
+    new = _weighed(asked, "words", weights, highest)
+    names = {"words": "new_words", "terms": "new_terms", "weight": "new_weight", "rare": "new_rare", "common": "new_common"}
+    new = stored_table(new.withColumnsRenamed(names), "new-terms")
 
-    def word_at(keep) -> Column:
-        places = F.filter(F.sequence(F.lit(1), F.size("new_terms")), keep)
-        return F.transform(places, lambda k: F.element_at("new_terms", k)["word"])
-
-    def rarer(k: Column) -> Column:
-        return F.aggregate(F.slice("new_terms", 1, k - 1), F.lit(0).cast("long"), lambda s, t: s + t["d"])
-
-    first = _matches(new.withColumn("probes", word_at(lambda k: rarer(k) < PROBES)), old)
-    first = first.withColumn("id", F.explode("ids"))
     order = [F.desc("similarity"), F.asc("id")]
-    least = top_k_per_group(first, ["new_words"], order, n, salt_by=["id"]).where(F.col("rank") == n)
-    new = new.join(least.select("new_words", F.col("similarity").alias("least")), "new_words", "left")
-
-    def can_win(k: Column) -> Column:
-        rest = _total(F.slice("new_terms", k, F.size("new_terms")))
-        return rest >= (F.coalesce("least", F.lit(0.0)) - _SLACK) * F.col("new_weight")
-
-    found = _matches(new.withColumn("probes", word_at(can_win)), old).withColumn("id", F.explode("ids"))
+    single = F.transform("new_rare", lambda w: F.array(w))
+    first = _matches(new.withColumn("keys", single).withColumn("least", F.lit(0.0)), blocks.where(F.col("place") <= n).drop("place"))
+    bound = top_k_per_group(first, ["new_words"], order, n, salt_by=["id"], salt_buckets=1).where(F.col("rank") == n)
+    new = new.join(bound.select("new_words", F.col("similarity").alias("least")), "new_words", "left")
+    new = stored_table(new.withColumn("least", F.coalesce("least", F.lit(0.0))), "new-terms")
+
+    # Without any rare word in common, a title shares at most the frequent words of the new one.
+    frequent = _total(F.filter("new_terms", lambda t: ~t["rare"]))
+    can_win = frequent >= (F.col("least") - _SLACK) * F.col("new_weight")
+    nothing = F.array(F.array().cast("array<string>"))
+    keys = F.when(can_win, F.concat(single, nothing)).otherwise(single)
+    found = _matches(new.withColumn("keys", keys), blocks.drop("place"))
+    found = found.unionByName(_matches(new.withColumn("keys", _pairs("new_rare")), two))
     best = top_k_per_group(found, ["new_words"], order, n, salt_by=["id"])
     return saves.join(best, "new_words").select("save_id", "rank", F.col("id").alias("question_id"), "similarity")

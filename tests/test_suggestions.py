@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import unicodedata
 from collections import Counter, defaultdict
@@ -60,3 +61,30 @@ def test_suggestions_for_built_titles(spark):
     _check(got.collect(), _expected(questions.collect(), saves.collect()))
     none = Forum.of(spark, questions=questions.where("false"), question_saves=saves)
     assert suggestions.similar_existing_questions(none).count() == 0
+
+
+def test_few_titles_stand_for_a_block(spark):
+    """Of many titles that differ only in weight, few are compared, and among them are the best of any ids."""
+    rng = random.Random(5)
+    titles = [(k, rng.choice([7.0, 7.5, rng.uniform(7, 12)])) for k in range(3000)]
+    frame = spark.createDataFrame([(["cat"], *t) for t in titles], "key array<string>, id long, weight double")
+    kept = {(r["id"], r["weight"]) for r in suggestions._contenders(frame, ["key"], 5).collect()}
+    assert len(kept) < 100
+    for first in (0, 1500, 2900):
+        frame_from = frame.where(f"id >= {first}")
+        left = {(r["id"], r["weight"]) for r in suggestions._contenders(frame_from, ["key"], 5).collect()}
+        for step in (1e-9, 0.1, 1.0):
+            best = sorted((t for t in titles if t[0] >= first), key=lambda t: (round(t[1] / step), t[0]))[:5]
+            assert set(best) <= left
+
+
+def test_suggestions_for_many_titles_with_the_same_words(spark):
+    """Made-up titles of few frequent and some rare words, so that most share one rare word with many others."""
+    rng = random.Random(7)
+    def title():
+        return " ".join(rng.sample(["how", "can", "i", "the", "my"], 3) + [f"w{int(rng.triangular(0, 150, 20))}" for _ in range(rng.choice([0, 1, 2, 2, 3]))])
+
+    questions = spark.createDataFrame([(k, title()) for k in range(3000)], "id long, title string")
+    saves = spark.createDataFrame([(k, None, title()) for k in range(200)], "save_id long, id long, title string")
+    got = suggestions.similar_existing_questions(Forum.of(spark, questions=questions, question_saves=saves))
+    _check(got.collect(), _expected(questions.collect(), saves.collect()))
