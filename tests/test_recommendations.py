@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 
+from agora.operators import recommend
 from agora.plans.models import LEARN_UNTIL, question_recommendations
 from agora.sources.tables import Forum
 
@@ -55,3 +56,24 @@ def test_no_likes(spark, tmp_path):
     likes = spark.createDataFrame([], "id long, user_id long, question_id long, created_at timestamp")
     forum = Forum.of(spark, questions=spark.createDataFrame([(1,)], "id long"), question_likes=likes)
     assert question_recommendations(spark, forum, str(tmp_path / "out")).count() == 0
+
+
+def test_matches_are_the_best_of_all_compared(spark):
+    """Ranks, names and scores of every user's matches, from the taste weights themselves."""
+    rng = random.Random(4)
+    pairs = sorted({(1000 + rng.randrange(60), 5000 + int(rng.triangular(0, 80, 0))) for _ in range(900)})
+    likes = recommend.number_likes(spark.createDataFrame(pairs, "user_id long, question_id long"))
+    model = recommend.fit_tastes(likes)
+    got = {}
+    for r in sorted(recommend.best_matches(likes, model, 7).collect(), key=lambda r: (r["user_id"], r["rank"])):
+        got.setdefault(r["user_id"], []).append((r["rank"], r["question_id"], r["score"]))
+    users = {r["who"]: r["user_id"] for r in likes.users.collect()}
+    questions = {r["place"]: r["question_id"] for r in likes.questions.collect()}
+    people, items = ({r["id"]: r["features"] for r in f.collect()} for f in (model.userFactors, model.itemFactors))
+    assert set(got) == set(users.values())
+    for who, user in users.items():
+        fits = {questions[k]: sum(a * b for a, b in zip(people[who], w)) for k, w in items.items()}
+        best = sorted((-fit for q, fit in fits.items() if (user, q) not in pairs))[:7]
+        assert [rank for rank, _, _ in got[user]] == list(range(1, 8))
+        assert all((user, q) not in pairs and abs(score - fits[q]) < 1e-5 for _, q, score in got[user])
+        assert all(abs(score + want) < 1e-5 for (_, _, score), want in zip(got[user], best))
