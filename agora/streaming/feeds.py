@@ -84,9 +84,16 @@ def stream_user_reply_feed(
     return newest_of_key("user_id")(parts.rows("feed", FEED, last)).drop(BATCH)
 
 
+# Sessions that one task joins, however large a batch or the stored table is.
+SESSIONS_PER_TASK = 1_000_000
 SESSIONS = "user_id long, session_start timestamp, session_end timestamp, questions long, replies long, likes long, follows long"
 
 
+def by_user(sessions: DataFrame, most: int) -> DataFrame:
+    """Deal out at most ``most`` sessions by user, to as many partitions as they need."""
+    return sessions.repartition(most // SESSIONS_PER_TASK + 1, "user_id")
+
+
 def stream_user_sessions(
     spark: SparkSession, path: str, work: str | None = None, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER
 ) -> DataFrame:
@@ -100,10 +107,13 @@ def stream_user_sessions(
     rows = activities(lambda name: stream_table(spark, path, name, None, max_files_per_trigger)).dropDuplicates(["kind", "id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = stored_table(join_sessions(short_sessions(batch)), "sessions-new")
-        before = parts.rows("sessions", SESSIONS, batch_id - 1).join(new, "user_id", "left_semi")
-        before = newest_of_key("user_id")(before).select(*SESSION_COLUMNS)
-        parts.commit(batch_id, {"sessions": join_sessions(before.unionByName(new))}, {"sessions": newest_of_key("user_id")})
+        short = stored_table(short_sessions(batch), "sessions-short")
+        new = stored_table(join_sessions(by_user(short, short.count())), "sessions-new")
+        stored = parts.rows("sessions", SESSIONS, batch_id - 1)
+        most = stored.count() + new.count()
+        before = newest_of_key("user_id")(by_user(stored.join(new, "user_id", "left_semi"), most)).select(*SESSION_COLUMNS)
+        joined = join_sessions(by_user(before.unionByName(new), most))
+        parts.commit(batch_id, {"sessions": joined}, {"sessions": newest_of_key("user_id")})
 
     last = _run(rows, work, parts, update)
     return newest_of_key("user_id")(parts.rows("sessions", SESSIONS, last)).drop(BATCH)

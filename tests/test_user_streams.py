@@ -56,3 +56,18 @@ def test_parts_are_joined_and_batches_are_written_once(spark, tmp_path):
     last = newest_of_key("user_id")(parts.rows("last", schema, 8)).select("user_id", "n").collect()
     assert sorted(map(tuple, last)) == [(1, 8)] + [(10 + k, k) for k in range(9)]
     assert parts.rows("last", schema, 4).count() >= 6
+
+
+def test_more_sessions_go_to_more_tasks(spark, tmp_path, monkeypatch):
+    """The tasks that join sessions follow the number of sessions, not the session's number of partitions."""
+    monkeypatch.setattr(feeds, "SESSIONS_PER_TASK", 100)
+    source = tmp_path / "source"
+    times = "timestamp_micros(id * 3600000000) AS created_at"
+    for name, user in zip(TABLES, ("author_id", "user_id", "user_id", "user_id")):
+        columns = {"questions": ["id", "'t' AS title", "'b' AS body", f"id AS {user}", times]}.get(name)
+        columns = columns or ["id", "1L AS question_id", f"id AS {user}", times]
+        spark.range(1000).selectExpr(*columns).write.parquet(str(source / f"{name}.parquet"))
+    got = feeds.stream_user_sessions(spark, str(source), str(tmp_path / "work"))
+    assert got.count() == 1000 and got.where("questions + replies + likes + follows = 4").count() == 1000
+    files = [f for f in (tmp_path / "work" / "sessions").rglob("*.parquet")]
+    assert len(files) > 8
