@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.columns import ranked_top_n
 from agora.functions.components import components
+from agora.functions.rank_parts import EDGES_SCHEMA, RANKS_SCHEMA, packed_edges, passed_on, ranked_nodes
 from agora.sources.storage import checkpoint, stored_table
 from agora.sources.tables import Forum
 
@@ -79,20 +82,24 @@ FROM p ORDER BY common_followers DESC, author_a, author_b LIMIT 100
 """
 
 
-def likes_between_users(forum: Forum) -> DataFrame:
-    """``src``, ``dst``, ``likes``: how many likes a user gave to another's existing questions.
+def _likes_by_question(forum: Forum) -> DataFrame:
+    """``src``, ``dst``, ``likes``: how many likes a user gave to each existing question of another.
 
     Likes are counted for each user and question before they meet the questions,
-    so a question with very many likes is a small part of that join.
+    so a question with very many likes is a small part of that join. Copies of a
+    like are removed where its user and question are counted, in the same shuffle.
     """
-    given = forum.distinct("question_likes").groupBy("user_id", "question_id").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(forum.spark.conf.get("spark.sql.shuffle.partitions"))
+    likes = forum.likes.select("id", "user_id", "question_id").repartition(parts, "user_id", "question_id")
+    given = (likes if forum.deduplicated else likes.distinct()).groupBy("user_id", "question_id").agg(F.count(F.lit(1)).alias("likes"))
     q = forum.questions.select(F.col("id").alias("question_id"), "author_id")
-    return (
-        given.join(q, "question_id")
-        .where(F.col("user_id") != F.col("author_id"))
-        .groupBy(F.col("user_id").alias("src"), F.col("author_id").alias("dst"))
-        .agg(F.sum("n").alias("likes"))
-    )
+    others = given.join(q, "question_id").where(F.col("user_id") != F.col("author_id"))
+    return others.select(F.col("user_id").alias("src"), F.col("author_id").alias("dst"), "likes")
+
+
+def likes_between_users(forum: Forum) -> DataFrame:
+    """``src``, ``dst``, ``likes``: how many likes a user gave to another's existing questions."""
+    return _likes_by_question(forum).groupBy("src", "dst").agg(F.sum("likes").alias("likes"))
 
 
 def reciprocal_likers(forum: Forum) -> DataFrame:
@@ -109,94 +116,67 @@ def reciprocal_likers(forum: Forum) -> DataFrame:
 
 
 def like_graph(forum: Forum) -> DataFrame:
-    """Weighted edges liker -> author: distinct like ids on existing questions, no self edges."""
-    return likes_between_users(forum).select("src", "dst", F.col("likes").cast("double").alias("w"))
+    """Weighted edges liker -> author, one for each question: distinct like ids on existing questions, no self edges."""
+    return _likes_by_question(forum).select("src", "dst", F.col("likes").cast("double").alias("w"))
 
 
 CHECKPOINT_EVERY = 5
+EDGES_A_PART = 1 << 22
+# Below this relative change, single precision is far more exact than the result needs.
+SMALL_CHANGE = 0.01
+
+
+def _iteration(damping: float, spread: float) -> Callable:
+    return lambda edges, ranks: passed_on(edges, ranks, damping, spread)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200) -> DataFrame:
-    """PageRank over weighted edges (src, dst, w); nodes are every edge end.
+    """PageRank over weighted edges (src, dst, w), which may repeat; nodes are every edge end.
 
     Mass of nodes without outgoing edges is spread evenly over all nodes, so
-    ranks sum to 1. Edges are normalized by their source's total weight once
-    and hash-partitioned by source; each iteration joins them with the rank
-    vector (also partitioned by node), sums contributions per destination
-    with partial aggregation, and reads back two scalars (the mass on
-    dangling nodes and the largest relative change, which stops the loop
-    below ``tol``; the distance to the fixed point is then within about
-    ``tol / (1 - damping)``). Ranks that have not settled after ``max_iter``
-    iterations raise an error.
+    ranks sum to 1. Nodes are dealt to parts by a hash, so many that a part has
+    some ``EDGES_A_PART`` edges, which stay where they are. In each iteration a
+    part sends one number for each node it points to: what the last change of
+    its ranks adds there. Two scalars are read back (the change on dangling nodes
+    and the largest relative change, which stops the loop below ``tol``; the
+    distance to the fixed point is then within about ``tol / (1 - damping)``).
+    Ranks that have not settled after ``max_iter`` iterations raise an error.
     """
     spark = edges.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = checkpoint(edges)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    # Kept in memory rather than checkpointed: a cached relation keeps its
-    # hash partitioning by source, so no iteration reshuffles the edges. Its
-    # lineage is one join from the checkpointed edge list.
-    norm = (
-        edges.join(out_w, "src")
-        .select("src", "dst", (F.col("w") / F.col("total_w")).alias("p"))
-        .repartition(parts, "src")
-        .persist()
-    )
-    nodes = (
-        edges.select(F.col("src").alias("node"))
-        .unionByName(edges.select(F.col("dst").alias("node")))
-        .distinct()
-        .join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("dangling")), "node", "left")
-        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-    )
-    nodes = checkpoint(nodes)
-    n = nodes.count()
-    if n == 0:
-        norm.unpersist()
-        return nodes.select(F.col("node").alias("user_id"), F.lit(0.0).alias("rank"))
-    rank = nodes.withColumn("rank", F.lit(1.0 / n)).repartition(parts, "node").persist()
-    dangling_mass = rank.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
-    held = rank
-    since_checkpoint = 0
-    for _ in range(max_iter):
-        contrib = (
-            norm.join(rank.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        )
-        base = (1.0 - damping) / n + damping * dangling_mass / n
-        nxt = rank.join(contrib, "node", "left").select(
-            "node",
-            "dangling",
-            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("prev"),
-        )
-        since_checkpoint += 1
-        if since_checkpoint == CHECKPOINT_EVERY:
-            # Cut the lineage to shared storage, then restore the partitioning
-            # by node that the next iterations join on.
-            nxt = checkpoint(nxt).repartition(parts, "node").persist()
-            since_checkpoint = 0
+    edges = stored_table(edges.select("src", "dst", "w"), "edges")
+    parts = max(spark.sparkContext.defaultParallelism, -(-edges.count() // EDGES_A_PART))
+    part_of = {end: F.pmod(F.xxhash64(end), F.lit(parts)).cast("int") for end in ("src", "dst")}
+    dealt = edges.withColumn("part", part_of["src"]).repartition("part").withColumn("target", part_of["dst"])
+    # Kept in memory: a cached relation keeps its partitioning, so no iteration moves the edges.
+    packed = dealt.groupBy("part").applyInArrow(packed_edges, EDGES_SCHEMA)
+    packed = packed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "part").persist()
+    held = ranks = packed.groupBy("part").applyInArrow(lambda e: passed_on(e, None, damping, 0.0), RANKS_SCHEMA).persist()
+    try:
+        n, dangling = ranks.agg(F.sum("nodes"), F.sum("dangling")).first()
+        if not n:
+            return spark.createDataFrame([], "user_id bigint, rank double")
+        # Ranks are n times their share until the end. They start at 1, of which the first iteration takes back the damped part.
+        spread = damping * dangling / n - damping
+        for i in range(1, max_iter + 1):
+            both = packed.groupBy("part").cogroup(ranks.groupBy("part"))
+            ranks = both.applyInArrow(_iteration(damping, spread), RANKS_SCHEMA)
+            ranks = checkpoint(ranks) if i % CHECKPOINT_EVERY == 0 else ranks.persist()
+            dangling, moved = ranks.agg(F.sum("dangling"), F.max("moved")).first()
+            held.unpersist()
+            held = ranks
+            if moved < tol:
+                break
+            spread = damping * dangling / n
+            if moved < SMALL_CHANGE:
+                ranks = ranks.withColumn("sent", F.col("sent").cast("array<float>"))
         else:
-            nxt = nxt.persist()
-        stats = nxt.agg(
-            F.sum(F.when(F.col("dangling"), F.col("rank")).otherwise(F.lit(0.0))).alias("d"),
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("delta"),
-        ).first()
-        held.unpersist()
-        held = nxt
-        dangling_mass = stats["d"] or 0.0
-        rank = nxt.drop("prev")
-        if stats["delta"] < tol:
-            break
-    else:
+            raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
+        last = ranks.where("rank IS NOT NULL").groupBy("part")
+        found = packed.groupBy("part").cogroup(last).applyInArrow(ranked_nodes, "user_id bigint, rank double")
+        return stored_table(found.select("user_id", (F.col("rank") / n).alias("rank")), "ranks")
+    finally:
         held.unpersist()
-        norm.unpersist()
-        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} iterations")
-    result = checkpoint(rank.select(F.col("node").alias("user_id"), "rank"))
-    held.unpersist()
-    norm.unpersist()
-    return result
+        packed.unpersist()
 
 
 def author_like_rank(forum: Forum) -> DataFrame:

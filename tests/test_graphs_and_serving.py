@@ -7,13 +7,16 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from agora.functions.components import components
+from agora.functions.rank_parts import packed_edges, passed_on
 from agora.functions.text import fold_name
 from agora.operators import graph, incremental, serving
 from agora.plans import queries as Q
 from agora.plans import refresh as R
+from agora.sources.storage import checkpoint
 from agora.sources.tables import Forum
 from compare import assert_same, duck
 
@@ -133,6 +136,41 @@ def test_page_rank_on_built_graph_with_dangling_nodes(spark):
         assert abs(got[k] - v) <= 1e-6 * v
 
 
+def test_rank_sends_one_number_for_each_node_and_part():
+    # Made-up edges of part 0: ten users like the same two authors, and each likes one more of part 1.
+    edges = [(0, s, d, 1.0, t) for s in range(10) for d, t in ((100, 0), (101, 1), (200 + s, 1))]
+    table = pa.table([list(c) for c in zip(*edges)], names=["part", "src", "dst", "w", "target"])
+    packed = packed_edges(table)
+    sent = [r for r in passed_on(packed, None, 0.85, 0.0).to_pylist() if r["sent"]]
+    assert {r["part"]: len(r["sent"]) for r in sent} == {0: 1, 1: 11}
+    told = {r["part"]: r["ids"] for r in packed.to_pylist() if r["slots"] is None}
+    got = {node: x for r in sent for node, x in zip(told[r["part"]], r["sent"])}
+    assert got == pytest.approx({100: 10 / 3, 101: 10 / 3} | {200 + s: 1 / 3 for s in range(10)})
+
+
+def test_page_rank_in_many_parts_with_repeated_edges(spark, monkeypatch):
+    # Made-up edges, some twice; user 0 is liked by all, and a tenth of the nodes like nobody.
+    draw = random.Random(5)
+    edges = [(s, d, float(draw.randint(1, 3))) for s in range(180) for d in (0, *draw.choices(range(200), k=4)) if s != d]
+    edges += edges[:50]
+    monkeypatch.setattr(graph, "EDGES_A_PART", 40)
+    got = {r["user_id"]: r["rank"] for r in graph.page_rank(spark.createDataFrame(edges, "src long, dst long, w double")).collect()}
+    assert got == pytest.approx(_exact_page_rank(edges), rel=1e-6)
+
+
+def test_rank_moves_only_sent_numbers_between_parts(spark, sf001, monkeypatch):
+    # What an iteration exchanges: rows for parts, not for edges.
+    seen = []
+    monkeypatch.setattr(graph, "checkpoint", lambda df: seen.append(df.count()) or checkpoint(df))
+    graph.author_like_rank(Forum.read(spark, sf001))
+    parts = spark.sparkContext.defaultParallelism
+    assert seen and max(seen) <= parts * (parts + 1)
+
+
+def test_rank_of_no_likes_is_empty(spark):
+    assert graph.page_rank(spark.createDataFrame([], "src long, dst long, w double")).collect() == []
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_similar_name_users_equal_brute_force(spark, data_dir, which):
     path = os.path.join(data_dir, which)
